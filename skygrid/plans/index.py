@@ -25,7 +25,7 @@ import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -321,3 +321,46 @@ def export_rows(df: DataFrame, out: str) -> None:
     for missing values.  An empty result still creates the folder."""
     (df.write.mode("errorifexists").option("header", False).option("nullValue", "NULL")
        .option("quote", "").option("escape", "").csv(out))
+
+
+def validate(index: GridIndex) -> DataFrame:
+    """Checks stored rows against the manifest, one verdict per cell.
+
+    Per cell: the manifest count, the rows found in storage, the stored rows
+    outside the manifest box (edges count as inside), and ``ok`` when the
+    counts agree, nothing lies outside, the cell's band is within one row of
+    every other band and the cell within one row of every other cell of its
+    band (an absent cell counting 0).  A stored cell the manifest lacks gets a
+    row with a null manifest count and ``ok`` false.  The manifest side has at
+    most N^2 rows, so it is broadcast and the cell statistics are tiny.
+    """
+    n = index.n_parts
+    box = index.manifest().select("cell_id", *[F.col(c).alias(f"m_{c}") for c in MANIFEST_COLUMNS[1:5]])
+    inside = (F.col(index.decl).between(F.col("m_min_decl"), F.col("m_max_decl"))
+              & F.col(index.ra).between(F.col("m_min_ra"), F.col("m_max_ra")))
+    per_cell = index.stored_rows().join(F.broadcast(box), "cell_id", "left").groupBy("cell_id").agg(
+        F.count(F.lit(1)).alias("stored_rows"),
+        F.sum(F.when(F.coalesce(inside, F.lit(False)), 0).otherwise(1)).alias("outside_box"))
+    counts = index.manifest().select("cell_id", F.col("n_rows").alias("manifest_rows"))
+    cells = counts.join(per_cell, "cell_id", "full").fillna(0, ["stored_rows", "outside_box"])
+    band = F.floor(F.col("cell_id") / n)
+    by_band = Window.partitionBy(band.alias("_band"))
+    everything = Window.partitionBy()
+    band_rows = F.sum("stored_rows").over(by_band)
+    cells = cells.withColumn("_band_rows", band_rows) \
+        .withColumn("_cells_in_band", F.count(F.lit(1)).over(by_band)) \
+        .withColumn("_cell_min", F.when(F.col("_cells_in_band") < n, F.lit(0))
+                    .otherwise(F.min("stored_rows").over(by_band))) \
+        .withColumn("_cell_max", F.max("stored_rows").over(by_band))
+    cells = cells.withColumn("_band_min", F.min("_band_rows").over(everything)) \
+        .withColumn("_band_max", F.max("_band_rows").over(everything))
+    ok = (
+        F.col("manifest_rows").isNotNull() & (F.col("manifest_rows") == F.col("stored_rows"))
+        & (F.col("outside_box") == 0)
+        & (F.col("_band_rows") - F.col("_band_min") <= 1) & (F.col("_band_max") - F.col("_band_rows") <= 1)
+        & (F.col("stored_rows") - F.col("_cell_min") <= 1) & (F.col("_cell_max") - F.col("stored_rows") <= 1)
+    )
+    return cells.select(
+        F.col("cell_id").cast("long"), F.col("manifest_rows").cast("long"),
+        F.col("stored_rows").cast("long"), F.col("outside_box").cast("long"),
+        F.coalesce(ok, F.lit(False)).alias("ok"))
