@@ -52,6 +52,7 @@ META_SCHEMA = T.StructType([
         T.StructField("band_start", T.DoubleType()),
         T.StructField("cell_start", T.DoubleType()),
     ]))),
+    T.StructField("stream_batch", T.LongType()),
 ])
 
 
@@ -69,6 +70,7 @@ class GridIndex:
     row_schema: T.StructType
     roots: list[str]
     cuts: list[tuple[int, int, float, float]]
+    stream_batch: int | None = None
 
     @property
     def stored_schema(self) -> T.StructType:
@@ -124,21 +126,28 @@ class GridIndex:
         return hit.select(*[f.name for f in self.row_schema.fields])
 
     def route(self, df: DataFrame, out: str = "cell_id") -> DataFrame:
-        """Sends rows to cells by the frozen cut points, without moving them.
+        """Sends rows to cells by the frozen cut points (see :func:`route_by_cuts`)."""
+        return route_by_cuts(df, self.cuts, self.decl, self.ra, out)
 
-        A row goes to the highest band whose start is <= its decl (band 0 when
-        none), then to the highest non-empty cell of that band whose start is
-        <= its ra (the band's first cell when none).  Only non-empty cells have
-        a start, so an empty cell never receives rows.
-        """
-        bands = sorted({(band, start) for _, band, start, _ in self.cuts}, key=lambda x: (x[1], x[0]))
-        band_starts = {None: [(band, start) for band, start in bands]}
-        cells = {}
-        for cell, band, _, start in sorted(self.cuts, key=lambda c: (c[3], c[0])):
-            cells.setdefault(band, []).append((cell, start))
-        routed = route_by_starts(df, band_starts, self.decl, None, "_route_band")
-        routed = route_by_starts(routed, cells, self.ra, "_route_band", out)
-        return routed.drop("_route_band")
+
+def route_by_cuts(df: DataFrame, cuts: Sequence[tuple[int, int, float, float]], decl: str, ra: str,
+                  out: str = "cell_id") -> DataFrame:
+    """Routes rows to grid cells by frozen cut points, without moving them.
+
+    ``cuts`` are (cell_id, band, band_start, cell_start) of the non-empty
+    cells.  A row goes to the highest band whose start is <= its decl (band 0
+    when none), then to the highest non-empty cell of that band whose start is
+    <= its ra (the band's first cell when none), so an empty cell never
+    receives rows.  Two narrow binary searches against literal start lists.
+    """
+    bands = sorted({(band, start) for _, band, start, _ in cuts}, key=lambda x: (x[1], x[0]))
+    band_starts = {None: [(band, start) for band, start in bands]}
+    cells: dict[int, list] = {}
+    for cell, band, _, start in sorted(cuts, key=lambda c: (c[3], c[0])):
+        cells.setdefault(band, []).append((cell, start))
+    routed = route_by_starts(df, band_starts, decl, None, "_route_band")
+    routed = route_by_starts(routed, cells, ra, "_route_band", out)
+    return routed.drop("_route_band")
 
 
 def _version_path(path: str, kind: str, version: int) -> str:
@@ -172,6 +181,7 @@ def open_index(spark: SparkSession, path: str) -> GridIndex:
         list(meta["tie_cols"]), T.StructType.fromJson(json.loads(meta["row_schema"])),
         list(meta["roots"]),
         [(c["cell_id"], c["band"], c["band_start"], c["cell_start"]) for c in meta["cuts"]],
+        meta["stream_batch"],
     )
 
 
@@ -248,6 +258,7 @@ def _meta_row(index: GridIndex, version: int) -> dict:
         "roots": list(index.roots),
         "cuts": [{"cell_id": c, "band": b, "band_start": bs, "cell_start": cs}
                  for c, b, bs, cs in index.cuts],
+        "stream_batch": index.stream_batch,
     }
 
 
@@ -285,13 +296,18 @@ def resume_index_build(df: DataFrame, path: str, n_parts: int = 10, decl: str =
     return _build(df, path, n_parts, decl, ra, tie_cols, unique, rows_per_file)
 
 
-def append_to_index(index: GridIndex, new_rows: DataFrame, rows_per_file: int = ROWS_PER_FILE) -> GridIndex:
+def append_to_index(index: GridIndex, new_rows: DataFrame, rows_per_file: int = ROWS_PER_FILE,
+                    stream_batch: int | None = None) -> GridIndex:
     """Adds rows to an index without moving its cut points.
 
     New rows with a usable position are routed by the frozen cuts, stored under
     a new data root, and a new manifest version widens the boxes and adds the
-    counts.  Old cells are not rewritten or re-read.
+    counts.  Old cells are not rewritten or re-read.  A streaming caller passes
+    its micro-batch id; the version records it, so replaying a batch that was
+    already committed changes nothing.
     """
+    if stream_batch is not None and index.stream_batch is not None and stream_batch <= index.stream_batch:
+        return index
     spark = index.spark
     cols = [f.name for f in index.row_schema.fields]
     fresh = new_rows.select(*cols).where(valid_position(index.ra, index.decl))
@@ -302,7 +318,8 @@ def append_to_index(index: GridIndex, new_rows: DataFrame, rows_per_file: int =
     merged = merge_bounds(index.manifest(), added)
     version = _next_version(spark, index.path)
     grown = GridIndex(spark, index.path, version, index.n_parts, index.decl, index.ra, index.tie_cols,
-                      index.row_schema, index.roots + [root], index.cuts)
+                      index.row_schema, index.roots + [root], index.cuts,
+                      stream_batch if stream_batch is not None else index.stream_batch)
     _commit(spark, index.path, version, _meta_row(grown, version), merged)
     return open_index(spark, index.path)
 

@@ -165,13 +165,16 @@ def append_delivery_to_index(spark: SparkSession, sf_dir: str) -> DataFrame:
     return grown.manifest().select(*MANIFEST_COLUMNS)
 
 
-APPEND_DELIVERY_TO_INDEX_SQL = f"""WITH g AS (SELECT * FROM {GRID_SQL}),
+ROUTED_DELIVERIES_SQL = f"""(WITH g AS (SELECT * FROM {GRID_SQL}),
   bands AS (SELECT band, min(decl) AS band_start FROM g GROUP BY band),
   cells AS (SELECT cell_id, band, min(ra) AS cell_start FROM g GROUP BY cell_id, band),
-  new AS (SELECT decl, ra FROM {PARSED_LINES_SQL} WHERE NOT blank AND reason IS NULL AND NOT isnan(ra) AND NOT isnan(decl)),
-  nb AS (SELECT decl, ra, coalesce((SELECT max(band) FROM bands WHERE band_start <= new.decl), 0) AS band FROM new),
-  nc AS (SELECT decl, ra, coalesce((SELECT max(cell_id) FROM cells c WHERE c.band = nb.band AND c.cell_start <= nb.ra),
-                                   (SELECT min(cell_id) FROM cells c WHERE c.band = nb.band)) AS cell_id FROM nb),
-  allrows AS (SELECT cell_id, decl, ra FROM g UNION ALL SELECT cell_id, decl, ra FROM nc)
+  new AS (SELECT * FROM {PARSED_LINES_SQL} WHERE NOT blank AND reason IS NULL AND NOT isnan(ra) AND NOT isnan(decl)),
+  nb AS (SELECT *, coalesce((SELECT max(band) FROM bands WHERE band_start <= new.decl), 0) AS band FROM new)
+  SELECT file_id, line_no, sourceId, decl, ra, taiMidPoint,
+    coalesce((SELECT max(cell_id) FROM cells c WHERE c.band = nb.band AND c.cell_start <= nb.ra),
+             (SELECT min(cell_id) FROM cells c WHERE c.band = nb.band))::BIGINT AS cell_id FROM nb)"""
+
+APPEND_DELIVERY_TO_INDEX_SQL = f"""WITH allrows AS (SELECT cell_id, decl, ra FROM {GRID_SQL}
+    UNION ALL SELECT cell_id, decl, ra FROM {ROUTED_DELIVERIES_SQL})
   SELECT cell_id::BIGINT AS cell_id, min(decl) AS min_decl, max(decl) AS max_decl, min(ra) AS min_ra,
     max(ra) AS max_ra, count(*)::BIGINT AS n_rows FROM allrows GROUP BY cell_id"""

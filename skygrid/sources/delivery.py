@@ -71,12 +71,13 @@ def _parses(x: Column, code: Column) -> Column:
 
 
 def parse_lines(lines: DataFrame, columns: Sequence[tuple[str, str]] = SOURCE_COLUMNS,
-                required: Sequence[str] = SOURCE_REQUIRED) -> DataFrame:
+                required: Sequence[str] = SOURCE_REQUIRED, keep: Sequence[str] = ()) -> DataFrame:
     """Classifies every delivery line.
 
     Input columns: ``file_id``, ``line_no``, ``line``.  Output adds ``blank``
     (boolean), ``n_fields``, ``reason`` (null for an accepted or blank line)
-    and ``fields``, the trimmed field texts with NULL as null.  The checks are
+    and ``fields``, the trimmed field texts with NULL as null; ``keep`` columns
+    pass through.  The checks are
     higher-order functions over the field array, so the plan stays the same
     size whatever the number of columns.
     """
@@ -85,7 +86,7 @@ def parse_lines(lines: DataFrame, columns: Sequence[tuple[str, str]] = SOURCE_CO
     needed = F.array(*[F.lit(index[c] + 1) for c in required])
     text = clean_text(F.col("line"))
     staged = lines.select(
-        "file_id", "line_no", "line",
+        "file_id", "line_no", "line", *keep,
         is_blank(text).alias("blank"),
         F.transform(F.split(text, ",", -1), _trim_null).alias("fields"),
     ).withColumn("n_fields", F.size("fields"))
@@ -99,7 +100,8 @@ def parse_lines(lines: DataFrame, columns: Sequence[tuple[str, str]] = SOURCE_CO
         .when(bad, F.lit("bad_value"))
         .when(missing, F.lit("missing_required"))
     )
-    return staged.select("file_id", "line_no", "line", "blank", "n_fields", reason.alias("reason"), "fields")
+    return staged.select("file_id", "line_no", "line", *keep, "blank", "n_fields", reason.alias("reason"),
+                         "fields")
 
 
 def typed_record(fields: Column, columns: Sequence[tuple[str, str]] = SOURCE_COLUMNS) -> list[Column]:
@@ -107,10 +109,11 @@ def typed_record(fields: Column, columns: Sequence[tuple[str, str]] = SOURCE_COL
     return [F.element_at(fields, i + 1).try_cast(kind).alias(name) for i, (name, kind) in enumerate(columns)]
 
 
-def accepted_records(parsed: DataFrame, columns: Sequence[tuple[str, str]] = SOURCE_COLUMNS) -> DataFrame:
-    """Accepted lines: ``file_id``, ``line_no`` and the typed record."""
+def accepted_records(parsed: DataFrame, columns: Sequence[tuple[str, str]] = SOURCE_COLUMNS,
+                     keep: Sequence[str] = ()) -> DataFrame:
+    """Accepted lines: ``file_id``, ``line_no``, ``keep`` columns and the typed record."""
     return parsed.where(~F.col("blank") & F.col("reason").isNull()).select(
-        "file_id", "line_no", *typed_record(F.col("fields"), columns))
+        "file_id", "line_no", *keep, *typed_record(F.col("fields"), columns))
 
 
 def rejected_lines(parsed: DataFrame) -> DataFrame:
