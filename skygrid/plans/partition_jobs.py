@@ -290,3 +290,25 @@ def split_until_capacity(spark: SparkSession, sf_dir: str, capacity: int = 5000)
     return leaves.select(
         path.alias("path"), F.length(path).cast("int").alias("depth"),
         "n_rows", "min_decl", "max_decl", "min_ra", "max_ra")
+
+
+def _tree_sql(levels: int, capacity: int | None) -> str:
+    """Window-per-level SQL of the median tree: node ids with a leading 1 bit."""
+    ctes = [f"l0 AS (SELECT *, 1::BIGINT AS node FROM {VALID_SQL})"]
+    for d in range(levels):
+        order = "decl, sourceId, procHistoryId" if d % 2 == 0 else "ra, sourceId, procHistoryId"
+        m = "count(*) OVER (PARTITION BY node)"
+        split = (f"node * 2 + CASE WHEN row_number() OVER (PARTITION BY node ORDER BY {order}) > {m} // 2 "
+                 f"THEN 1 ELSE 0 END")
+        if capacity is not None:
+            split = f"CASE WHEN {m} > {capacity} AND length(bin(node)) - 1 = {d} THEN {split} ELSE node END"
+        ctes.append(f"l{d + 1} AS (SELECT * REPLACE ({split} AS node) FROM l{d})")
+    return "WITH " + ",\n  ".join(ctes) + f"\nSELECT * FROM l{levels}"
+
+
+RECURSIVE_MEDIAN_TREE_SQL = f"""SELECT (node - 64)::BIGINT AS leaf_id, count(*)::BIGINT AS n_rows, min(decl) AS min_decl,
+  max(decl) AS max_decl, min(ra) AS min_ra, max(ra) AS max_ra FROM ({_tree_sql(6, None)}) GROUP BY node"""
+
+SPLIT_UNTIL_CAPACITY_SQL = f"""SELECT substring(bin(node), 2) AS path, (length(bin(node)) - 1)::INT AS depth,
+  count(*)::BIGINT AS n_rows, min(decl) AS min_decl, max(decl) AS max_decl, min(ra) AS min_ra, max(ra) AS max_ra
+  FROM ({_tree_sql(24, 5000)}) GROUP BY node"""
