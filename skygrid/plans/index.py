@@ -190,17 +190,18 @@ def _files_per_cell(max_cell_rows: int, rows_per_file: int) -> int:
 
 
 def write_cells(df: DataFrame, root: str, decl: str, tie_cols: Sequence[str], max_cell_rows: int,
-                n_cells: int, rows_per_file: int = ROWS_PER_FILE) -> None:
+                rows_per_file: int = ROWS_PER_FILE) -> None:
     """Stores rows that carry ``cell_id``, one folder per cell.
 
-    Rows are shuffled once, by cell and a content hash that spreads a large
-    cell over several tasks and files; inside a file they are sorted by decl so
-    the Parquet row-group statistics prune declination ranges.
+    Rows are shuffled once, hashed on the cell and on a content hash that
+    spreads a large cell over ``ceil(cell rows / rows_per_file)`` tasks; the
+    partition count is left to adaptive execution, which merges small ones.
+    Inside a file rows are sorted by decl so Parquet row-group statistics prune
+    declination ranges.  ``maxRecordsPerFile`` bounds every file.
     """
     files = _files_per_cell(max_cell_rows, rows_per_file)
     salt = F.pmod(F.xxhash64(*[F.col(c) for c in [decl, *tie_cols]]), F.lit(files))
-    parts = max(1, files * n_cells)
-    (df.repartition(parts, F.col("cell_id"), salt)
+    (df.repartition(F.col("cell_id"), salt)
        .sortWithinPartitions("cell_id", decl)
        .write.option("maxRecordsPerFile", rows_per_file)
        .partitionBy("cell_id").mode("errorifexists").parquet(root))
@@ -238,7 +239,7 @@ def _build(df: DataFrame, path: str, n_parts: int, decl: str, ra: str, tie_cols:
     stored = celled.drop("band", ROW_POS)
     root = f"{path.rstrip('/')}/data/{uuid.uuid4().hex}"
     max_cell = max(grid.cell_sizes().values(), default=0)
-    write_cells(stored, root, decl, tie_cols, max_cell, len(grid.cell_sizes()), rows_per_file)
+    write_cells(stored, root, decl, tie_cols, max_cell, rows_per_file)
     index = GridIndex(spark, path, 0, n_parts, decl, ra, list(tie_cols), row_schema, [root],
                       _cut_list(grid))
     manifest = cell_bounds(index.stored_rows(), decl, ra)
@@ -313,7 +314,7 @@ def append_to_index(index: GridIndex, new_rows: DataFrame, rows_per_file: int =
     fresh = new_rows.select(*cols).where(valid_position(index.ra, index.decl))
     routed = index.route(fresh)
     root = f"{index.path.rstrip('/')}/data/{uuid.uuid4().hex}"
-    write_cells(routed, root, index.decl, index.tie_cols, rows_per_file, len(index.cuts), rows_per_file)
+    write_cells(routed, root, index.decl, index.tie_cols, rows_per_file, rows_per_file)
     added = cell_bounds(spark.read.schema(index.stored_schema).parquet(root), index.decl, index.ra)
     merged = merge_bounds(index.manifest(), added)
     version = _next_version(spark, index.path)
