@@ -96,7 +96,7 @@ def count_keys_at_most(df: DataFrame, key: Column, keys: Column, length: int, ou
     step = (length + 1) // 2
     while step >= 1:
         cand = F.col(out) + F.lit(step)
-        df = df.withColumn(out, F.when(key >= F.element_at(keys, cand), cand).otherwise(F.col(out)))
+        df = df.withColumn(out, F.when(key >= F.try_element_at(keys, cand), cand).otherwise(F.col(out)))
         step //= 2
     return df
 

@@ -248,9 +248,9 @@ def route_by_starts(df: DataFrame, starts: dict[int, list[tuple[int, float]]], v
         key_map = F.create_map(*[x for g, _, k, _ in items for x in (F.lit(g).cast("long"), k)])
         id_map = F.create_map(*[x for g, i, _, _ in items for x in (F.lit(g).cast("long"), i)])
         n_map = F.create_map(*[x for g, _, _, c in items for x in (F.lit(g).cast("long"), F.lit(c))])
-        keys = F.element_at(key_map, F.col(group))
-        ids = F.element_at(id_map, F.col(group))
-        count_col = F.element_at(n_map, F.col(group))
+        keys = F.try_element_at(key_map, F.col(group))
+        ids = F.try_element_at(id_map, F.col(group))
+        count_col = F.try_element_at(n_map, F.col(group))
     df = count_keys_at_most(df, key_struct([value]), keys, length, "_pos_raw")
     index = F.greatest(F.least(F.col("_pos_raw"), count_col), F.lit(1))
-    return df.withColumn(out, F.element_at(ids, index)).drop("_pos_raw")
+    return df.withColumn(out, F.try_element_at(ids, index)).drop("_pos_raw")

@@ -100,7 +100,7 @@ class RankLayout:
         items = []
         for g, value in arrays.items():
             items += [_group_literal(g, self.group_types), value]
-        return F.element_at(F.create_map(*items), self.group_key())
+        return F.try_element_at(F.create_map(*items), self.group_key())
 
     def bucketed(self, df: DataFrame) -> DataFrame:
         """Adds the bucket column (0 when a group has a single bucket)."""
@@ -227,7 +227,7 @@ def ranked(df: DataFrame, layout: RankLayout, out: str = "k") -> DataFrame:
         offs = {bucket: off for bucket, off, _ in layout.offsets(g)}
         top = max(offs) if offs else 0
         arrays[g] = F.expr("array(" + ", ".join(f"{offs.get(i, 0)}L" for i in range(top + 1)) + ")")
-    offset = F.element_at(layout.per_group(arrays), F.col(BUCKET) + 1)
+    offset = F.try_element_at(layout.per_group(arrays), F.col(BUCKET) + 1)
     w = Window.partitionBy(*layout.group_cols, BUCKET).orderBy(*layout.order_cols)
     return b.withColumn(out, offset + F.row_number().over(w).cast("long")).drop(BUCKET)
 

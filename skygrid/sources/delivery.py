@@ -91,9 +91,9 @@ def parse_lines(lines: DataFrame, columns: Sequence[tuple[str, str]] = SOURCE_CO
         F.transform(F.split(text, ",", -1), _trim_null).alias("fields"),
     ).withColumn("n_fields", F.size("fields"))
     bad = F.exists(
-        F.transform("fields", lambda x, i: x.isNotNull() & ~_parses(x, F.element_at(kinds, i + 1))),
+        F.transform("fields", lambda x, i: x.isNotNull() & ~_parses(x, F.try_element_at(kinds, i + 1))),
         lambda b: b)
-    missing = F.exists(needed, lambda i: F.element_at(F.col("fields"), i).isNull())
+    missing = F.exists(needed, lambda i: F.try_element_at(F.col("fields"), i).isNull())
     reason = (
         F.when(F.col("blank"), F.lit(None))
         .when(F.col("n_fields") != len(columns), F.lit("field_count"))
@@ -106,7 +106,7 @@ def parse_lines(lines: DataFrame, columns: Sequence[tuple[str, str]] = SOURCE_CO
 
 def typed_record(fields: Column, columns: Sequence[tuple[str, str]] = SOURCE_COLUMNS) -> list[Column]:
     """The declared columns cast from a checked field array."""
-    return [F.element_at(fields, i + 1).try_cast(kind).alias(name) for i, (name, kind) in enumerate(columns)]
+    return [F.try_element_at(fields, F.lit(i + 1)).try_cast(kind).alias(name) for i, (name, kind) in enumerate(columns)]
 
 
 def accepted_records(parsed: DataFrame, columns: Sequence[tuple[str, str]] = SOURCE_COLUMNS,
