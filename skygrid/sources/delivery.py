@@ -41,8 +41,13 @@ def is_blank(text: Column) -> Column:
     return text.rlike(r"^\s*$")
 
 
+# White space trimmed around fields: space, tab, newline, carriage return,
+# form feed and vertical tab.
+WHITE_SPACE = " \t\n\r\f\u000b"
+
+
 def _trim_null(x: Column) -> Column:
-    return F.nullif(F.regexp_replace(x, r"^\s+|\s+$", ""), F.lit("NULL"))
+    return F.nullif(F.btrim(x, F.lit(WHITE_SPACE)), F.lit("NULL"))
 
 
 def trimmed_field(fields: Column, position: int) -> Column:
@@ -77,43 +82,51 @@ def parse_lines(lines: DataFrame, columns: Sequence[tuple[str, str]] = SOURCE_CO
     Input columns: ``file_id``, ``line_no``, ``line``.  Output adds ``blank``
     (boolean), ``n_fields``, ``reason`` (null for an accepted or blank line)
     and ``fields``, the trimmed field texts with NULL as null; ``keep`` columns
-    pass through.  The checks are
-    higher-order functions over the field array, so the plan stays the same
-    size whatever the number of columns.
+    pass through.  Every field gets one status code in a single pass over the
+    field array (0 fine, 1 a required field missing, 2 unparsable), so the plan
+    stays the same size whatever the number of columns.
     """
     kinds = F.array(*[F.lit(_KIND_CODES[kind]) for _, kind in columns])
-    index = {name: i for i, (name, _) in enumerate(columns)}
-    needed = F.array(*[F.lit(index[c] + 1) for c in required])
+    needed = F.array(*[F.lit(name in set(required)) for name, _ in columns])
     text = clean_text(F.col("line"))
     staged = lines.select(
         "file_id", "line_no", "line", *keep,
         is_blank(text).alias("blank"),
         F.transform(F.split(text, ",", -1), _trim_null).alias("fields"),
-    ).withColumn("n_fields", F.size("fields"))
-    bad = F.exists(
-        F.transform("fields", lambda x, i: x.isNotNull() & ~_parses(x, F.try_element_at(kinds, i + 1))),
-        lambda b: b)
-    missing = F.exists(needed, lambda i: F.try_element_at(F.col("fields"), i).isNull())
+    )
+    codes = F.transform("fields", lambda x, i: (
+        F.when(x.isNull(), F.when(F.try_element_at(needed, i + 1), F.lit(1)).otherwise(F.lit(0)))
+        .when(_parses(x, F.try_element_at(kinds, i + 1)), F.lit(0))
+        .otherwise(F.lit(2))))
+    staged = staged.select("*", F.size("fields").alias("n_fields"), codes.alias("_codes"))
     reason = (
         F.when(F.col("blank"), F.lit(None))
         .when(F.col("n_fields") != len(columns), F.lit("field_count"))
-        .when(bad, F.lit("bad_value"))
-        .when(missing, F.lit("missing_required"))
+        .when(F.array_contains("_codes", 2), F.lit("bad_value"))
+        .when(F.array_contains("_codes", 1), F.lit("missing_required"))
     )
     return staged.select("file_id", "line_no", "line", *keep, "blank", "n_fields", reason.alias("reason"),
                          "fields")
 
 
-def typed_record(fields: Column, columns: Sequence[tuple[str, str]] = SOURCE_COLUMNS) -> list[Column]:
-    """The declared columns cast from a checked field array."""
-    return [F.try_element_at(fields, F.lit(i + 1)).try_cast(kind).alias(name) for i, (name, kind) in enumerate(columns)]
+def typed_record(text: Column, columns: Sequence[tuple[str, str]] = SOURCE_COLUMNS) -> Column:
+    """The declared columns of a cleaned, already accepted line, as one struct.
+
+    Accepted lines hold exactly the declared fields, plain numbers or NULL and
+    no quotes, so Spark's CSV field parser types them exactly as checked.
+    """
+    ddl = ", ".join(f"`{name}` {kind}" for name, kind in columns)
+    options = {"nullValue": "NULL", "ignoreLeadingWhiteSpace": "true", "ignoreTrailingWhiteSpace": "true",
+               "quote": "\u0000", "mode": "PERMISSIVE"}
+    return F.from_csv(text, ddl, options)
 
 
 def accepted_records(parsed: DataFrame, columns: Sequence[tuple[str, str]] = SOURCE_COLUMNS,
                      keep: Sequence[str] = ()) -> DataFrame:
     """Accepted lines: ``file_id``, ``line_no``, ``keep`` columns and the typed record."""
-    return parsed.where(~F.col("blank") & F.col("reason").isNull()).select(
-        "file_id", "line_no", *keep, *typed_record(F.col("fields"), columns))
+    ok = parsed.where(~F.col("blank") & F.col("reason").isNull())
+    return ok.select("file_id", "line_no", *keep, typed_record(clean_text(F.col("line")), columns).alias("_rec")) \
+        .select("file_id", "line_no", *keep, *[F.col(f"_rec.{name}").alias(name) for name, _ in columns])
 
 
 def rejected_lines(parsed: DataFrame) -> DataFrame:
