@@ -36,10 +36,29 @@ def rect_usable(min_decl, max_decl, min_ra, max_ra) -> Column:
     return ok & (_c(min_decl) <= _c(max_decl)) & (_c(min_ra) <= _c(max_ra))
 
 
+def _literal_usable(bounds) -> bool:
+    if any(b is None or b != b for b in bounds):
+        return False
+    return bounds[0] <= bounds[1] and bounds[2] <= bounds[3]
+
+
 def in_rect(decl, ra, min_decl, max_decl, min_ra, max_ra) -> Column:
-    """Point inside a rectangle, all four edges included; false on null or NaN."""
+    """Point inside a rectangle, all four edges included; never true on a null
+    or NaN coordinate or an unusable rectangle.
+
+    With literal bounds this is four plain comparisons, so a filter on it
+    reaches the Parquet reader as pushed filters (NaN sorts above every number
+    in Spark, so it fails the upper bound).  With column bounds it is wrapped
+    to be false rather than null.
+    """
     decl_c = F.col(decl) if isinstance(decl, str) else decl
     ra_c = F.col(ra) if isinstance(ra, str) else ra
+    bounds = [min_decl, max_decl, min_ra, max_ra]
+    if not any(isinstance(b, Column) for b in bounds):
+        if not _literal_usable(bounds):
+            return F.lit(False)
+        return ((decl_c >= F.lit(min_decl)) & (decl_c <= F.lit(max_decl))
+                & (ra_c >= F.lit(min_ra)) & (ra_c <= F.lit(max_ra)))
     inside = (
         (decl_c >= _c(min_decl)) & (decl_c <= _c(max_decl))
         & (ra_c >= _c(min_ra)) & (ra_c <= _c(max_ra))

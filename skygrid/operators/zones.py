@@ -57,7 +57,8 @@ def rect_cell_candidates(rects: DataFrame, manifest: DataFrame, rect_cols: Seque
 
 def points_in_rects_by_cell(points: DataFrame, candidates: DataFrame, decl: str, ra: str,
                             rect_cols: Sequence[str] = BOX,
-                            broadcast_limit: int = BROADCAST_CANDIDATES) -> DataFrame:
+                            broadcast_limit: int = BROADCAST_CANDIDATES,
+                            n_candidates: int | None = None) -> DataFrame:
     """Pairs (point, rectangle) with the point inside, edges included.
 
     ``points`` carry ``cell_id``; ``candidates`` are rectangles listed per cell
@@ -66,7 +67,7 @@ def points_in_rects_by_cell(points: DataFrame, candidates: DataFrame, decl: str,
     batch; a large batch is a shuffle join on ``cell_id`` (adaptive execution
     splits skewed cells).
     """
-    n = candidates.count()
+    n = candidates.count() if n_candidates is None else n_candidates
     cand = F.broadcast(candidates) if n <= broadcast_limit else candidates
     joined = points.join(cand, "cell_id")
     return joined.where(in_rect(decl, ra, *_cols(rect_cols)))

@@ -1,8 +1,8 @@
 """Continuous jobs over delivered detection files and rectangle requests.
 
 Every job is a Structured Streaming query with its own checkpoint folder, run
-here with an ``availableNow`` trigger: it processes what has landed, one file
-per micro-batch, then stops.  Started again with the same checkpoint it
+here with an ``availableNow`` trigger: it processes what has landed, a few
+files per micro-batch, then stops.  Started again with the same checkpoint it
 resumes after the last committed batch, so nothing is lost or repeated.
 
 * Stateless jobs (ingest, zone watch, routing) write to the built-in file
@@ -43,9 +43,14 @@ def _run(writer) -> None:
         raise RuntimeError(f"streaming query failed: {query.exception()}")
 
 
-def accepted_stream(spark: SparkSession, landing: str) -> DataFrame:
+# Landed files per micro-batch.  Every job gives the same final result for any
+# value; larger batches trade latency for fewer, bigger jobs.
+FILES_PER_BATCH = 4
+
+
+def accepted_stream(spark: SparkSession, landing: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Accepted records of the landed delivery files, with their file's arrival time."""
-    return accepted_records(parse_lines(delivery_stream(spark, landing), keep=["arrived_at"]),
+    return accepted_records(parse_lines(delivery_stream(spark, landing, files_per_batch), keep=["arrived_at"]),
                             keep=["arrived_at"])
 
 
@@ -57,7 +62,7 @@ def ingest_continuously(spark: SparkSession, landing: str, out: str, checkpoint:
     """Appends accepted records (all typed columns) to ``out/accepted`` and
     rejected lines with a reason to ``out/quarantine``; returns both tables."""
     _to_files(accepted_stream(spark, landing).drop("arrived_at"), f"{out}/accepted", f"{checkpoint}/accepted")
-    rejected = rejected_lines(parse_lines(delivery_stream(spark, landing)))
+    rejected = rejected_lines(parse_lines(delivery_stream(spark, landing, FILES_PER_BATCH)))
     _to_files(rejected, f"{out}/quarantine", f"{checkpoint}/quarantine")
     accepted_schema = T.StructType([T.StructField("file_id", T.LongType()),
                                     T.StructField("line_no", T.IntegerType())] + SOURCE_SCHEMA.fields)
@@ -151,13 +156,15 @@ ANSWER_SCHEMA = T.StructType([
 ])
 
 
-def answer_batch(index: GridIndex, rects: DataFrame) -> DataFrame:
+def answer_batch(index: GridIndex, rects: DataFrame, manifest: DataFrame | None = None) -> DataFrame:
     """Matching rows and distinct sources of each request, from the candidate cells only."""
-    manifest = index.manifest()
+    manifest = manifest if manifest is not None else index.manifest()
     candidates = rect_cell_candidates(rects.select("request_id", *BOX), manifest)
-    cells = [r[0] for r in candidates.select("cell_id").distinct().collect()]
+    per_cell = candidates.groupBy("cell_id").count().collect()
+    cells = [r["cell_id"] for r in per_cell]
     rows = index.stored_rows(cells).select("cell_id", "sourceId", index.decl, index.ra)
-    stats = points_in_rects_by_cell(rows, candidates, index.decl, index.ra).groupBy("request_id").agg(
+    stats = points_in_rects_by_cell(rows, candidates, index.decl, index.ra,
+                                    n_candidates=sum(r["count"] for r in per_cell)).groupBy("request_id").agg(
         F.count(F.lit(1)).alias("n_rows"), F.countDistinct("sourceId").alias("n_sources"))
     return rects.select("request_id", "asked_at").join(stats, "request_id", "left").fillna(
         0, ["n_rows", "n_sources"]).select(
@@ -168,11 +175,15 @@ def answer_requests_continuously(spark: SparkSession, landing: str, out: str, ch
                                  index_path: str) -> DataFrame:
     """Answers rectangle requests as they arrive, each exactly once."""
     log = BatchLog(spark, out, ANSWER_SCHEMA)
+    index = open_index(spark, index_path)
+    # The index does not change while requests arrive: its manifest (at most
+    # N^2 rows) is read once and kept on the driver.
+    manifest = spark.createDataFrame(index.manifest().collect(), index.manifest().schema)
 
     def apply(df: DataFrame, batch_id: int) -> None:
-        log.write(answer_batch(open_index(spark, index_path), df), batch_id)
+        log.write(answer_batch(index, df, manifest), batch_id)
 
-    _run(request_stream(spark, landing).writeStream.option("checkpointLocation", checkpoint).foreachBatch(apply))
+    _run(request_stream(spark, landing, FILES_PER_BATCH).writeStream.option("checkpointLocation", checkpoint).foreachBatch(apply))
     return log.read_all()
 
 

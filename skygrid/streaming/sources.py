@@ -2,9 +2,8 @@
 
 Each landed Parquet file is one delivered text file (its lines with
 ``file_id``, ``line_no``, ``line`` and the file's ``arrived_at``) or one batch
-of requests.  Files are taken oldest first, one per micro-batch, so a batch
-never mixes arrivals and late files are simply later batches: nothing is
-dropped for being late.
+of requests.  Files are taken oldest first, a few per micro-batch, so late
+files are simply later batches: nothing is dropped for being late.
 """
 
 from __future__ import annotations
@@ -39,9 +38,9 @@ def landed_stream(spark: SparkSession, landing: str, schema: T.StructType, files
             .parquet(landing))
 
 
-def delivery_stream(spark: SparkSession, landing: str) -> DataFrame:
-    return landed_stream(spark, landing, LANDED_LINE_SCHEMA)
+def delivery_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
+    return landed_stream(spark, landing, LANDED_LINE_SCHEMA, files_per_batch)
 
 
-def request_stream(spark: SparkSession, landing: str) -> DataFrame:
-    return landed_stream(spark, landing, REQUEST_SCHEMA)
+def request_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
+    return landed_stream(spark, landing, REQUEST_SCHEMA, files_per_batch)
