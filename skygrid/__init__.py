@@ -1,0 +1 @@
+"""Partitioning, grid indexing and rectangle queries for point catalogues on Spark."""

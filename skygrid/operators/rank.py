@@ -37,7 +37,6 @@ from skygrid.functions.ordering import (
     column_types,
     count_keys_at_most,
     key_struct,
-    literal_key,
     literal_key_array,
     padded_length,
 )

@@ -8,16 +8,27 @@ node's depth is its bit length minus one.
 Every level is one exact median selection for all its nodes at once (see
 ``rank``); rows are then relabelled by a narrow comparison with their node's
 median key.  Child sizes are known exactly, so later levels skip counting.
+Once a level has more nodes than can be listed on the driver, the nodes are
+small and many: each level is then a window per node (one shuffle, spread
+over the nodes), checkpointed to cut the lineage.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from skygrid.operators.rank import ROW_POS, assign_by_cuts, plan_ranking, rows_at_ranks, with_row_position
+from skygrid.operators.rank import (
+    MAX_GROUPS,
+    ROW_POS,
+    assign_by_cuts,
+    plan_ranking,
+    rows_at_ranks,
+    with_row_position,
+)
+from skygrid.session import checkpoint_root
 
 NODE = "_node"
 
@@ -32,6 +43,7 @@ def median_tree(
     max_depth: int | None = None,
     capacity: int | None = None,
     check_cols: Sequence[str] = (),
+    max_groups: int = MAX_GROUPS,
 ) -> DataFrame:
     """Adds ``_node``: the id of each row's leaf.
 
@@ -47,6 +59,8 @@ def median_tree(
     sizes: dict[tuple, int] | None = None
     depth = 0
     while max_depth is None or depth < max_depth:
+        if sizes is not None and len(sizes) > max_groups:
+            return _split_by_windows(cur, axes, depth, max_depth, capacity).drop(ROW_POS)
         order = list(axes[depth % len(axes)])
         layout = plan_ranking(cur, order, [NODE], sizes=sizes,
                               check_cols=[c for a in axes for c in a] if sizes is None else ())
@@ -82,6 +96,32 @@ def median_tree(
     return cur.drop(ROW_POS)
 
 
+def _split_by_windows(cur: DataFrame, axes, depth: int, max_depth: int | None, capacity: int | None) -> DataFrame:
+    """Continues splitting with a window per node: rank and size of each row in
+    its node, then the row's side of the median.  Each level is checkpointed."""
+    spark = cur.sparkSession
+    checkpoint_root(spark)
+    node_depth = F.length(F.bin(F.col(NODE))) - 1
+    while max_depth is None or depth < max_depth:
+        order = list(axes[depth % len(axes)])
+        by_node = Window.partitionBy(NODE)
+        k = F.row_number().over(by_node.orderBy(*order, ROW_POS))
+        m = F.count(F.lit(1)).over(by_node)
+        cur = cur.withColumn("_k", k).withColumn("_m", m)
+        active = node_depth == depth
+        if capacity is not None:
+            active = active & (F.col("_m") > capacity)
+        bit = (F.col("_k") > F.floor(F.col("_m") / 2)).cast("long")
+        cur = cur.withColumn("_active", active)
+        split_any = cur.where("_active").limit(1).count() > 0
+        if not split_any:
+            return cur.drop("_k", "_m", "_active")
+        cur = cur.withColumn(NODE, F.when(F.col("_active"), F.col(NODE) * 2 + bit).otherwise(F.col(NODE))) \
+            .drop("_k", "_m", "_active").checkpoint()
+        depth += 1
+    return cur
+
+
 def leaf_boxes(tree: DataFrame, decl: str = "decl", ra: str = "ra") -> DataFrame:
     """Size and box of every non-empty leaf, keyed by ``_node``."""
     return tree.groupBy(NODE).agg(

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skygrid.functions.geometry import box_within, boxes_meet, in_rect, rect_usable
+from skygrid.functions.geometry import box_within, boxes_meet, in_rect
 from skygrid.operators.dedupe import dedupe_rows
 from skygrid.operators.rank import ROW_POS
 from skygrid.operators.zones import (

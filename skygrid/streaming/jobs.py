@@ -17,7 +17,7 @@ resumes after the last committed batch, so nothing is lost or repeated.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -186,8 +186,3 @@ def answer_requests_continuously(spark: SparkSession, landing: str, out: str, ch
     _run(request_stream(spark, landing, FILES_PER_BATCH).writeStream.option("checkpointLocation", checkpoint).foreachBatch(apply))
     return log.read_all()
 
-
-__all__: Sequence[str] = [
-    "accepted_stream", "ingest_continuously", "watch_zone", "route_continuously", "count_cells_continuously",
-    "dedupe_continuously", "maintain_index", "answer_requests_continuously", "answer_batch",
-]

@@ -125,3 +125,17 @@ def test_bucketed_plan_never_sorts_in_one_task(spark):
     assert "Exchange" not in plan
     assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan
     assert math.isclose(parted.count(), 2000)
+
+
+def test_median_tree_window_levels_match_cut_levels(spark):
+    from skygrid.operators.tree import NODE, leaf_boxes, median_tree
+    df = sample(spark, 700, dup_every=9)
+    axes = [["decl", "source_id"], ["ra", "source_id"]]
+    cut = leaf_boxes(median_tree(df, axes, max_depth=5))
+    win = leaf_boxes(median_tree(df, axes, max_depth=5, max_groups=2))
+    assert sorted(cut.collect()) == sorted(win.collect())
+    cap_cut = leaf_boxes(median_tree(df, axes, capacity=40))
+    cap_win = leaf_boxes(median_tree(df, axes, capacity=40, max_groups=3))
+    assert sorted(cap_cut.collect()) == sorted(cap_win.collect())
+    assert cap_cut.agg(F.max("n_rows")).collect()[0][0] <= 40
+    assert NODE in median_tree(df, axes, max_depth=1).columns
