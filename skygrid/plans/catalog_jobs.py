@@ -14,6 +14,7 @@ from skygrid.functions.geometry import in_rect
 from skygrid.functions.ordering import md5_order_key
 from skygrid.operators.approx import approx_equi_depth, quantile_splitters
 from skygrid.operators.dedupe import dedupe_rows, latest_per_key
+from skygrid.operators.extent import column_extents
 from skygrid.plans.partition_jobs import DECL_ORDER, GRID_SQL, VALID_SQL, detection_grid
 from skygrid.schemas import DETECTION_SUMMARY, DETECTION_TIE, SOURCE_COLUMNS, SOURCE_SCHEMA
 from skygrid.session import scratch_dir
@@ -25,13 +26,8 @@ SAMPLE_SEED = 42
 
 def column_extent(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Minimum and maximum decl and ra over all detections, ignoring null and NaN."""
-    df = read_detections(spark, sf_dir)
-
-    def num(c):
-        return F.when(~F.isnan(c), F.col(c))
-
-    return df.agg(F.min(num("decl")).alias("min_decl"), F.max(num("decl")).alias("max_decl"),
-                  F.min(num("ra")).alias("min_ra"), F.max(num("ra")).alias("max_ra"))
+    ext = column_extents(read_detections(spark, sf_dir), ["decl", "ra"])
+    return ext.select("min_decl", "max_decl", "min_ra", "max_ra")
 
 
 COLUMN_EXTENT_SQL = """SELECT min(decl) FILTER (WHERE NOT isnan(decl)) AS min_decl,

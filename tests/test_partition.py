@@ -139,3 +139,10 @@ def test_median_tree_window_levels_match_cut_levels(spark):
     assert sorted(cap_cut.collect()) == sorted(cap_win.collect())
     assert cap_cut.agg(F.max("n_rows")).collect()[0][0] <= 40
     assert NODE in median_tree(df, axes, max_depth=1).columns
+
+
+def test_text_extents_keep_spelling(spark):
+    from skygrid.operators.extent import column_extents
+    df = spark.createDataFrame([("15",), (" 2.50e1",), ("NULL",), ("-3",), (None,)], "v string")
+    row = column_extents(df, ["v"]).collect()[0]
+    assert (row["min_v"], row["max_v"]) == ("-3", " 2.50e1")
