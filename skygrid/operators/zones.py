@@ -6,7 +6,8 @@ applies the exact predicate to the few pairs that share a key:
 
 * ``points_in_rects_by_cell``: rectangles are matched to the cells of a grid
   index (at most N^2 boxes, a proven bound, so that side is broadcast), then
-  to the rows of those cells by ``cell_id``.
+  to the rows of those cells by ``cell_id`` and a declination sub-zone of the
+  cell, so a request compares only rows in the slices of a cell it overlaps.
 * ``points_in_boxes`` / ``boxes_meeting_boxes``: declination zones of fixed
   width.  A box is listed in every zone it spans (clamped to the sky's
   range, so extreme values still land in an end zone) and a point in one.
@@ -27,8 +28,11 @@ from skygrid.functions.geometry import boxes_meet, in_rect, rect_usable
 
 # Declination zones cover [-91, 91] degrees; values outside fall in the end zones.
 DECL_LIMIT = 91.0
-# Candidate (rectangle, cell) pairs up to this count are broadcast to the rows.
+# Candidate (rectangle, cell zone) pairs up to this count are broadcast to the rows.
 BROADCAST_CANDIDATES = 2_000_000
+# Rows per declination sub-zone of a cell, and the most sub-zones in a cell.
+ZONE_ROWS = 50_000
+MAX_CELL_ZONES = 4096
 
 BOX = ("min_decl", "max_decl", "min_ra", "max_ra")
 
@@ -55,21 +59,44 @@ def rect_cell_candidates(rects: DataFrame, manifest: DataFrame, rect_cols: Seque
     return joined.drop(*[f"_cell_{c}" for c in BOX])
 
 
+def cell_zones(manifest: DataFrame, zone_rows: int = ZONE_ROWS) -> DataFrame:
+    """Per cell: its declination range cut into ``ceil(n_rows / zone_rows)``
+    equal slices (at least one, at most MAX_CELL_ZONES)."""
+    n = F.least(F.greatest(F.ceil(F.col("n_rows") / F.lit(zone_rows)), F.lit(1)), F.lit(MAX_CELL_ZONES))
+    return manifest.select(
+        "cell_id", F.col("min_decl").alias("_z_lo"), n.cast("long").alias("_z_n"),
+        ((F.col("max_decl") - F.col("min_decl")) / n).alias("_z_h"))
+
+
+def _zone_in_cell(value: Column) -> Column:
+    raw = F.floor((value - F.col("_z_lo")) / F.col("_z_h"))
+    inside = F.least(F.greatest(raw, F.lit(0)), F.col("_z_n") - 1)
+    return F.when(F.col("_z_h") > 0, inside).otherwise(F.lit(0)).cast("long")
+
+
 def points_in_rects_by_cell(points: DataFrame, candidates: DataFrame, decl: str, ra: str,
-                            rect_cols: Sequence[str] = BOX,
+                            manifest: DataFrame, rect_cols: Sequence[str] = BOX,
                             broadcast_limit: int = BROADCAST_CANDIDATES,
-                            n_candidates: int | None = None) -> DataFrame:
+                            zone_rows: int = ZONE_ROWS) -> DataFrame:
     """Pairs (point, rectangle) with the point inside, edges included.
 
     ``points`` carry ``cell_id``; ``candidates`` are rectangles listed per cell
-    (see :func:`rect_cell_candidates`).  The candidate list is broadcast only
-    after its size is checked, so the rows are never shuffled for a small
-    batch; a large batch is a shuffle join on ``cell_id`` (adaptive execution
-    splits skewed cells).
+    (see :func:`rect_cell_candidates`).  Each cell's declination range is cut
+    into slices from its row count in ``manifest``; a point gets its slice by
+    a narrow lookup and a rectangle is listed in the slices it overlaps.  The
+    candidate list is broadcast only after its size is checked, so the rows
+    are not shuffled for a batch of moderate size; a large batch is a shuffle
+    join on (cell, slice) whose keys grow with the data.
     """
-    n = candidates.count() if n_candidates is None else n_candidates
-    cand = F.broadcast(candidates) if n <= broadcast_limit else candidates
-    joined = points.join(cand, "cell_id")
+    zones = F.broadcast(cell_zones(manifest, zone_rows))
+    lo_c, hi_c = _cols(rect_cols)[0], _cols(rect_cols)[1]
+    cand = candidates.join(zones, "cell_id").withColumn(
+        "_zone", F.explode(F.sequence(_zone_in_cell(lo_c), _zone_in_cell(hi_c)))).drop("_z_lo", "_z_n", "_z_h")
+    pts = points.join(zones, "cell_id").withColumn("_zone", _zone_in_cell(F.col(decl))) \
+        .drop("_z_lo", "_z_n", "_z_h")
+    n = cand.count()
+    cand = F.broadcast(cand) if n <= broadcast_limit else cand
+    joined = pts.join(cand, ["cell_id", "_zone"]).drop("_zone")
     return joined.where(in_rect(decl, ra, *_cols(rect_cols)))
 
 

@@ -52,7 +52,7 @@ def request_matches(spark: SparkSession, sf_dir: str) -> DataFrame:
     celled, manifest = detection_cells(spark, sf_dir)
     rects = requests(spark, sf_dir).select("request_id", *BOX)
     candidates = rect_cell_candidates(rects, manifest)
-    return points_in_rects_by_cell(celled, candidates, "decl", "ra")
+    return points_in_rects_by_cell(celled, candidates, "decl", "ra", manifest)
 
 
 def batch_zone_query(spark: SparkSession, sf_dir: str) -> DataFrame:

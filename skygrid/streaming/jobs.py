@@ -160,11 +160,9 @@ def answer_batch(index: GridIndex, rects: DataFrame, manifest: DataFrame | None
     """Matching rows and distinct sources of each request, from the candidate cells only."""
     manifest = manifest if manifest is not None else index.manifest()
     candidates = rect_cell_candidates(rects.select("request_id", *BOX), manifest)
-    per_cell = candidates.groupBy("cell_id").count().collect()
-    cells = [r["cell_id"] for r in per_cell]
+    cells = [r["cell_id"] for r in candidates.select("cell_id").distinct().collect()]
     rows = index.stored_rows(cells).select("cell_id", "sourceId", index.decl, index.ra)
-    stats = points_in_rects_by_cell(rows, candidates, index.decl, index.ra,
-                                    n_candidates=sum(r["count"] for r in per_cell)).groupBy("request_id").agg(
+    stats = points_in_rects_by_cell(rows, candidates, index.decl, index.ra, manifest).groupBy("request_id").agg(
         F.count(F.lit(1)).alias("n_rows"), F.countDistinct("sourceId").alias("n_sources"))
     return rects.select("request_id", "asked_at").join(stats, "request_id", "left").fillna(
         0, ["n_rows", "n_sources"]).select(

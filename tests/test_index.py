@@ -113,3 +113,25 @@ def test_append_routes_by_frozen_cuts(spark, scratch):
     assert grown.zone_query(-200, 200, -200, 600).count() == 403
     again = append_to_index(grown, extra, stream_batch=None)
     assert again.manifest().agg(F.sum("n_rows")).collect()[0][0] == 406
+
+
+def test_rectangle_batches_with_cell_slices(spark, scratch):
+    from skygrid.operators.zones import points_in_rects_by_cell, rect_cell_candidates
+    df = grid_points(spark, n=900)
+    index = build(df, scratch, n=3)
+    rnd = random.Random(4)
+    rects = []
+    for i in range(40):
+        d0, d1 = sorted(rnd.uniform(-25, 25) for _ in range(2))
+        r0, r1 = sorted(rnd.uniform(-5, 55) for _ in range(2))
+        rects.append((i, d0, d1, r0, r1))
+    rects += [(100, 5.0, 5.0, 0.0, 50.0), (101, 3.0, -3.0, 0.0, 50.0), (102, None, 1.0, 0.0, 50.0)]
+    rect_df = spark.createDataFrame(rects, "request_id long, min_decl double, max_decl double, min_ra double, max_ra double")
+    manifest = index.manifest()
+    cand = rect_cell_candidates(rect_df, manifest)
+    for zone_rows in (1000, 7):
+        got = points_in_rects_by_cell(index.stored_rows(), cand, "decl", "ra", manifest, zone_rows=zone_rows)
+        got = sorted((r["request_id"], r["source_id"]) for r in got.collect())
+        want = sorted((rid, r["source_id"]) for rid, d0, d1, r0, r1 in rects
+                      for r in df.where(in_rect("decl", "ra", d0, d1, r0, r1)).collect())
+        assert got == want
