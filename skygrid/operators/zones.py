@@ -8,26 +8,26 @@ applies the exact predicate to the few pairs that share a key:
   index (at most N^2 boxes, a proven bound, so that side is broadcast), then
   to the rows of those cells by ``cell_id`` and a declination sub-zone of the
   cell, so a request compares only rows in the slices of a cell it overlaps.
-* ``points_in_boxes`` / ``boxes_meeting_boxes``: declination zones of fixed
-  width.  A box is listed in every zone it spans (clamped to the sky's
-  range, so extreme values still land in an end zone) and a point in one.
-  Box pairs are reported once, in the first zone both span.
+* ``points_in_boxes`` / ``boxes_meeting_boxes``: declination zones with
+  equal row counts, cut at quantiles of the larger side (one sketch pass), so
+  a dense stripe of the sky spreads over many zones.  A box is listed in
+  every zone it spans and a point in one; box pairs are reported once, in
+  the first zone both span.
 * ``pairs_within``: points within a small box of each other, on a fine 2-D
   grid; each left point is listed in the (at most four) cells its box meets.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from skygrid.functions.geometry import boxes_meet, in_rect, rect_usable
+from skygrid.functions.ordering import count_keys_at_most, literal_key_array, padded_length
 
-# Declination zones cover [-91, 91] degrees; values outside fall in the end zones.
-DECL_LIMIT = 91.0
 # Candidate (rectangle, cell zone) pairs up to this count are broadcast to the rows.
 BROADCAST_CANDIDATES = 2_000_000
 # Rows per declination sub-zone of a cell, and the most sub-zones in a cell.
@@ -37,10 +37,36 @@ MAX_CELL_ZONES = 4096
 BOX = ("min_decl", "max_decl", "min_ra", "max_ra")
 
 
-def zone_of(value: Column, width: float) -> Column:
-    """The declination zone of a value, clamped to the end zones."""
-    lo, hi = math.floor(-DECL_LIMIT / width), math.floor(DECL_LIMIT / width)
-    return F.least(F.greatest(F.floor(value / F.lit(width)), F.lit(lo)), F.lit(hi)).cast("long")
+# Rows per declination zone of a zone join.
+ROWS_PER_ZONE = 50_000
+ZONE_ACCURACY = 10_000
+
+
+class DeclZones:
+    """Declination zones cut at quantiles of a column: a value's zone is the
+    number of cut values <= it, found by a binary search against literals."""
+
+    def __init__(self, cuts: list[float]):
+        self.cuts = sorted(set(float(c) for c in cuts if c is not None and c == c))
+
+    @classmethod
+    def of(cls, df: DataFrame, col: str, rows_per_zone: int = ROWS_PER_ZONE) -> "DeclZones":
+        n = df.where(F.col(col).isNotNull() & ~F.isnan(col)).count()
+        zones = max(1, min(4096, -(-n // rows_per_zone)))
+        if zones == 1:
+            return cls([])
+        qs = [i / zones for i in range(1, zones)]
+        row = df.agg(F.percentile_approx(col, qs, ZONE_ACCURACY).alias("q")).collect()[0]
+        return cls(list(row["q"] or []))
+
+    def assign(self, df: DataFrame, value: str, out: str) -> DataFrame:
+        """Adds ``out``, the zone of column ``value`` (monotone in the value)."""
+        if not self.cuts:
+            return df.withColumn(out, F.lit(0).cast("long"))
+        length = padded_length(len(self.cuts))
+        keys = literal_key_array([(c,) for c in self.cuts], [T.DoubleType()], length)
+        df = count_keys_at_most(df, F.struct(F.col(value).alias("k0")), keys, length, out)
+        return df.withColumn(out, F.least(F.col(out), F.lit(len(self.cuts))).cast("long"))
 
 
 def _cols(names: Sequence[str]) -> tuple[Column, ...]:
@@ -101,33 +127,39 @@ def points_in_rects_by_cell(points: DataFrame, candidates: DataFrame, decl: str,
 
 
 def points_in_boxes(points: DataFrame, boxes: DataFrame, decl: str, ra: str,
-                    box_cols: Sequence[str] = BOX, width: float = 1.0) -> DataFrame:
+                    box_cols: Sequence[str] = BOX, zones: DeclZones | None = None) -> DataFrame:
     """Pairs (point, box) with the point inside the box, edges included.
 
-    Equi-join on declination zones: a box is listed once per zone it spans.
-    Unusable boxes (null or NaN bound, minimum above maximum) match nothing.
+    Equi-join on declination zones cut at quantiles of the points: a box is
+    listed once per zone it spans.  Unusable boxes (null or NaN bound, minimum
+    above maximum) match nothing.
     """
-    lo, hi = _cols(box_cols)[0], _cols(box_cols)[1]
-    b = boxes.where(rect_usable(*_cols(box_cols))).withColumn(
-        "_zone", F.explode(F.sequence(zone_of(lo, width), zone_of(hi, width))))
-    p = points.withColumn("_zone", zone_of(F.col(decl), width))
+    zones = zones or DeclZones.of(points, decl)
+    b = boxes.where(rect_usable(*_cols(box_cols)))
+    b = zones.assign(zones.assign(b, box_cols[0], "_zlo"), box_cols[1], "_zhi")
+    b = b.withColumn("_zone", F.explode(F.sequence("_zlo", "_zhi"))).drop("_zlo", "_zhi")
+    p = zones.assign(points, decl, "_zone")
     return p.join(b, "_zone").where(in_rect(decl, ra, *_cols(box_cols))).drop("_zone")
 
 
 def boxes_meeting_boxes(left: DataFrame, right: DataFrame, left_cols: Sequence[str],
-                        right_cols: Sequence[str], width: float = 1.0) -> DataFrame:
-    """Pairs of boxes that share a point (edges count), each pair once."""
-    def spread(df: DataFrame, cols: Sequence[str], name: str) -> DataFrame:
-        c = _cols(cols)
-        return df.where(rect_usable(*c)).withColumn(
-            name, F.explode(F.sequence(zone_of(c[0], width), zone_of(c[1], width))))
-
-    lz = spread(left, left_cols, "_zone")
-    rz = spread(right, right_cols, "_rzone")
-    joined = lz.join(rz, lz["_zone"] == rz["_rzone"])
-    first_shared = F.greatest(zone_of(F.col(left_cols[0]), width), zone_of(F.col(right_cols[0]), width))
-    return joined.where(boxes_meet(_cols(left_cols), _cols(right_cols)) & (F.col("_zone") == first_shared)) \
-        .drop("_zone", "_rzone")
+                        right_cols: Sequence[str], zones: DeclZones | None = None) -> DataFrame:
+    """Pairs of boxes that share a point (edges count), each pair once, in the
+    first zone both span.  Zones are cut at quantiles of the right side's
+    lower decl bound unless given."""
+    zones = zones or DeclZones.of(right, right_cols[0])
+
+    def spread(df: DataFrame, cols: Sequence[str], tag: str) -> DataFrame:
+        df = df.where(rect_usable(*_cols(cols)))
+        df = zones.assign(zones.assign(df, cols[0], f"_{tag}lo"), cols[1], f"_{tag}hi")
+        return df.withColumn(f"_{tag}zone", F.explode(F.sequence(f"_{tag}lo", f"_{tag}hi")))
+
+    lz = spread(left, left_cols, "l")
+    rz = spread(right, right_cols, "r")
+    joined = lz.join(rz, F.col("_lzone") == F.col("_rzone"))
+    first_shared = F.greatest(F.col("_llo"), F.col("_rlo"))
+    keep = boxes_meet(_cols(left_cols), _cols(right_cols)) & (F.col("_lzone") == first_shared)
+    return joined.where(keep).drop("_llo", "_lhi", "_lzone", "_rlo", "_rhi", "_rzone")
 
 
 def pairs_within(left: DataFrame, right: DataFrame, left_pos: tuple[str, str], right_pos: tuple[str, str],

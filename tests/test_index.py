@@ -135,3 +135,29 @@ def test_rectangle_batches_with_cell_slices(spark, scratch):
         want = sorted((rid, r["source_id"]) for rid, d0, d1, r0, r1 in rects
                       for r in df.where(in_rect("decl", "ra", d0, d1, r0, r1)).collect())
         assert got == want
+
+
+def test_zone_joins_with_quantile_zones(spark):
+    from skygrid.operators.zones import DeclZones, boxes_meeting_boxes, points_in_boxes
+    rnd = random.Random(8)
+    pts = points(spark, [(i, rnd.uniform(0, 50), rnd.choice([0.0, 0.5, rnd.uniform(-30, 30)])) for i in range(500)])
+    boxes = []
+    for i in range(60):
+        d0, d1 = sorted(rnd.uniform(-35, 35) for _ in range(2))
+        r0, r1 = sorted(rnd.uniform(-5, 55) for _ in range(2))
+        boxes.append((i, d0, d1, r0, r1))
+    boxes.append((99, 0.0, 0.0, 0.0, 50.0))
+    bdf = spark.createDataFrame(boxes, "request_id long, min_decl double, max_decl double, min_ra double, max_ra double")
+    want = sorted((b[0], r["source_id"]) for b in boxes for r in pts.where(in_rect("decl", "ra", *b[1:])).collect())
+    for zones in (DeclZones([]), DeclZones.of(pts, "decl", rows_per_zone=20), DeclZones([0.0, 0.5, 10.0])):
+        got = sorted((r["request_id"], r["source_id"]) for r in points_in_boxes(pts, bdf, "decl", "ra", zones=zones).collect())
+        assert got == want
+    other = bdf.select(F.col("request_id").alias("oid"), *[F.col(c).alias("o_" + c) for c in
+                                                           ["min_decl", "max_decl", "min_ra", "max_ra"]])
+    meet = boxes_meeting_boxes(bdf, other, ["min_decl", "max_decl", "min_ra", "max_ra"],
+                               ["o_min_decl", "o_max_decl", "o_min_ra", "o_max_ra"],
+                               DeclZones.of(other, "o_min_decl", rows_per_zone=5))
+    got = sorted((r["request_id"], r["oid"]) for r in meet.collect())
+    want = sorted((a[0], b[0]) for a in boxes for b in boxes
+                  if a[1] <= b[2] and b[1] <= a[2] and a[3] <= b[4] and b[3] <= a[4])
+    assert got == want
