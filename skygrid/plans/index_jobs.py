@@ -30,15 +30,13 @@ STANDARD_RECT = (-3.5, 0.0, 10.0, 50.0)
 def build_detection_index(spark: SparkSession, sf_dir: str, n_parts: int = GRID_N) -> GridIndex:
     """Builds the detection grid index in a fresh folder and opens it."""
     path = scratch_dir(spark, "detection-index")
-    build_index(read_detections(spark, sf_dir), path, n_parts, "decl", "ra", DETECTION_TIE)
-    return open_index(spark, path)
+    return build_index(read_detections(spark, sf_dir), path, n_parts, "decl", "ra", DETECTION_TIE)
 
 
 def build_object_grid_index(spark: SparkSession, sf_dir: str, n_parts: int = GRID_N) -> GridIndex:
     """Builds the object grid index on the PS position in a fresh folder."""
     path = scratch_dir(spark, "object-index")
-    build_index(read_objects(spark, sf_dir), path, n_parts, "decl_PS", "ra_PS", ["objectId"], unique=True)
-    return open_index(spark, path)
+    return build_index(read_objects(spark, sf_dir), path, n_parts, "decl_PS", "ra_PS", ["objectId"], unique=True)
 
 
 def build_sky_index(spark: SparkSession, sf_dir: str) -> DataFrame:
