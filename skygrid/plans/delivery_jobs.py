@@ -24,6 +24,7 @@ from skygrid.sources.delivery import (
     rejected_lines,
 )
 from skygrid.sources.tables import read_detections, read_table
+from skygrid.sources.versioned import commit_version, read_current
 
 SUMMARY_WITH_LINE = ["file_id", "line_no", *DETECTION_SUMMARY]
 
@@ -76,15 +77,15 @@ def merge_parts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def upsert_detections(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Merges delivered records into the detection table so that each source
-    keeps its latest processing version; writes the new table version and
-    returns it."""
+    keeps its latest processing version; commits the winners as a new version
+    of the detection table (readers switch to it all at once) and returns it."""
     stored = read_detections(spark, sf_dir)
     files = read_table(spark, sf_dir, "delivery_file").select("file_id", "arrived_at")
     delivered = delivered_records(spark, sf_dir).join(files, "file_id", "left")
     winners = latest_versions(stored, delivered)
-    out = scratch_dir(spark, "detections-upserted")
-    winners.write.mode("errorifexists").parquet(out)
-    return spark.read.schema(SOURCE_SCHEMA).parquet(out).select(*DETECTION_SUMMARY)
+    table = scratch_dir(spark, "detections")
+    commit_version(winners, table)
+    return read_current(spark, table, SOURCE_SCHEMA).select(*DETECTION_SUMMARY)
 
 
 def _sql_fields() -> str:
