@@ -15,6 +15,7 @@ from skygrid.functions.ordering import md5_order_key
 from skygrid.operators.approx import approx_equi_depth, quantile_splitters
 from skygrid.operators.dedupe import dedupe_rows, latest_per_key
 from skygrid.operators.extent import column_extents
+from skygrid.operators.sampling import hash_sample
 from skygrid.plans.partition_jobs import DECL_ORDER, GRID_SQL, VALID_SQL, detection_grid
 from skygrid.schemas import DETECTION_SUMMARY, DETECTION_TIE, SOURCE_COLUMNS, SOURCE_SCHEMA
 from skygrid.session import scratch_dir
@@ -126,12 +127,10 @@ def sample_rows(spark: SparkSession, sf_dir: str, size: int = 1000, seed: int =
     """A repeatable sample of distinct detections without replacement.
 
     Distinct (sourceId, procHistoryId) pairs are ordered by the MD5 of
-    '<seed>:<sourceId>:<procHistoryId>' and the first ``size`` kept: a top-k
-    that keeps only ``size`` rows per task before the final merge.
+    '<seed>:<sourceId>:<procHistoryId>' and the first ``size`` kept.  Each task
+    keeps only its own ``size`` smallest pairs, so no full deduplication runs.
     """
-    pairs = dedupe_rows(read_detections(spark, sf_dir).select(*DETECTION_TIE), DETECTION_TIE)
-    h = md5_order_key(seed, *DETECTION_TIE)
-    return pairs.select(*DETECTION_TIE, h.alias("h")).orderBy("h", *DETECTION_TIE).limit(size)
+    return hash_sample(read_detections(spark, sf_dir), DETECTION_TIE, size, seed)
 
 
 SAMPLE_ROWS_SQL = """SELECT sourceId, procHistoryId, md5('42:' || sourceId || ':' || procHistoryId) AS h

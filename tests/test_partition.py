@@ -146,3 +146,15 @@ def test_text_extents_keep_spelling(spark):
     df = spark.createDataFrame([("15",), (" 2.50e1",), ("NULL",), ("-3",), (None,)], "v string")
     row = column_extents(df, ["v"]).collect()[0]
     assert (row["min_v"], row["max_v"]) == ("-3", " 2.50e1")
+
+
+def test_hash_sample_with_copies_across_tasks(spark):
+    import hashlib
+    from skygrid.operators.sampling import hash_sample
+    items = [(i % 300, i % 7) for i in range(3000)]
+    df = spark.createDataFrame(items, "a long, b long").repartition(13)
+    got = [tuple(r) for r in hash_sample(df, ["a", "b"], 50, 42).collect()]
+    pairs = sorted({(hashlib.md5(f"42:{a}:{b}".encode()).hexdigest(), a, b) for a, b in items})[:50]
+    assert sorted(got, key=lambda r: (r[2], r[0], r[1])) == [(a, b, h) for h, a, b in pairs]
+    per_group = hash_sample(df, ["a"], 3, 7, group_cols=["b"])
+    assert per_group.groupBy("b").count().where("count != 3").count() == 0
