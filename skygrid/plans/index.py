@@ -193,14 +193,18 @@ def write_cells(df: DataFrame, root: str, decl: str, tie_cols: Sequence[str], ma
                 rows_per_file: int = ROWS_PER_FILE) -> None:
     """Stores rows that carry ``cell_id``, one folder per cell.
 
-    Rows are shuffled once, hashed on the cell and on a content hash that
-    spreads a large cell over ``ceil(cell rows / rows_per_file)`` tasks; the
+    Rows are shuffled once, hashed on the cell and on a hash of content and
+    row position that spreads a large cell over ``ceil(cell rows /
+    rows_per_file)`` tasks, even when it holds many identical copies; the
     partition count is left to adaptive execution, which merges small ones.
     Inside a file rows are sorted by decl so Parquet row-group statistics prune
     declination ranges.  ``maxRecordsPerFile`` bounds every file.
     """
     files = _files_per_cell(max_cell_rows, rows_per_file)
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in [decl, *tie_cols]]), F.lit(files))
+    # The row position joins the hash so that identical copies spread too; it
+    # is deterministic for a deterministic input, so a retried task reproduces it.
+    position = F.monotonically_increasing_id()
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in [decl, *tie_cols]], position), F.lit(files))
     (df.repartition(F.col("cell_id"), salt)
        .sortWithinPartitions("cell_id", decl)
        .write.option("maxRecordsPerFile", rows_per_file)

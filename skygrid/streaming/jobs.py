@@ -117,13 +117,23 @@ FIRST_SEEN_SCHEMA = T.StructType([
 
 
 def _first_seen(key, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Emits a key's earliest record the first time the key is seen, never again."""
-    batch = pd.concat(list(frames), ignore_index=True)
-    if state.exists:
+    """Emits a key's earliest record the first time the key is seen, never again.
+
+    The key's rows arrive in Arrow chunks; only the earliest row so far is
+    kept, so a key with very many copies needs no more memory than one chunk.
+    """
+    order = ["arrived_at", "file_id", "line_no"]
+    best = None
+    for chunk in frames:
+        if state.exists or chunk.empty:
+            continue
+        head = chunk.sort_values(order, kind="mergesort").head(1)
+        if best is None or tuple(head[order].iloc[0]) < tuple(best[order].iloc[0]):
+            best = head
+    if state.exists or best is None:
         return
-    first = batch.sort_values(["arrived_at", "file_id", "line_no"], kind="mergesort").head(1)
     state.update((True,))
-    yield first[["sourceId", "procHistoryId", "file_id", "line_no"]]
+    yield best[["sourceId", "procHistoryId", "file_id", "line_no"]]
 
 
 def dedupe_continuously(spark: SparkSession, landing: str, out: str, checkpoint: str) -> DataFrame:
