@@ -158,3 +158,17 @@ def test_hash_sample_with_copies_across_tasks(spark):
     assert sorted(got, key=lambda r: (r[2], r[0], r[1])) == [(a, b, h) for h, a, b in pairs]
     per_group = hash_sample(df, ["a"], 3, 7, group_cols=["b"])
     assert per_group.groupBy("b").count().where("count != 3").count() == 0
+
+
+def test_rank_and_grid_plans_spread_the_rows(spark):
+    from skygrid.operators.partition import grid_partition
+    from skygrid.operators.rank import with_row_position
+    df = sample(spark, 3000)
+    ranked = key_rank(df, ["decl", "source_id"], bucket_rows=200)
+    plan = ranked._jdf.queryExecution().executedPlan().toString()
+    assert "SinglePartition" not in plan and "hashpartitioning(_bucket" in plan
+    celled, _ = grid_partition(with_row_position(df), "decl", "ra", ["source_id"], 6, bucket_rows=200)
+    plan = celled._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan and "PythonUDF" not in plan and "ArrowEvalPython" not in plan
+    sizes = [r["count"] for r in celled.groupBy("cell_id").count().collect()]
+    assert len(sizes) == 36 and max(sizes) - min(sizes) <= 1
