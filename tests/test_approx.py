@@ -1,6 +1,7 @@
 """Approximate jobs against their stated error bounds, checked exactly."""
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from skygrid.plans import catalog_jobs as cj
@@ -8,8 +9,9 @@ from skygrid.plans import zone_jobs as zj
 from skygrid.sources.tables import valid_detections
 
 
-def test_quantile_splitters_within_rank_error(spark, data_dir):
-    sf_dir = os.path.join(data_dir, "sf0.01")
+@pytest.mark.parametrize("folder", ["sf0.01", "sf0.1", "odd"])
+def test_quantile_splitters_within_rank_error(spark, data_dir, folder):
+    sf_dir = os.path.join(data_dir, folder)
     split = {r["i"]: r["splitter"] for r in cj.approx_quantile_splitters(spark, sf_dir).collect()}
     decl = valid_detections(spark, sf_dir).select("decl")
     n = decl.count()
@@ -24,8 +26,9 @@ def test_quantile_splitters_within_rank_error(spark, data_dir):
         assert at_most >= i * n / 10 - 0.001 * n
 
 
-def test_approx_parts_sizes_and_order(spark, data_dir):
-    sf_dir = os.path.join(data_dir, "sf0.01")
+@pytest.mark.parametrize("folder", ["sf0.01", "sf0.1", "odd"])
+def test_approx_parts_sizes_and_order(spark, data_dir, folder):
+    sf_dir = os.path.join(data_dir, folder)
     parted = cj.approx_equi_depth_partition(spark, sf_dir)
     n = parted.count()
     sizes = {r["part_id"]: r["count"] for r in parted.groupBy("part_id").count().collect()}
@@ -37,8 +40,9 @@ def test_approx_parts_sizes_and_order(spark, data_dir):
         assert tuple(a["hi"]) <= tuple(b["lo"])
 
 
-def test_approx_distinct_objects_within_five_percent(spark, data_dir):
-    sf_dir = os.path.join(data_dir, "sf0.01")
+@pytest.mark.parametrize("folder", ["sf0.01", "sf0.1"])
+def test_approx_distinct_objects_within_five_percent(spark, data_dir, folder):
+    sf_dir = os.path.join(data_dir, folder)
     approx = {r["request_id"]: r["approx_objects"] for r in zj.approx_distinct_objects_in_zone(spark, sf_dir).collect()}
     exact = zj.request_matches(spark, sf_dir).groupBy("request_id").agg(
         F.countDistinct("objectId").alias("n")).collect()
