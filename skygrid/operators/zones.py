@@ -95,7 +95,7 @@ def cell_zones(manifest: DataFrame, zone_rows: int = ZONE_ROWS) -> DataFrame:
 
 
 def _zone_in_cell(value: Column) -> Column:
-    raw = F.floor((value - F.col("_z_lo")) / F.col("_z_h"))
+    raw = F.floor(F.try_divide(value - F.col("_z_lo"), F.col("_z_h")))
     inside = F.least(F.greatest(raw, F.lit(0)), F.col("_z_n") - 1)
     return F.when(F.col("_z_h") > 0, inside).otherwise(F.lit(0)).cast("long")
 

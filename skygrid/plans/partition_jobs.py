@@ -227,7 +227,7 @@ def cell_density(spark: SparkSession, sf_dir: str) -> DataFrame:
     area = (F.col("max_ra") - F.col("min_ra")) * (F.col("max_decl") - F.col("min_decl"))
     return bounds.select(
         "cell_id", "n_rows", area.alias("area"),
-        F.when(area == 0, F.lit(None)).otherwise(F.col("n_rows") / area).alias("density"))
+        F.when(area == 0, F.lit(None)).otherwise(F.try_divide(F.col("n_rows"), area)).alias("density"))
 
 
 CELL_DENSITY_SQL = f"""SELECT cell_id, n_rows, (max_ra - min_ra) * (max_decl - min_decl) AS area,

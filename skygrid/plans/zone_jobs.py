@@ -114,13 +114,13 @@ def zone_count_bounds(spark: SparkSession, sf_dir: str) -> DataFrame:
 def zone_pruning_stats(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per request: cells and rows a zone query reads, against a full scan."""
     pairs, manifest = _manifest_vs_requests(spark, sf_dir)
-    totals = manifest.agg(F.count(F.lit(1)).alias("total_cells"), F.sum("n_rows").alias("total_rows"))
+    totals = manifest.agg(F.count(F.lit(1)).alias("cells"), F.sum("n_rows").alias("rows")).collect()[0]
     stats = pairs.groupBy("request_id").agg(
         F.count("c_cell_id").cast("long").alias("candidate_cells"),
         F.coalesce(F.sum("c_n_rows"), F.lit(0)).cast("long").alias("rows_read"))
-    return stats.crossJoin(F.broadcast(totals)).select(
-        "request_id", "candidate_cells", F.col("total_cells").cast("long"), "rows_read",
-        (F.col("rows_read") / F.col("total_rows")).cast("double").alias("share_read"))
+    return stats.select(
+        "request_id", "candidate_cells", F.lit(totals["cells"]).cast("long").alias("total_cells"), "rows_read",
+        F.try_divide(F.col("rows_read"), F.lit(totals["rows"])).cast("double").alias("share_read"))
 
 
 def zone_request_validation(spark: SparkSession, sf_dir: str) -> DataFrame:
