@@ -6,6 +6,8 @@ checkpoint folder and returns what it reads back from storage.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -130,8 +132,11 @@ OBJECT_ZONE_QUERY_SQL = """SELECT objectId, iauId, ra_PS, decl_PS FROM sky_objec
 def overlapping_cell_pairs(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Pairs of detection and object index cells whose boxes meet: the plan of
     a cell-by-cell spatial join.  Both manifests have at most N^2 rows."""
-    det = build_detection_index(spark, sf_dir).manifest()
-    obj = build_object_grid_index(spark, sf_dir).manifest()
+    # The two builds are independent; their jobs run side by side.
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        det_build = pool.submit(build_detection_index, spark, sf_dir)
+        obj_build = pool.submit(build_object_grid_index, spark, sf_dir)
+        det, obj = det_build.result().manifest(), obj_build.result().manifest()
     d = det.select(*[F.col(c).alias(f"d_{c}") for c in MANIFEST_COLUMNS])
     o = obj.select(*[F.col(c).alias(f"o_{c}") for c in MANIFEST_COLUMNS])
     meet = ((F.col("d_min_decl") <= F.col("o_max_decl")) & (F.col("o_min_decl") <= F.col("d_max_decl"))
