@@ -33,7 +33,7 @@ from skygrid.functions.geometry import boxes_meet, in_rect, valid_position
 from skygrid.operators.partition import Grid, grid_partition, route_by_starts
 from skygrid.operators.rank import ROW_POS, with_row_position
 from skygrid.schemas import MANIFEST_COLUMNS, MANIFEST_SCHEMA
-from skygrid.session import is_committed, list_children, path_exists
+from skygrid.session import existing_children, is_committed, list_children, path_exists
 
 # Rows per stored file; large cells are spread over several files.
 ROWS_PER_FILE = 2_000_000
@@ -89,16 +89,22 @@ class GridIndex:
     def stored_rows(self, cell_ids: Sequence[int] | None = None) -> DataFrame:
         """Rows of the chosen cells (all when None) with their ``cell_id``.
 
-        Reads only the chosen cells' folders: the id list becomes a partition
-        filter at planning time.
+        Only the chosen cells' folders are listed and read, so the cost follows
+        the number of candidates, not N^2; the id list is also kept as a
+        partition filter.
         """
         frames = []
         for root in self.roots:
-            df = self.spark.read.schema(self.stored_schema).parquet(root)
-            if cell_ids is not None:
-                df = df.where(F.col("cell_id").isin([int(c) for c in cell_ids]))
-            frames.append(df)
-        if not frames or (cell_ids is not None and not cell_ids):
+            reader = self.spark.read.schema(self.stored_schema)
+            if cell_ids is None:
+                frames.append(reader.parquet(root))
+                continue
+            # List and read only the chosen cells' folders of this root.
+            paths = existing_children(self.spark, root, [f"cell_id={int(c)}" for c in cell_ids])
+            if paths:
+                df = reader.option("basePath", root).parquet(*paths)
+                frames.append(df.where(F.col("cell_id").isin([int(c) for c in cell_ids])))
+        if not frames:
             return self.spark.createDataFrame([], self.stored_schema)
         out = frames[0]
         for f in frames[1:]:

@@ -61,6 +61,16 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in fs.listStatus(jpath))
 
 
+def existing_children(spark: SparkSession, folder: str, names: list[str]) -> list[str]:
+    """Paths of the named entries of a folder that exist, found with one glob
+    listing of just those names."""
+    if not names:
+        return []
+    fs, jpath = _fs_path(spark, f"{folder.rstrip('/')}/{{{','.join(names)}}}")
+    found = fs.globStatus(jpath)
+    return sorted(str(status.getPath().toString()) for status in (found or []))
+
+
 def is_committed(spark: SparkSession, path: str) -> bool:
     """True when a Spark write to ``path`` finished (its _SUCCESS marker exists)."""
     return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
