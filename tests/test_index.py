@@ -161,3 +161,19 @@ def test_zone_joins_with_quantile_zones(spark):
     want = sorted((a[0], b[0]) for a in boxes for b in boxes
                   if a[1] <= b[2] and b[1] <= a[2] and a[3] <= b[4] and b[3] <= a[4])
     assert got == want
+
+
+def test_validate_reports_stray_rows_and_cells(spark, scratch):
+    index = build(grid_points(spark), scratch)
+    cell = index.manifest().orderBy("cell_id").first()
+    # Made-up damage: a row outside its cell's box and a cell the manifest lacks.
+    stray = spark.createDataFrame([(5000, cell["max_ra"] + 100.0, cell["max_decl"] + 100.0, cell["cell_id"]),
+                                   (5001, 1.0, 1.0, 999)], "source_id long, ra double, decl double, cell_id long")
+    stray.write.mode("append").partitionBy("cell_id").parquet(index.roots[0])
+    report = {r["cell_id"]: r for r in validate(open_index(spark, index.path)).collect()}
+    assert report[999]["manifest_rows"] is None and not report[999]["ok"]
+    damaged = report[cell["cell_id"]]
+    assert damaged["outside_box"] == 1 and damaged["stored_rows"] == damaged["manifest_rows"] + 1
+    assert not damaged["ok"]
+    healthy = [r for c, r in report.items() if c not in (999, cell["cell_id"])]
+    assert healthy and all(r["outside_box"] == 0 and r["manifest_rows"] == r["stored_rows"] for r in healthy)
