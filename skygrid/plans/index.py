@@ -23,7 +23,7 @@ import json
 import math
 import uuid
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -71,15 +71,23 @@ class GridIndex:
     roots: list[str]
     cuts: list[tuple[int, int, float, float]]
     stream_batch: int | None = None
+    _manifest_rows: list | None = field(default=None, repr=False, compare=False)
 
     @property
     def stored_schema(self) -> T.StructType:
         return T.StructType(self.row_schema.fields + [T.StructField("cell_id", T.LongType())])
 
     def manifest(self) -> DataFrame:
-        """The cell boxes of this version: cell_id, bounds, n_rows."""
-        return (self.spark.read.schema(MANIFEST_SCHEMA)
-                .parquet(_version_path(self.path, "manifest", self.version)))
+        """The cell boxes of this version: cell_id, bounds, n_rows.
+
+        A committed version never changes, so its rows (at most N^2) are read
+        once and then served from the driver.
+        """
+        if self._manifest_rows is None:
+            stored = (self.spark.read.schema(MANIFEST_SCHEMA)
+                      .parquet(_version_path(self.path, "manifest", self.version)))
+            self._manifest_rows = stored.collect()
+        return self.spark.createDataFrame(self._manifest_rows, MANIFEST_SCHEMA)
 
     def cut_table(self) -> DataFrame:
         """Frozen cut points: where each band and each cell of a band begins."""
