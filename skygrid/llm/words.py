@@ -9,7 +9,7 @@ of a word depends on its bytes alone, so every task and run agrees on it.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -104,30 +104,35 @@ def _bytes_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, offsets
 
 
-def words_of(texts: pa.Array, classes: np.ndarray, chunk_bytes: int = CHUNK_BYTES) -> Iterator[Words]:
-    """Yields the words of all texts, lower-cased in A-Z, a few documents at a time."""
+def words_of(
+    texts: pa.Array, classes: np.ndarray, cased: bool = False, chunk_bytes: int = CHUNK_BYTES
+) -> Iterator[Words]:
+    """Yields the words of all texts, a few documents at a time.
+
+    Words that differ only in the case of A-Z have one hash unless ``cased``.
+    """
     if not len(texts):
         return
     data, offsets = _bytes_of(texts)
     row = 0
     while row < len(texts):
         end = max(row + 1, int(np.searchsorted(offsets, offsets[row] + chunk_bytes, side="right")) - 1)
-        yield _chunk(data[offsets[row] : offsets[end]], offsets[row : end + 1] - offsets[row], row, classes)
+        yield _chunk(data[offsets[row] : offsets[end]], offsets[row : end + 1] - offsets[row], row, classes, cased)
         row = end
 
 
-def _chunk(data: np.ndarray, offsets: np.ndarray, first: int, classes: np.ndarray) -> Words:
+def _chunk(data: np.ndarray, offsets: np.ndarray, first: int, classes: np.ndarray, cased: bool) -> Words:
     size = len(data)
-    lower = LOWER[data]
+    folded = data if cased else LOWER[data]
     kinds = np.zeros(size + 2, dtype=np.uint8)
-    kinds[1:-1] = classes[lower]
+    kinds[1:-1] = classes[data]
     pairs = kinds[1:] * kinds[:-1]
     cut = (pairs == 0) | (pairs == 2)
     cut[offsets] = True
     inside = kinds[1:-1] > 0
     starts, ends = np.flatnonzero(cut[:-1] & inside), np.flatnonzero(cut[1:] & inside) + 1
     sums = np.zeros(size + 1, dtype=np.uint64)
-    np.cumsum((lower.astype(np.uint64) + np.uint64(1)) * _power_table("base", size), out=sums[1:])
+    np.cumsum((folded.astype(np.uint64) + np.uint64(1)) * _power_table("base", size), out=sums[1:])
     hashes = mix((sums[ends] - sums[starts]) * _power_table("inverse", size + 1)[starts])
     return Words(first, hashes, np.searchsorted(starts, offsets), starts, ends, data)
 
@@ -141,3 +146,49 @@ def shingles(hashes: np.ndarray, length: int) -> np.ndarray:
     for k in range(1, length):
         joined = joined * np.uint64(BASE) + hashes[k : k + last]
     return mix(joined)
+
+
+class WordTable:
+    """Values of words that a worker process has met, computed once per word.
+
+    ``values_of`` takes distinct word texts and returns how many values each
+    has and all values in one array.  The table starts afresh when it would
+    hold more than ``limit`` words, which bounds its memory.
+    """
+
+    def __init__(self, values_of: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], limit: int = 4_000_000):
+        self.values_of, self.limit = values_of, limit
+        self._clear()
+
+    def _clear(self) -> None:
+        self.keys, self.rows = np.zeros(0, dtype=np.uint64), np.zeros(0, dtype=np.int64)
+        self.lengths = self.starts = self.values = np.zeros(0, dtype=np.int64)
+        self.size = 0
+
+    def look_up(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
+        """Number of values of each word, and the values of all words in order."""
+        distinct, first, which = np.unique(words.hashes, return_index=True, return_inverse=True)
+        if self.size + len(distinct) > self.limit:
+            self._clear()
+        at = np.searchsorted(self.keys, distinct)
+        new = np.ones(len(distinct), dtype=bool)
+        inside = at < len(self.keys)
+        new[inside] = self.keys[at[inside]] != distinct[inside]
+        if new.any():
+            self._add(distinct[new], at[new], first[new], words)
+            at = np.searchsorted(self.keys, distinct)
+        rows = self.rows[at][which]
+        lengths = self.lengths[rows]
+        skip = np.repeat(self.starts[rows] - np.concatenate([[0], np.cumsum(lengths)[:-1]]), lengths)
+        return lengths, self.values[skip + np.arange(len(skip))]
+
+    def _add(self, keys: np.ndarray, at: np.ndarray, first: np.ndarray, words: Words) -> None:
+        raw = words.data.tobytes()
+        texts = [raw[a:b].decode() for a, b in zip(words.starts[first], words.ends[first])]
+        lengths, values = self.values_of(texts)
+        self.rows = np.insert(self.rows, at, np.arange(self.size, self.size + len(keys)))
+        self.keys = np.insert(self.keys, at, keys)
+        self.size += len(keys)
+        self.lengths = np.concatenate([self.lengths, lengths])
+        self.values = np.concatenate([self.values, values])
+        self.starts = np.cumsum(self.lengths) - self.lengths
