@@ -78,7 +78,8 @@ class Words:
 
     ``hashes`` holds one value per word; ``bounds[i]:bounds[i + 1]`` are the
     words of document ``first + i`` of the batch; ``starts`` and ``ends`` are
-    byte positions in ``data``, the text as it was given.
+    byte positions in ``data``, the text as it was given, in which document
+    ``first + i`` is ``offsets[i]:offsets[i + 1]``.
     """
 
     first: int
@@ -87,6 +88,7 @@ class Words:
     starts: np.ndarray
     ends: np.ndarray
     data: np.ndarray
+    offsets: np.ndarray
 
     def counts(self) -> np.ndarray:
         return np.diff(self.bounds)
@@ -134,7 +136,7 @@ def _chunk(data: np.ndarray, offsets: np.ndarray, first: int, classes: np.ndarra
     sums = np.zeros(size + 1, dtype=np.uint64)
     np.cumsum((folded.astype(np.uint64) + np.uint64(1)) * _power_table("base", size), out=sums[1:])
     hashes = mix((sums[ends] - sums[starts]) * _power_table("inverse", size + 1)[starts])
-    return Words(first, hashes, np.searchsorted(starts, offsets), starts, ends, data)
+    return Words(first, hashes, np.searchsorted(starts, offsets), starts, ends, data, offsets)
 
 
 def shingles(hashes: np.ndarray, length: int) -> np.ndarray:
