@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -142,45 +143,39 @@ def closest_stretch(item: np.ndarray, words: np.ndarray) -> tuple[int, int, int]
     return int(row[end]), end - int(back.argmin()), end
 
 
-def _finder(index, settings: ContaminationSettings):
-    def find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        items = index.value
-        for batch in batches:
-            for words in words_of(pc.utf8_lower(batch.column(1)), ALPHANUMERIC):
-                pairs = list(items.candidates(words))
-                if not pairs:
-                    continue
-                starts, found = (np.concatenate(x) for x in zip(*pairs))
-                document = np.searchsorted(words.bounds, starts, side="right") - 1
-                hits, done = {}, {}
-                for d, i, start in sorted(set(zip(document.tolist(), found.tolist(), starts.tolist()))):
-                    item = items.items[i]
-                    allowed = int(settings.max_edits * len(item))
-                    if start < done.get((d, i), -1):
-                        continue
-                    a = max(words.bounds[d], start - allowed - 1)
-                    b = min(words.bounds[d + 1], start + len(item) + 2 * allowed + 1)
-                    done[d, i] = start + allowed + 2
-                    if np.isin(item, words.hashes[a:b]).sum() < len(item) - allowed:
-                        continue
-                    edits, first, end = closest_stretch(item, words.hashes[a:b])
-                    if edits <= allowed:
-                        done[d, i] = a + end
-                        hits[d, i, a + first - words.bounds[d]] = edits
-                if hits:
-                    d, i, first = (list(x) for x in zip(*hits))
-                    yield pa.RecordBatch.from_arrays(
-                        [
-                            batch.column(0).take(pa.array([words.first + x for x in d])),
-                            pa.array([items.ids[x] for x in i], pa.int64()),
-                            pa.array([int(x) for x in first], pa.int64()),
-                            pa.array([len(items.items[x]) for x in i], pa.int64()),
-                            pa.array(list(hits.values()), pa.int64()),
-                        ],
-                        names=["doc_id", "item_id", "first_word", "item_words", "edits"],
-                    )
+def _hits(texts: pa.Array, index: ItemIndex) -> Iterator[tuple[int, int, int, int]]:
+    """Text, item, first word and edits of every place that nearly repeats an item."""
+    for words in words_of(pc.utf8_lower(texts), ALPHANUMERIC):
+        pairs = list(index.candidates(words))
+        if not pairs:
+            continue
+        starts, found = (np.concatenate(x) for x in zip(*pairs))
+        document = np.searchsorted(words.bounds, starts, side="right") - 1
+        done: dict[tuple[int, int], int] = {}
+        for d, i, start in sorted(set(zip(document.tolist(), found.tolist(), starts.tolist()))):
+            item = index.items[i]
+            allowed = int(index.s.max_edits * len(item))
+            if start < done.get((d, i), -1):
+                continue
+            a = max(words.bounds[d], start - allowed - 1)
+            b = min(words.bounds[d + 1], start + len(item) + 2 * allowed + 1)
+            done[d, i] = start + allowed + 2
+            if np.isin(item, words.hashes[a:b]).sum() < len(item) - allowed:
+                continue
+            edits, first, end = closest_stretch(item, words.hashes[a:b])
+            if edits <= allowed:
+                done[d, i] = a + end
+                yield words.first + d, i, int(a + first - words.bounds[d]), edits
 
-    return find
+
+def _item_indexes(spark: SparkSession, items: DataFrame, settings: ContaminationSettings) -> Iterator:
+    """Broadcasts the items, a block at a time."""
+    wanted = items.select(F.col("item_id").cast("long"), "text").where("text is not null")
+    blocks = -(-wanted.count() // settings.block_items)
+    for k in range(blocks):
+        block = wanted.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == k).toArrow()
+        texts = pa.concat_arrays(block.column("text").chunks) if len(block) else pa.array([], pa.string())
+        yield spark.sparkContext.broadcast(ItemIndex(block.column("item_id").to_pylist(), texts, settings))
 
 
 def find_contamination(
@@ -201,16 +196,43 @@ def find_contamination(
     """
     schema = "doc_id long, item_id long, first_word long, item_words long, edits long"
     texts = docs.select(F.col("doc_id").cast("long"), "text")
-    wanted = items.select(F.col("item_id").cast("long"), "text").where("text is not null")
-    blocks = -(-wanted.count() // settings.block_items)
-    found = spark.createDataFrame([], schema)
-    for k in range(blocks):
-        block = wanted.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == k).toArrow()
-        ids, lines = block.column("item_id").to_pylist(), block.column("text").combine_chunks()
-        index = spark.sparkContext.broadcast(ItemIndex(ids, lines, settings))
-        hits = texts.mapInArrow(_finder(index, settings), schema)
-        found = hits if blocks == 1 else found.unionAll(hits)
-    return found
+
+    def finder(index):
+        def find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                hits = sorted(set(_hits(batch.column(1), index.value)))
+                if hits:
+                    text, item, first, edits = zip(*hits)
+                    sizes = [len(index.value.items[i]) for i in item]
+                    columns = [[index.value.ids[i] for i in item], first, sizes, edits]
+                    yield pa.RecordBatch.from_arrays(
+                        [batch.column(0).take(pa.array(text)), *(pa.array(c, pa.int64()) for c in columns)],
+                        names=["doc_id", "item_id", "first_word", "item_words", "edits"],
+                    )
+
+        return find
+
+    found = [texts.mapInArrow(finder(index), schema) for index in _item_indexes(spark, items, settings)]
+    return reduce(DataFrame.unionAll, found) if found else spark.createDataFrame([], schema)
+
+
+def drop_contaminated(
+    spark: SparkSession, docs: DataFrame, items: DataFrame, settings: ContaminationSettings = ContaminationSettings()
+) -> DataFrame:
+    """Keeps the rows whose text nearly repeats no item, with all of their columns."""
+
+    def keeper(index):
+        def keep(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                clean = np.ones(batch.num_rows, dtype=bool)
+                clean[[hit[0] for hit in _hits(batch.column("text"), index.value)]] = False
+                yield batch.filter(pa.array(clean))
+
+        return keep
+
+    for index in _item_indexes(spark, items, settings):
+        docs = docs.mapInArrow(keeper(index), docs.schema)
+    return docs
 
 
 def document_contamination(spark: SparkSession, folder: str) -> DataFrame:

@@ -34,7 +34,7 @@ class NearDuplicateSettings:
     probability 1 - (1 - s**rows)**bands: 0.99993 at 0.8.  Similarity is in
     percent.  A task compares at most about ``block`` documents at once."""
 
-    shingle_words: int = 4
+    shingle_words: int = 5
     percent: int = 80
     bands: int = 24
     rows: int = 5
@@ -292,4 +292,21 @@ def _apart(spark: SparkSession, large: DataFrame, components: DataFrame, block:
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate groups of the whole ``documents`` table: 4-word shingles, similarity 0.8."""
-    return near_duplicates(spark, read_table(spark, folder, "documents"))
+    return near_duplicates(spark, read_table(spark, folder, "documents"), NearDuplicateSettings(shingle_words=4))
+
+
+def drop_near_duplicates(
+    spark: SparkSession, docs: DataFrame, settings: NearDuplicateSettings = NearDuplicateSettings()
+) -> DataFrame:
+    """Keeps one document of each near-duplicate group, with all of its columns.
+
+    Of rows that repeat a doc_id one stays; rows without a doc_id all stay.
+    """
+    groups = stored(spark, near_duplicates(spark, docs, settings), "duplicate-groups")
+    ids = groups.where("doc_id is not null").groupBy("doc_id").agg(F.first("kept").alias("kept"), F.count("*").alias("rows"))
+    apart = stored(spark, ids.where("not kept or rows > 1"), "repeated-ids")
+    single = docs.join(apart.select("doc_id"), "doc_id", "left_anti")
+    repeated = apart.where("kept").select("doc_id")
+    if not repeated.isEmpty():
+        single = single.unionByName(docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
+    return single.select(docs.columns)

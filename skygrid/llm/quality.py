@@ -181,22 +181,16 @@ def fit_scorer(rows: list[np.ndarray], bad: np.ndarray, settings: QualitySetting
     return weights
 
 
-def _scorer(weights, settings: QualitySettings):
-    def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        w = weights.value
-        for batch in batches:
-            for first, votes, hashes, bounds in _signals(batch.column(1)):
-                owner, slots = _features(votes, hashes, bounds, settings.bits)
-                weighty = w[slots] != 0
-                keys = np.unique((owner[weighty] << settings.bits) | slots[weighty])
-                margin = np.bincount(keys >> settings.bits, w[keys & ((1 << settings.bits) - 1)], len(votes)) + w[-1]
-                chance = 1 / (1 + np.exp(-np.clip(margin, -30, 30)))
-                ids = batch.column(0).slice(first, len(votes))
-                yield pa.RecordBatch.from_arrays(
-                    [ids, pa.array(chance), pa.array(chance <= settings.reject_above)], names=["doc_id", "bad_score", "kept"]
-                )
-
-    return score
+def _chances(texts: pa.Array, w: np.ndarray, bits: int) -> np.ndarray:
+    """Probability of each text being bad."""
+    out = [np.zeros(0)]
+    for _, votes, hashes, bounds in _signals(texts):
+        owner, slots = _features(votes, hashes, bounds, bits)
+        weighty = w[slots] != 0
+        keys = np.unique((owner[weighty] << bits) | slots[weighty])
+        margin = np.bincount(keys >> bits, w[keys & ((1 << bits) - 1)], len(votes)) + w[-1]
+        out.append(1 / (1 + np.exp(-np.clip(margin, -30, 30))))
+    return np.concatenate(out)
 
 
 def train_quality_scorer(
@@ -254,8 +248,28 @@ def judge_quality(
     Without any label, all documents are kept.
     """
     weights = spark.sparkContext.broadcast(train_quality_scorer(spark, docs, labels, settings))
+
+    def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            chance = _chances(batch.column(1), weights.value, settings.bits)
+            columns = [batch.column(0), pa.array(chance), pa.array(chance <= settings.reject_above)]
+            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "bad_score", "kept"])
+
     texts = docs.select(F.col("doc_id").cast("long"), "text")
-    return texts.mapInArrow(_scorer(weights, settings), "doc_id long, bad_score double, kept boolean")
+    return texts.mapInArrow(score, "doc_id long, bad_score double, kept boolean")
+
+
+def drop_bad_documents(
+    spark: SparkSession, docs: DataFrame, labels: DataFrame, settings: QualitySettings = QualitySettings()
+) -> DataFrame:
+    """Keeps the rows that ``judge_quality`` keeps, with all of their columns."""
+    weights = spark.sparkContext.broadcast(train_quality_scorer(spark, docs, labels, settings))
+
+    def keep(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(_chances(batch.column("text"), weights.value, settings.bits) <= settings.reject_above))
+
+    return docs.mapInArrow(keep, docs.schema)
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
