@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,3 +40,16 @@ def connected_components(spark: SparkSession, links: DataFrame) -> DataFrame:
 
 def _distinct(links: DataFrame) -> DataFrame:
     return links.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+
+def smallest_reachable(a: np.ndarray, b: np.ndarray, n: int) -> np.ndarray:
+    """Smallest node that each of ``n`` nodes reaches over the links (a, b)."""
+    roots = np.arange(n)
+    while True:
+        new = roots.copy()
+        np.minimum.at(new, a, roots[b])
+        np.minimum.at(new, b, new[a])
+        new = new[new]
+        if (new == roots).all():
+            return roots
+        roots = new

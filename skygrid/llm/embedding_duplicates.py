@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skygrid.llm.components import connected_components
+from skygrid.llm.components import connected_components, smallest_reachable
 from skygrid.llm.storage import groups_of, read_table, stored
 
 
@@ -122,19 +122,6 @@ def _prober(index, radii, reach: float):
     return probe
 
 
-def _roots(a: np.ndarray, b: np.ndarray, n: int) -> np.ndarray:
-    """Smallest node that each of ``n`` nodes reaches over the links (a, b)."""
-    roots = np.arange(n)
-    while True:
-        new = roots.copy()
-        np.minimum.at(new, a, roots[b])
-        np.minimum.at(new, b, new[a])
-        new = new[new]
-        if (new == roots).all():
-            return roots
-        roots = new
-
-
 def _comparer(index, s: VectorSettings):
     reach = _reach(s.cosine)
 
@@ -161,7 +148,7 @@ def _comparer(index, s: VectorSettings):
             if not len(q):
                 continue
             nodes, at = np.unique(np.concatenate([own, ids]), return_inverse=True)
-            roots = _roots(at[q], at[len(own) + m], len(nodes))
+            roots = smallest_reachable(at[q], at[len(own) + m], len(nodes))
             links = np.bincount(at[q], weights[m], len(nodes)).astype(np.int64)
             used = np.unique(np.concatenate([at[q], at[len(own) + m]]))
             yield pa.RecordBatch.from_arrays(

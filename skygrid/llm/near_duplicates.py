@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skygrid.llm.components import connected_components
+from skygrid.llm.components import connected_components, smallest_reachable
 from skygrid.llm.storage import groups_of, read_table, stored
 from skygrid.llm.words import WHITE_SPACE, mix, shingles, words_of
 
@@ -151,7 +151,7 @@ class _Overlaps:
 
 
 def confirmed_links(sets: list[np.ndarray], percent: int, known: np.ndarray | None = None) -> list[tuple[int, int]]:
-    """Links whose components are those of all links within a group.
+    """Links of a group that have the same components as all of its links.
 
     ``known`` marks sets already known to be connected with each other.  All
     others are compared with the whole group.  Without it, one set and what it
@@ -168,16 +168,10 @@ def confirmed_links(sets: list[np.ndarray], percent: int, known: np.ndarray | No
         known[near] = True
         found = [(0, int(j)) for j in near if j]
     for i in np.flatnonzero(~known):
-        found += [(int(i), int(j)) for j in _one_each(overlaps.linked(i, percent), known) if j != i]
+        found += [(int(i), int(j)) for j in overlaps.linked(i, percent) if j != i]
     return found
 
 
-def _one_each(near: np.ndarray, known: np.ndarray) -> np.ndarray:
-    """One of the sets known to be connected, and all others."""
-    old = near[known[near]]
-    return np.concatenate([old[:1], near[~known[near]]])
-
-
 def _linker(percent: int):
     def link(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in groups_of(batches, ["bucket", "block", "other"]):
@@ -188,8 +182,9 @@ def _linker(percent: int):
             known = group.column("known").to_numpy()
             pairs = confirmed_links(sets, percent, known if known.any() else None)
             if pairs:
-                at = np.array(pairs)
-                yield pa.RecordBatch.from_arrays([pa.array(ids[at[:, 0]]), pa.array(ids[at[:, 1]])], names=["a", "b"])
+                roots = smallest_reachable(*np.array(pairs).T, len(ids))
+                linked = np.flatnonzero(roots != np.arange(len(ids)))
+                yield pa.RecordBatch.from_arrays([pa.array(ids[linked]), pa.array(ids[roots[linked]])], names=["a", "b"])
 
     return link
 

@@ -42,13 +42,15 @@ MOST_SEEN = 0.6
 class QualitySettings:
     """``sample_rows`` bounds the labelled documents that train the scorer;
     votes are counted over all documents.  Words are hashed to ``1 << bits``
-    slots.  A document is rejected when its probability of being bad exceeds
-    ``reject_above``."""
+    slots, and a slot counts if its share of bad documents is ``deviations``
+    standard deviations off.  A document is rejected when its probability of
+    being bad exceeds ``reject_above``."""
 
     sample_rows: int = 20_000
     bits: int = 20
+    deviations: float = 4.5
     penalty: float = 3e-5
-    steps: int = 300
+    steps: int = 1000
     reject_above: float = 0.5
 
 
@@ -149,8 +151,8 @@ def estimate_bad(votes: np.ndarray, counts: np.ndarray, rounds: int = 100) -> np
 def fit_scorer(rows: list[np.ndarray], bad: np.ndarray, settings: QualitySettings) -> np.ndarray:
     """Sparse logistic regression by accelerated proximal gradient steps.
 
-    Returns a weight per slot and, last, the constant.  Slots seen in fewer than
-    three rows get no weight.
+    Returns a weight per slot and, last, the constant.  Slots whose rows are bad
+    about as often as all rows get no weight.
     """
     weights = np.zeros((1 << settings.bits) + 1)
     if not len(rows):
@@ -158,8 +160,9 @@ def fit_scorer(rows: list[np.ndarray], bad: np.ndarray, settings: QualitySetting
         return weights
     slots = np.concatenate(rows)
     owner = np.repeat(np.arange(len(rows)), [len(r) for r in rows])
-    common = np.bincount(slots, minlength=1 << settings.bits) >= 3
-    kept = common[slots]
+    seen, share = np.bincount(slots, minlength=1 << settings.bits), np.clip(bad.mean(), 0.01, 0.99)
+    surplus = np.bincount(slots, bad[owner], 1 << settings.bits) - share * seen
+    kept = (np.abs(surplus) > settings.deviations * np.sqrt(seen * share * (1 - share)))[slots]
     used, column = np.unique(slots[kept], return_inverse=True)
     owner, n = owner[kept], len(rows)
     w, ahead, constant, ahead_constant, pace = np.zeros(len(used)), np.zeros(len(used)), 0.0, 0.0, 1.0

@@ -106,12 +106,13 @@ def _threshold(judged: DataFrame) -> float:
     all_good, all_bad = sum(r["good"] for r in steps), sum(r["bad"] for r in steps)
     if not all_good or not all_bad:
         return 0.0
+    steps = sorted(steps, key=lambda r: r["step"])
     best, chosen, below_good, below_bad = 0.0, float("-inf"), 0, 0
-    for r in sorted(steps, key=lambda r: r["step"]):
+    for r, after in zip(steps, steps[1:]):
         below_good, below_bad = below_good + r["good"], below_bad + r["bad"]
         gain = below_bad / all_bad - below_good / all_good
         if gain > best:
-            best, chosen = gain, (r["step"] + 1) * STEP
+            best, chosen = gain, (r["step"] + 1 + after["step"]) / 2 * STEP
     return chosen
 
 
