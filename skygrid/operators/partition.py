@@ -70,11 +70,14 @@ def split_at_rank(df: DataFrame, order_cols: Sequence[str], x: int, out: str = "
 
 
 def median_split(df: DataFrame, order_cols: Sequence[str], out: str = "part_id", **kw) -> DataFrame:
-    """Two key-ordered halves; the lower holds ``floor(n / 2)`` rows."""
+    """Two key-ordered halves; the lower holds ``floor(n / 2)`` rows,
+    so a single row is in the upper."""
     pos = with_row_position(df)
     layout = plan_ranking(pos, order_cols, **kw)
-    cuts = {(): [rows_at_ranks(pos, layout, {(): [layout.total // 2 + 1]})[((), layout.total // 2 + 1)]]} \
-        if layout.total >= 2 else {(): []}
+    if layout.total < 2:
+        return pos.withColumn(out, F.lit(1).cast("long")).drop(ROW_POS)
+    middle = layout.total // 2 + 1
+    cuts = {(): [rows_at_ranks(pos, layout, {(): [middle]})[((), middle)]]}
     return assign_by_cuts(pos, layout, cuts, out).drop(ROW_POS)
 
 

@@ -47,7 +47,7 @@ BUCKET = "_bucket"
 # Rows per ranking bucket.  A bucket is sorted by one task, so this bounds the
 # memory of that sort; the count of buckets grows with the data.
 DEFAULT_BUCKET_ROWS = 1 << 21
-# Upper bound of buckets per group, which bounds the splitter literals.
+# Upper bound of buckets over all groups, which bounds the splitter literals.
 MAX_BUCKETS = 8192
 # Sampled keys per bucket when choosing splitters.
 SAMPLE_PER_BUCKET = 32
@@ -164,14 +164,22 @@ def plan_ranking(
     sizes = {g: n for g, n in sizes.items() if n > 0 or not groups}
     layout = RankLayout(order, groups, key_types, group_types, sizes)
 
-    wanted = {g: min(max_buckets, max(1, math.ceil(n / bucket_rows))) for g, n in sizes.items()}
-    if all(b == 1 for b in wanted.values()):
+    large = {g: n for g, n in sizes.items() if n > bucket_rows}
+    if not large:
         layout.bucket_counts = {g: {0: n} for g, n in sizes.items()}
         return layout
 
-    fraction = min(1.0, SAMPLE_PER_BUCKET / bucket_rows)
-    cap = SAMPLE_PER_BUCKET * 4 * sum(b for b in wanted.values() if b > 1)
-    sample = keys.sample(False, fraction, seed).limit(cap).collect()
+    # Fuller buckets when there would be too many literals; each large group keeps at least two.
+    rows_per_bucket = max(bucket_rows, math.ceil(sum(large.values()) / max_buckets))
+    wanted = {g: max(2, math.ceil(n / rows_per_bucket)) for g, n in large.items()}
+    # The rate sets the sample's size, whatever the order of the rows; nothing is cut off.
+    fraction = min(1.0, SAMPLE_PER_BUCKET * sum(wanted.values()) / sum(large.values()))
+    if len(large) < len(sizes):
+        keys_of_large = [_group_literal(g, group_types) for g in large]
+        sampled = keys.where(_group_struct(groups).isin(keys_of_large))
+    else:
+        sampled = keys
+    sample = sampled.sample(False, fraction, seed).collect()
     by_group: dict[tuple, list[tuple]] = {}
     for r in sample:
         g = tuple(r[c] for c in groups)

@@ -52,7 +52,7 @@ META_SCHEMA = T.StructType([
         T.StructField("band_start", T.DoubleType()),
         T.StructField("cell_start", T.DoubleType()),
     ]))),
-    T.StructField("stream_batch", T.LongType()),
+    T.StructField("stream_batches", T.MapType(T.StringType(), T.LongType())),
 ])
 
 
@@ -70,7 +70,7 @@ class GridIndex:
     row_schema: T.StructType
     roots: list[str]
     cuts: list[tuple[int, int, float, float]]
-    stream_batch: int | None = None
+    stream_batches: dict[str, int] = field(default_factory=dict)
     _manifest_rows: list | None = field(default=None, repr=False, compare=False)
 
     @property
@@ -195,7 +195,7 @@ def open_index(spark: SparkSession, path: str) -> GridIndex:
         list(meta["tie_cols"]), T.StructType.fromJson(json.loads(meta["row_schema"])),
         list(meta["roots"]),
         [(c["cell_id"], c["band"], c["band_start"], c["cell_start"]) for c in meta["cuts"]],
-        meta["stream_batch"],
+        dict(meta["stream_batches"] or {}),
     )
 
 
@@ -277,7 +277,7 @@ def _meta_row(index: GridIndex, version: int) -> dict:
         "roots": list(index.roots),
         "cuts": [{"cell_id": c, "band": b, "band_start": bs, "cell_start": cs}
                  for c, b, bs, cs in index.cuts],
-        "stream_batch": index.stream_batch,
+        "stream_batches": dict(index.stream_batches),
     }
 
 
@@ -316,29 +316,31 @@ def resume_index_build(df: DataFrame, path: str, n_parts: int = 10, decl: str =
 
 
 def append_to_index(index: GridIndex, new_rows: DataFrame, rows_per_file: int = ROWS_PER_FILE,
-                    stream_batch: int | None = None) -> GridIndex:
+                    stream_batch: int | None = None, stream: str = "") -> GridIndex:
     """Adds rows to an index without moving its cut points.
 
     New rows with a usable position are routed by the frozen cuts, stored under
     a new data root, and a new manifest version widens the boxes and adds the
     counts.  Old cells are not rewritten or re-read.  A streaming caller passes
-    its micro-batch id; the version records it, so replaying a batch that was
-    already committed changes nothing.
+    its micro-batch id and the stream's own id; the version records the last
+    batch of each stream, so replaying a batch that was already committed
+    changes nothing, and another stream's batches are its own.
     """
-    if stream_batch is not None and index.stream_batch is not None and stream_batch <= index.stream_batch:
+    if stream_batch is not None and stream_batch <= index.stream_batches.get(stream, -1):
         return index
     spark = index.spark
     cols = [f.name for f in index.row_schema.fields]
     fresh = new_rows.select(*cols).where(valid_position(index.ra, index.decl))
     routed = index.route(fresh)
     root = f"{index.path.rstrip('/')}/data/{uuid.uuid4().hex}"
-    write_cells(routed, root, index.decl, index.tie_cols, rows_per_file, rows_per_file)
+    largest = routed.groupBy("cell_id").count().agg(F.max("count")).first()[0] or 0
+    write_cells(routed, root, index.decl, index.tie_cols, largest, rows_per_file)
     added = cell_bounds(spark.read.schema(index.stored_schema).parquet(root), index.decl, index.ra)
     merged = merge_bounds(index.manifest(), added)
     version = _next_version(spark, index.path)
     grown = GridIndex(spark, index.path, version, index.n_parts, index.decl, index.ra, index.tie_cols,
                       index.row_schema, index.roots + [root], index.cuts,
-                      stream_batch if stream_batch is not None else index.stream_batch)
+                      index.stream_batches | ({} if stream_batch is None else {stream: stream_batch}))
     _commit(spark, index.path, version, _meta_row(grown, version), merged)
     return open_index(spark, index.path)
 

@@ -29,7 +29,7 @@ from skygrid.operators.zones import BOX, points_in_rects_by_cell, rect_cell_cand
 from skygrid.plans.index import GridIndex, append_to_index, open_index, route_by_cuts
 from skygrid.schemas import SOURCE_COLUMNS, SOURCE_SCHEMA
 from skygrid.sources.delivery import accepted_records, parse_lines, rejected_lines
-from skygrid.streaming.sinks import BatchLog
+from skygrid.streaming.sinks import BatchLog, stream_id
 from skygrid.streaming.sources import delivery_stream, request_stream
 
 SUMMARY = ["sourceId", "scienceCcdExposureId", "objectId", "procHistoryId", "ra", "decl",
@@ -104,7 +104,7 @@ def count_cells_continuously(spark: SparkSession, landing: str, out: str, checkp
     counts = routed_stream(spark, landing, cuts) \
         .withColumn("mjd_day", F.floor("taiMidPoint").cast("long")) \
         .groupBy("cell_id", "mjd_day").agg(F.count(F.lit(1)).cast("long").alias("n_rows"))
-    log = BatchLog(spark, out, COUNT_SCHEMA)
+    log = BatchLog(spark, out, COUNT_SCHEMA, checkpoint)
     _run(counts.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
          .foreachBatch(lambda df, batch_id: log.write(df, batch_id)))
     return log.read_latest()
@@ -154,7 +154,7 @@ def maintain_index(spark: SparkSession, landing: str, checkpoint: str, index_pat
     rows = accepted_stream(spark, landing).select(*cols)
 
     def apply(df: DataFrame, batch_id: int) -> None:
-        append_to_index(open_index(spark, index_path), df, stream_batch=batch_id)
+        append_to_index(open_index(spark, index_path), df, stream_batch=batch_id, stream=stream_id(spark, checkpoint))
 
     _run(rows.writeStream.option("checkpointLocation", checkpoint).foreachBatch(apply))
     return open_index(spark, index_path)
@@ -182,7 +182,7 @@ def answer_batch(index: GridIndex, rects: DataFrame, manifest: DataFrame | None
 def answer_requests_continuously(spark: SparkSession, landing: str, out: str, checkpoint: str,
                                  index_path: str) -> DataFrame:
     """Answers rectangle requests as they arrive, each exactly once."""
-    log = BatchLog(spark, out, ANSWER_SCHEMA)
+    log = BatchLog(spark, out, ANSWER_SCHEMA, checkpoint)
     index = open_index(spark, index_path)
     # The index does not change while requests arrive: its manifest (at most
     # N^2 rows) is read once and kept on the driver.

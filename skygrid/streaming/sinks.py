@@ -2,12 +2,15 @@
 
 A replayed micro-batch (after a failure between writing and committing its
 offsets) writes the same rows again.  Each batch therefore goes to its own
-folder ``batch=<id>/attempt=<uuid>``; readers take, per batch id, one attempt
-whose write finished.  Nothing is ever overwritten or deleted.
+folder ``stream=<id>/batch=<id>/attempt=<uuid>``; readers take, per stream and
+batch id, one attempt whose write finished.  A stream begun again from a new
+checkpoint counts its batches from 0 under an id of its own, so none of its rows
+is taken for a replay.  Nothing is ever overwritten or deleted.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,14 +19,26 @@ from pyspark.sql import types as T
 from skygrid.session import is_committed, list_children
 
 
+def stream_id(spark: SparkSession, checkpoint: str) -> str:
+    """The id that Spark gave the stream of a checkpoint folder when it first began."""
+    return json.loads(spark.read.text(f"{checkpoint.rstrip('/')}/metadata").first()[0])["id"]
+
+
 class BatchLog:
-    """Per-batch results kept under ``root``."""
+    """Per-batch results of one or more streams, kept under ``root``."""
 
-    def __init__(self, spark: SparkSession, root: str, schema: T.StructType):
-        self.spark, self.root, self.schema = spark, root.rstrip("/"), schema
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, checkpoint: str):
+        self.spark, self.root, self.schema, self.checkpoint = spark, root.rstrip("/"), schema, checkpoint
+        self._own: str | None = None
 
-    def committed(self, batch_id: int) -> str | None:
-        folder = f"{self.root}/batch={batch_id:012d}"
+    def own_folder(self) -> str:
+        """Folder of the stream that writes; known once the stream has begun."""
+        if self._own is None:
+            self._own = f"{self.root}/stream={stream_id(self.spark, self.checkpoint)}"
+        return self._own
+
+    def committed(self, folder: str) -> str | None:
+        """The finished attempt under a batch's folder."""
         for name in list_children(self.spark, folder):
             if name.startswith("attempt=") and is_committed(self.spark, f"{folder}/{name}"):
                 return f"{folder}/{name}"
@@ -31,24 +46,26 @@ class BatchLog:
 
     def write(self, df: DataFrame, batch_id: int) -> None:
         """Writes one batch's rows unless that batch is already committed."""
-        if self.committed(batch_id) is None:
-            df.write.mode("errorifexists").parquet(
-                f"{self.root}/batch={batch_id:012d}/attempt={uuid.uuid4().hex}")
-
-    def batches(self) -> list[int]:
-        return sorted(int(n.split("=")[1]) for n in list_children(self.spark, self.root) if n.startswith("batch="))
+        folder = f"{self.own_folder()}/batch={batch_id:012d}"
+        if self.committed(folder) is None:
+            df.write.mode("errorifexists").parquet(f"{folder}/attempt={uuid.uuid4().hex}")
 
-    def read_all(self) -> DataFrame:
-        """The rows of every committed batch, each batch once."""
-        paths = [p for p in (self.committed(b) for b in self.batches()) if p]
+    def _read(self, paths: list[str]) -> DataFrame:
         if not paths:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(*paths)
 
+    def read_all(self) -> DataFrame:
+        """The rows of every committed batch of every stream, each batch once."""
+        streams = [f"{self.root}/{n}" for n in list_children(self.spark, self.root) if n.startswith("stream=")]
+        batches = [f"{s}/{n}" for s in streams for n in list_children(self.spark, s) if n.startswith("batch=")]
+        return self._read([p for p in map(self.committed, batches) if p])
+
     def read_latest(self) -> DataFrame:
-        """The rows of the newest committed batch (a full snapshot)."""
-        for b in reversed(self.batches()):
-            path = self.committed(b)
+        """The rows of this stream's newest committed batch (a full snapshot)."""
+        own = self.own_folder()
+        for name in reversed(list_children(self.spark, own)):
+            path = self.committed(f"{own}/{name}") if name.startswith("batch=") else None
             if path:
-                return self.spark.read.schema(self.schema).parquet(path)
-        return self.spark.createDataFrame([], self.schema)
+                return self._read([path])
+        return self._read([])

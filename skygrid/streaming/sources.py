@@ -34,7 +34,7 @@ def landed_stream(spark: SparkSession, landing: str, schema: T.StructType, files
     return (spark.readStream.schema(schema)
             .option("maxFilesPerTrigger", files_per_batch)
             .option("latestFirst", False)
-            .option("maxFileAge", "3650d")
+            .option("maxFileAge", "365000d")  # a thousand years: no file is too old
             .parquet(landing))
 
 

@@ -172,3 +172,18 @@ def test_rank_and_grid_plans_spread_the_rows(spark):
     assert "Exchange" not in plan and "PythonUDF" not in plan and "ArrowEvalPython" not in plan
     sizes = [r["count"] for r in celled.groupBy("cell_id").count().collect()]
     assert len(sizes) == 36 and max(sizes) - min(sizes) <= 1
+
+
+def test_one_row_is_in_the_upper_half(spark):
+    from skygrid.operators.partition import median_split
+    assert [r["part_id"] for r in median_split(points(spark, [(1, 2.0, 3.0)]), ["decl"]).collect()] == [1]
+
+
+def test_buckets_stay_even_on_sorted_rows(spark):
+    from skygrid.operators.rank import plan_ranking
+    rows = spark.range(0, 200_000, numPartitions=8).selectExpr("id", "id % 3 = 0 as third")
+    for groups in ([], ["third"]):
+        layout = plan_ranking(rows, ["id"], groups, unique=True, bucket_rows=5_000, max_buckets=20)
+        assert sum(map(len, layout.bucket_counts.values())) <= 22
+        for group, counts in layout.bucket_counts.items():
+            assert max(counts.values()) < 2.5 * layout.group_sizes[group] / len(counts)

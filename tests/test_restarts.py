@@ -48,3 +48,28 @@ def test_versioned_table_switches_whole(spark, scratch):
     assert current_version(spark, root) == 1
     commit_version(spark.createDataFrame([(3,)], "x long"), root)
     assert [r["x"] for r in read_current(spark, root, schema).collect()] == [3]
+
+
+def test_batches_of_another_stream_are_added(spark, scratch):
+    rows = points(spark, [(i, float(i % 7), float(i % 5)) for i in range(60)])
+    index = build_index(rows, f"{scratch}/two-streams", 2, "decl", "ra", ["source_id"])
+    extra = points(spark, [(100, 1.0, 1.0)])
+    for stream in ("first", "second", "second"):
+        index = append_to_index(open_index(spark, index.path), extra, stream_batch=0, stream=stream)
+    assert index.stored_rows().count() == 62
+
+
+def test_answers_of_a_stream_begun_again_are_kept(spark, scratch):
+    from pyspark.sql import functions as F
+
+    from skygrid.streaming.sinks import BatchLog
+    rows = spark.range(5)
+    rows.write.parquet(f"{scratch}/landing")
+    for run in ("a", "b"):
+        checkpoint = f"{scratch}/checkpoint-{run}"
+        log = BatchLog(spark, f"{scratch}/out", rows.schema, checkpoint)
+        query = spark.readStream.schema(rows.schema).parquet(f"{scratch}/landing").writeStream \
+            .option("checkpointLocation", checkpoint).trigger(availableNow=True).foreachBatch(log.write).start()
+        query.awaitTermination()
+    assert log.read_all().count() == 10 and log.read_latest().count() == 5
+    assert log.read_all().agg(F.countDistinct("id")).first()[0] == 5
