@@ -3,11 +3,16 @@
 Vectors of one label are linked when their cosine reaches a threshold.  Coarse
 centroids split them into inverted lists, and the rest after subtracting the
 centroid is kept as one code per subspace.  A vector is looked up in every list
-that can hold a partner: by the triangle inequality, those whose centroid is no
-further than the list's radius plus the linking distance.  Distances to the
+whose border is near enough for a partner to lie behind it.  Distances to the
 coded vectors come from one small table per subspace; what may be near enough,
-given each vector's own coding error, is checked by its exact cosine.  Neither
-step can lose a link, so recall does not depend on the codes, only speed does.
+given each vector's own coding error, is checked by its exact cosine.
+
+The codes lose no link.  A list is passed over when its border is more than
+``deviations`` standard deviations away, counting how far a partner in a random
+direction gets towards it; at 3, at most one link in 700 can be missed.
+
+Neighbouring lists form shards, so that a vector travels once to each shard and
+not once to each list.
 """
 
 from __future__ import annotations
@@ -17,7 +22,8 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skygrid.llm.components import connected_components, smallest_reachable
@@ -27,13 +33,15 @@ from skygrid.llm.storage import groups_of, read_table, stored
 @dataclass(frozen=True)
 class VectorSettings:
     """``sample_rows`` bounds the vectors that centroids and codes are fitted on;
-    every vector is indexed.  A task compares ``block`` by ``block`` vectors."""
+    every vector is indexed.  ``deviations`` sets how many lists are searched.
+    A task compares at most about ``block`` by ``block`` vectors at once."""
 
     cosine: float = 0.93
     sample_rows: int = 20_000
     subspaces: int = 8
     codes: int = 64
-    block: int = 512
+    deviations: float = 3.0
+    block: int = 4096
     seed: int = 5
 
 
@@ -62,14 +70,25 @@ def _vectors(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
 
 
 class VectorIndex:
-    """Coarse centroids and the codes of each subspace."""
+    """Coarse centroids and the codes of each subspace.
+
+    ``radii`` (of each list) and ``shards`` (that each list belongs to) are set
+    once all vectors are in their lists.
+    """
+
+    radii: np.ndarray
+    shards: np.ndarray
 
     def __init__(self, sample: np.ndarray, lists: int, s: VectorSettings):
         random = np.random.default_rng(s.seed)
         self.centers = _cluster(sample, lists, random)
+        self.apart = np.stack([np.linalg.norm(self.centers - c, axis=1) for c in self.centers])
         rest = sample - self.centers[_nearest(sample, self.centers)]
         self.parts = np.array_split(np.arange(sample.shape[1]), min(s.subspaces, sample.shape[1]))
         self.books = [_cluster(rest[:, part], s.codes, random) for part in self.parts]
+        #: largest distance between linked unit vectors, with room for rounding
+        self.reach = float(np.sqrt(2 - 2 * s.cosine)) + 1e-6
+        self.margin = self.reach * min(1.0, s.deviations / np.sqrt(sample.shape[1]))
 
     def encode(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """List, distance to its centroid, codes, and distance to what the codes stand for."""
@@ -79,18 +98,20 @@ class VectorIndex:
         errors = sum(((rest[:, p] - book[codes[:, i]]) ** 2).sum(1) for i, (p, book) in enumerate(zip(self.parts, self.books)))
         return own, np.linalg.norm(rest, axis=1), codes, np.sqrt(errors)
 
-    def distances(self, queries: np.ndarray, cell: int, codes: np.ndarray) -> np.ndarray:
-        """Distance of each query to each coded vector of a list."""
-        rest, total = queries - self.centers[cell], np.zeros((len(queries), len(codes)))
+    def probes(self, vectors: np.ndarray) -> np.ndarray:
+        """Which lists (columns) each vector (row) is looked up in."""
+        squares = np.maximum(1 + (self.centers**2).sum(1) - 2 * vectors @ self.centers.T, 0)
+        own = squares.argmin(1)
+        nearest = squares[np.arange(len(vectors)), own]
+        behind = squares - nearest[:, None] <= 2 * self.margin * self.apart[own] + 1e-9
+        return behind & (np.sqrt(squares) <= self.radii + self.reach)
+
+    def decode(self, cells: np.ndarray, codes: np.ndarray) -> np.ndarray:
+        """What the codes stand for."""
+        out = self.centers[cells]
         for i, (part, book) in enumerate(zip(self.parts, self.books)):
-            table = ((rest[:, None, part] - book[None]) ** 2).sum(2)
-            total += table[:, codes[:, i]]
-        return np.sqrt(total)
-
-
-def _reach(cosine: float) -> float:
-    """Largest distance between linked unit vectors, with room for rounding."""
-    return float(np.sqrt(2 - 2 * cosine)) + 1e-6
+            out[:, part] += book[codes[:, i]]
+        return out
 
 
 def _indexer(index):
@@ -106,51 +127,75 @@ def _indexer(index):
     return encode
 
 
-def _prober(index, radii, reach: float):
-    def probe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        centers = index.value.centers
-        for batch in batches:
-            if batch.num_rows:
-                vectors = _vectors(batch.column("embedding"))
-                gaps = np.sqrt(np.maximum(1 + (centers**2).sum(1) - 2 * vectors @ centers.T, 0))
-                rows, cells = np.nonzero(gaps <= radii.value + reach)
-                yield pa.RecordBatch.from_arrays(
-                    [*(c.take(pa.array(rows)) for c in batch.columns), pa.array(cells.astype(np.int32))],
-                    names=[*batch.schema.names, "cell"],
-                )
-
-    return probe
-
-
-def _comparer(index, s: VectorSettings):
-    reach = _reach(s.cosine)
+def _router(index):
+    """Sends each coded vector to the shard of its list, and as a query (with a
+    null ``cell``) to every shard with a list that it is looked up in."""
 
+    def route(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shards = index.value.shards
+        order = np.argsort(shards, kind="stable")
+        starts = np.searchsorted(shards[order], np.arange(shards.max() + 1))
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            own = shards[batch.column("cell").to_numpy()].astype(np.int32)
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(own)], names=[*batch.schema.names, "shard"])
+            probes = index.value.probes(_vectors(batch.column("embedding")))
+            rows, visited = np.nonzero(np.logical_or.reduceat(probes[:, order], starts, axis=1))
+            queries = batch.take(pa.array(rows))
+            columns = [
+                pa.nulls(len(rows), field.type) if field.name in ("cell", "codes", "error") else column
+                for field, column in zip(queries.schema, queries.columns)
+            ]
+            yield pa.RecordBatch.from_arrays([*columns, pa.array(visited.astype(np.int32))], names=[*batch.schema.names, "shard"])
+
+    return route
+
+
+def _linked(index: VectorIndex, asked: np.ndarray, members: pa.Table, cosine: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Numbers of queries and of members, sorted by list, whose cosine reaches the threshold."""
+    near, cells = _vectors(members.column("embedding")), members.column("cell").to_numpy()
+    codes = np.stack([np.frombuffer(c.as_buffer(), dtype=np.uint8) for c in members.column("codes")])
+    allowed = members.column("error").to_numpy() + index.reach
+    squares = (index.decode(cells, codes) ** 2).sum(1)
+    probes = index.probes(asked)
+    tables = [asked[:, part] @ book.T for part, book in zip(index.parts, index.books)]
+    starts = np.flatnonzero(np.append(True, cells[1:] != cells[:-1]))
+    for a, b in zip(starts, np.append(starts[1:], len(cells))):
+        looking = np.flatnonzero(probes[:, cells[a]])
+        size = max(1, 65_536 // (b - a))
+        for k in range(0, len(looking), size):
+            rows = looking[k : k + size]
+            products = np.repeat((asked[rows] @ index.centers[cells[a]])[:, None], b - a, axis=1)
+            for i, table in enumerate(tables):
+                products += table[rows][:, codes[a:b, i]]
+            distances = np.sqrt(np.maximum(1 + squares[a:b] - 2 * products, 0))
+            q, m = np.nonzero(distances <= allowed[a:b])
+            q, m = rows[q], a + m
+            exact = np.einsum("ij,ij->i", asked[q], near[m]) >= cosine
+            yield q[exact], m[exact]
+
+
+def _comparer(index, cosine: float):
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for group in groups_of(batches, ["label", "cell", "block", "other"]):
-            listed = group.column("codes").is_valid().to_numpy()
-            members, queries = group.filter(pa.array(listed)), group.filter(pa.array(~listed))
+        for group in groups_of(batches, ["label", "shard", "block", "other"]):
+            listed = group.column("cell").is_valid()
+            members, queries = group.filter(listed).sort_by("cell"), group.filter(pc.invert(listed))
             if not members.num_rows or not queries.num_rows:
                 continue
-            near = _vectors(members.column("embedding"))
-            asked = _vectors(queries.column("embedding"))
             ids, weights = members.column("vec_id").to_numpy(), members.column("copies").to_numpy()
             own = queries.column("vec_id").to_numpy()
-            codes = np.stack([np.frombuffer(c.as_buffer(), dtype=np.uint8) for c in members.column("codes")])
-            allowed = members.column("error").to_numpy() + reach
-            cell = group.column("cell")[0].as_py()
-            pairs = []
-            for k in range(0, len(asked), 64):
-                part = asked[k : k + 64]
-                q, m = np.nonzero(index.value.distances(part, cell, codes) <= allowed)
-                linked = (np.einsum("ij,ij->i", part[q], near[m]) >= s.cosine) & (own[k + q] != ids[m])
-                pairs.append((k + q[linked], m[linked]))
-            q, m = (np.concatenate(x) for x in zip(*pairs))
-            if not len(q):
-                continue
             nodes, at = np.unique(np.concatenate([own, ids]), return_inverse=True)
-            roots = smallest_reachable(at[q], at[len(own) + m], len(nodes))
-            links = np.bincount(at[q], weights[m], len(nodes)).astype(np.int64)
-            used = np.unique(np.concatenate([at[q], at[len(own) + m]]))
+            links, roots = np.zeros(len(nodes), dtype=np.int64), np.arange(len(nodes))
+            for q, m in _linked(index.value, _vectors(queries.column("embedding")), members, cosine):
+                a, b = at[q], at[len(own) + m]
+                other = a != b
+                if other.any():
+                    a, b = a[other], b[other]
+                    links += np.bincount(a, weights[m[other]], len(nodes)).astype(np.int64)
+                    every = np.arange(len(nodes))
+                    roots = smallest_reachable(np.concatenate([a, every]), np.concatenate([b, roots]), len(nodes))
+            used = np.flatnonzero((links > 0) | (roots != np.arange(len(nodes))))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(nodes[used]), pa.array(links[used]), pa.array(nodes[roots[used]])], names=["vec_id", "links", "root"]
             )
@@ -172,7 +217,8 @@ def near_duplicate_vectors(spark: SparkSession, table: DataFrame, settings: Vect
     null vec_id links with nothing and is kept.
     """
     s = settings
-    rows = table.select(F.col("vec_id").cast("long"), F.col("label").cast("long"), F.col("embedding").cast("array<double>"))
+    kind = "array<float>" if table.schema["embedding"].dataType.simpleString() == "array<float>" else "array<double>"
+    rows = table.select(F.col("vec_id").cast("long"), F.col("label").cast("long"), F.col("embedding").cast(kind))
     length = rows.select(F.mode(F.size("embedding"))).first()[0] or 0
     sound = F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x) < float("inf")) & ~F.isnan(x))
     sound = sound & F.exists("embedding", lambda x: x != 0) & (F.size("embedding") == length)
@@ -211,35 +257,36 @@ def _links(spark: SparkSession, distinct: DataFrame, n: int, s: VectorSettings)
     sample = drawn.select("embedding").toArrow().column("embedding")
     if not len(sample):
         sample = distinct.select("embedding").limit(1).toArrow().column("embedding")
-    lists = int(np.clip(np.sqrt(n) / 4, 1, 4096))
-    index = spark.sparkContext.broadcast(VectorIndex(_vectors(sample), lists, s))
-    columns = "label long, embedding array<double>, vec_id long, copies long"
-    coded = distinct.mapInArrow(_indexer(index), columns + ", cell int, away double, codes binary, error double")
-    coded = stored(spark, coded, "coded-vectors")
-
-    radii = np.full(len(index.value.centers), -np.inf)
-    for row in coded.groupBy("cell").agg(F.max("away").alias("radius")).collect():
-        radii[row["cell"]] = row["radius"]
-    radii = spark.sparkContext.broadcast(radii)
-    queries = distinct.mapInArrow(_prober(index, radii, _reach(s.cosine)), columns + ", cell int")
-    queries = stored(spark, queries, "vector-queries")
-
-    sizes = coded.groupBy("label", "cell").agg(F.ceil(F.count("*") / s.block).alias("blocks"))
-    asked = queries.groupBy("label", "cell").agg(F.ceil(F.count("*") / s.block).alias("others"))
-    sizes = stored(spark, sizes.join(asked, ["label", "cell"]), "list-sizes")
-    keys = ["label", "cell", "block", "other"]
-    place = F.xxhash64("vec_id")
-    shape = ["vec_id", "copies", "embedding"]
-    members = coded.join(sizes, ["label", "cell"]).select(
-        "label", "cell", F.pmod(place, "blocks").alias("block"),
-        F.explode(F.sequence(F.lit(0), F.col("others") - 1)).alias("other"), *shape, "codes", "error",
-    )
-    queries = queries.join(sizes, ["label", "cell"]).select(
-        "label", "cell", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"),
-        F.pmod(place, "others").alias("other"), *shape, F.lit(None).cast("binary").alias("codes"), F.lit(None).cast("double").alias("error"),
+    lists = int(np.clip(np.sqrt(n), 1, 4096))
+    index = VectorIndex(_vectors(sample), lists, s)
+    columns = f"label long, embedding {distinct.schema['embedding'].dataType.simpleString()}, vec_id long, copies long"
+    columns += ", cell int, away double, codes binary, error double"
+    coded = stored(spark, distinct.mapInArrow(_indexer(spark.sparkContext.broadcast(index)), columns), "coded-vectors")
+
+    index.radii, sizes = np.full(len(index.centers), -np.inf), np.zeros(len(index.centers))
+    for row in coded.groupBy("cell").agg(F.max("away").alias("radius"), F.count("*").alias("n")).collect():
+        index.radii[row["cell"]], sizes[row["cell"]] = row["radius"], row["n"]
+    # a shard of the largest label holds about a block of vectors
+    largest = coded.groupBy("label").count().agg(F.max("count")).first()[0]
+    index.shards = np.unique(((np.cumsum(sizes) - sizes) * largest / n / s.block).astype(np.int64), return_inverse=True)[1]
+
+    routed = coded.mapInArrow(_router(spark.sparkContext.broadcast(index)), columns + ", shard int")
+    listed = F.col("cell").isNotNull()
+    groups = routed.groupBy("label", "shard").agg(
+        F.ceil(F.count("cell") / s.block).alias("blocks"), F.ceil(F.count_if(~listed) / s.block).alias("others")
     )
-    rows = members.unionAll(queries).repartition(*keys).sortWithinPartitions(*keys)
-    return rows.mapInArrow(_comparer(index, s), "vec_id long, links long, root long")
+    groups = stored(spark, groups.where("blocks > 0 and others > 0"), "shard-sizes")
+
+    def numbers(count: str, fixed: Column) -> Column:
+        """The row's own number below ``count``, or all of them."""
+        own = F.array(F.pmod(F.xxhash64("vec_id"), count))
+        return F.explode(F.when(fixed, own).otherwise(F.sequence(F.lit(0).cast("long"), F.col(count) - 1)))
+
+    keys = ["label", "shard", "block", "other"]
+    rows = routed.drop("away").join(groups, ["label", "shard"])
+    rows = rows.withColumn("block", numbers("blocks", listed)).withColumn("other", numbers("others", ~listed))
+    rows = rows.drop("blocks", "others").repartition(*keys).sortWithinPartitions(*keys)
+    return rows.mapInArrow(_comparer(spark.sparkContext.broadcast(index), s.cosine), "vec_id long, links long, root long")
 
 
 def duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
