@@ -39,6 +39,9 @@ def sql_literal(value, dtype: T.DataType) -> str:
         return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
     if isinstance(dtype, T.BooleanType):
         return "true" if value else "false"
+    if isinstance(dtype, T.StructType):
+        fields = (f"'{f.name}', {sql_literal(v, f.dataType)}" for f, v in zip(dtype.fields, value))
+        return f"named_struct({', '.join(fields)})"
     return f"CAST('{value}' AS {dtype.simpleString()})"
 
 

@@ -16,10 +16,11 @@ reaches the driver: group sizes, splitters, bucket counts and cut keys, all
 bounded by the bucket and part counts, never by the row count.
 
 Repeated identical rows share a key.  So that cuts can fall between copies,
-the row position from :func:`with_row_position` is the last tie-break.  It is
-stable between the passes of one job as long as the input is a deterministic
-scan (a file source with filters and projections); for any other input pass
-``unique=True`` with a key that is unique per row.
+the row position from :func:`with_row_position` is the last tie-break.  For
+Parquet tables with filters and projections it is the row's place in its file,
+which stays the same however Spark splits the files.  For any other input, or
+rows that a join or explode has multiplied, pass ``unique=True`` with a key that
+is unique per row.
 """
 
 from __future__ import annotations
@@ -29,6 +30,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -56,8 +58,16 @@ MAX_GROUPS = 4096
 
 
 def with_row_position(df: DataFrame) -> DataFrame:
-    """Adds the row-position tie-break used to separate identical rows."""
-    return df.withColumn(ROW_POS, F.monotonically_increasing_id())
+    """Adds the row-position tie-break used to separate identical rows.
+
+    Inputs that do not know their rows' places in files are numbered as Spark
+    reads them, which is only stable while their partitions stay the same.
+    """
+    try:
+        file, row = F.xxhash64("_metadata.file_path"), F.col("_metadata.row_index")
+        return df.withColumn(ROW_POS, F.struct(file.alias("file"), row.alias("row")))
+    except AnalysisException:
+        return df.withColumn(ROW_POS, F.monotonically_increasing_id())
 
 
 def _group_struct(group_cols: Sequence[str]):

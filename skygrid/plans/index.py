@@ -204,13 +204,13 @@ def _files_per_cell(max_cell_rows: int, rows_per_file: int) -> int:
 
 
 def write_cells(df: DataFrame, root: str, decl: str, tie_cols: Sequence[str], max_cell_rows: int,
-                rows_per_file: int = ROWS_PER_FILE) -> None:
+                total_rows: int, rows_per_file: int = ROWS_PER_FILE) -> None:
     """Stores rows that carry ``cell_id``, one folder per cell.
 
     Rows are shuffled once, hashed on the cell and on a hash of content and
     row position that spreads a large cell over ``ceil(cell rows /
-    rows_per_file)`` tasks, even when it holds many identical copies; the
-    partition count is left to adaptive execution, which merges small ones.
+    rows_per_file)`` tasks, even when it holds many identical copies.  The
+    number of tasks follows ``total_rows``, at about half a file's rows each.
     Inside a file rows are sorted by decl so Parquet row-group statistics prune
     declination ranges.  ``maxRecordsPerFile`` bounds every file.
     """
@@ -219,7 +219,8 @@ def write_cells(df: DataFrame, root: str, decl: str, tie_cols: Sequence[str], ma
     # is deterministic for a deterministic input, so a retried task reproduces it.
     position = F.monotonically_increasing_id()
     salt = F.pmod(F.xxhash64(*[F.col(c) for c in [decl, *tie_cols]], position), F.lit(files))
-    (df.repartition(F.col("cell_id"), salt)
+    tasks = max(df.sparkSession.sparkContext.defaultParallelism, math.ceil(2 * total_rows / rows_per_file))
+    (df.repartition(tasks, F.col("cell_id"), salt)
        .sortWithinPartitions("cell_id", decl)
        .write.option("maxRecordsPerFile", rows_per_file)
        .partitionBy("cell_id").mode("errorifexists").parquet(root))
@@ -257,7 +258,7 @@ def _build(df: DataFrame, path: str, n_parts: int, decl: str, ra: str, tie_cols:
     stored = celled.drop("band", ROW_POS)
     root = f"{path.rstrip('/')}/data/{uuid.uuid4().hex}"
     max_cell = max(grid.cell_sizes().values(), default=0)
-    write_cells(stored, root, decl, tie_cols, max_cell, rows_per_file)
+    write_cells(stored, root, decl, tie_cols, max_cell, grid.total, rows_per_file)
     index = GridIndex(spark, path, 0, n_parts, decl, ra, list(tie_cols), row_schema, [root],
                       _cut_list(grid))
     manifest = cell_bounds(index.stored_rows(), decl, ra)
@@ -333,8 +334,9 @@ def append_to_index(index: GridIndex, new_rows: DataFrame, rows_per_file: int =
     fresh = new_rows.select(*cols).where(valid_position(index.ra, index.decl))
     routed = index.route(fresh)
     root = f"{index.path.rstrip('/')}/data/{uuid.uuid4().hex}"
-    largest = routed.groupBy("cell_id").count().agg(F.max("count")).first()[0] or 0
-    write_cells(routed, root, index.decl, index.tie_cols, largest, rows_per_file)
+    cells = routed.groupBy("cell_id").count()
+    largest, total = (n or 0 for n in cells.agg(F.max("count"), F.sum("count")).first())
+    write_cells(routed, root, index.decl, index.tie_cols, largest, total, rows_per_file)
     added = cell_bounds(spark.read.schema(index.stored_schema).parquet(root), index.decl, index.ra)
     merged = merge_bounds(index.manifest(), added)
     version = _next_version(spark, index.path)

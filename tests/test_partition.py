@@ -187,3 +187,22 @@ def test_buckets_stay_even_on_sorted_rows(spark):
         assert sum(map(len, layout.bucket_counts.values())) <= 22
         for group, counts in layout.bucket_counts.items():
             assert max(counts.values()) < 2.5 * layout.group_sizes[group] / len(counts)
+
+
+def test_ranks_stay_whole_when_file_splits_change_between_passes(spark, tmp_path):
+    """Copies are told apart by their place in a file, not by how Spark deals files to tasks."""
+    from skygrid.operators.rank import plan_ranking, ranked, with_row_position
+
+    path = str(tmp_path / "copies")
+    spark.range(4000).selectExpr("0.0D AS decl", "id % 3 AS other").repartition(8).write.parquet(path)
+    before = spark.conf.get("spark.sql.files.openCostInBytes")
+    try:
+        spark.conf.set("spark.sql.files.openCostInBytes", "1")
+        df = with_row_position(spark.read.parquet(path).where("decl = 0").select("decl"))
+        layout = plan_ranking(df, ["decl"], bucket_rows=300)
+        assert layout.length > 1
+        spark.conf.set("spark.sql.files.openCostInBytes", str(1 << 30))
+        ranks = sorted(r["k"] for r in ranked(df, layout).select("k").collect())
+    finally:
+        spark.conf.set("spark.sql.files.openCostInBytes", before)
+    assert ranks == list(range(1, 4001))
