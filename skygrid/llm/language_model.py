@@ -37,7 +37,7 @@ class LanguageModelSettings:
     before it.  A filter of more than ``filter_bytes`` is broadcast and used in
     parts.  ``block_tokens`` and ``range_tokens`` bound what a task holds."""
 
-    least_count: int = 2
+    least_count: int = 1
     prior: float = 1000.0
     bits_per_entry: int = 14
     probes: int = 6

@@ -180,6 +180,26 @@ def test_language_model_counts_and_gain(spark, data_dir, texts):
     assert language_model.score_documents(spark, texts.limit(0)).count() == 0
 
 
+def test_language_model_knows_pairs_seen_once(spark):
+    draw = random.Random(5)
+    texts = {i: " ".join(f"w{draw.randrange(300)}" for _ in range(60)) for i in range(400)}
+    rows = language_model.score_documents(spark, spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()
+    training = [[*words(texts[r.doc_id]), None] for r in rows if not r.held_out]
+    counts = collections.Counter(t for ts in training for t in ts)
+    pairs = collections.Counter(p for ts in training for p in zip([None, *ts], ts))
+    total, prior = sum(counts.values()), language_model.LanguageModelSettings().prior
+    scores = []
+    for r in rows:
+        ts, score = [*words(texts[r.doc_id]), None], 0.0
+        for before, t in zip([None, *ts], ts):
+            seen = 2 ** int(math.log2(pairs[before, t])) if pairs[before, t] else 0
+            score += math.log10((seen + prior * (counts[t] + 0.1) / (total + 0.1 * (len(counts) + 1))) / (counts[before] + prior))
+        scores.append(score)
+        # the filter may take a pair for a more frequent one, never for a rarer one
+        assert r.score >= score - 1e-6
+    assert math.isclose(sum(r.score for r in rows), sum(scores), rel_tol=1e-3)
+
+
 @pytest.mark.parametrize("job", [near_duplicates.near_duplicates, licenses.scan_licenses])
 def test_empty_table(spark, texts, job):
     assert job(spark, texts.where(F.lit(False))).count() == 0
