@@ -9,7 +9,8 @@ to the workers and smoothed with exact word counts.
 Texts are read once.  They become blocks of documents with a list of distinct
 words and, for each token, its place in that list.  Word counts are exchanged
 by range of word hash: each block sends the words it holds and gets back their
-counts over the corpus, so the whole vocabulary is never in one place.
+counts over the corpus, so the whole vocabulary is never in one place.  Pairs are
+sent once per block with their counts, however often they occur.
 """
 
 from __future__ import annotations
@@ -150,7 +151,7 @@ def _pair_sender(bits: int):
         for batch in batches:
             for block in batch.to_pylist():
                 pairs = _pairs(block)[2][np.repeat(~np.array(block["held_out"]), block["lengths"])]
-                pairs.sort()
+                pairs, counts = np.unique(pairs, return_counts=True)
                 bounds = _ranges(pairs, bits)
                 low = ((pairs << np.uint64(bits)) >> np.uint64(32)).astype(np.uint32)
                 parts = [(k, a, b) for k, (a, b) in enumerate(zip(bounds[:-1], bounds[1:])) if b > a]
@@ -158,6 +159,7 @@ def _pair_sender(bits: int):
                     {
                         "part": pa.array([k for k, _, _ in parts], pa.int32()),
                         "pairs": pa.array([low[a:b].tobytes() for _, a, b in parts], pa.binary()),
+                        "counts": pa.array([_packed(counts[a:b]) for _, a, b in parts], pa.binary()),
                     }
                 )
 
@@ -175,9 +177,12 @@ def _bit_places(pairs: np.ndarray, level: int, sizes: np.ndarray | int, probes:
 def _filter_builder(s: LanguageModelSettings):
     def build(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in groups_of(batches, ["part"]):
-            pairs = np.sort(np.concatenate([np.frombuffer(x.as_buffer(), dtype=np.uint32) for x in group.column("pairs")]))
+            pairs = np.concatenate([np.frombuffer(x.as_buffer(), dtype=np.uint32) for x in group.column("pairs")])
+            counts = np.concatenate([_unpacked(x.as_py(), np.int64) for x in group.column("counts")])
+            order = np.argsort(pairs)
+            pairs, counts = pairs[order], counts[order]
             starts = np.flatnonzero(np.append(True, pairs[1:] != pairs[:-1]))
-            counts = np.diff(np.append(starts, len(pairs)))
+            counts = np.add.reduceat(counts, starts)
             often = counts >= s.least_count
             pairs, levels = pairs[starts[often]], np.log2(counts[often]).astype(np.int64) + 1
             size = max(64, int(levels.sum()) * s.bits_per_entry)
@@ -286,7 +291,7 @@ def score_documents(
     answers = stored(spark, words.mapInArrow(_word_counter, "part int, block long, totals binary, known long, training long"), "word-totals")
     distinct, total = (x or 0 for x in answers.agg(F.sum("known"), F.sum("training")).first())
 
-    pairs = blocks.select("held_out", "lengths", "tokens", "words").mapInArrow(_pair_sender(bits), "part int, pairs binary")
+    pairs = blocks.select("held_out", "lengths", "tokens", "words").mapInArrow(_pair_sender(bits), "part int, pairs binary, counts binary")
     pairs = pairs.repartition(1 << bits, "part").sortWithinPartitions("part")
     filters = stored(spark, pairs.mapInArrow(_filter_builder(s), "part int, size long, bits binary"), "pair-filter")
 

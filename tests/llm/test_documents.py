@@ -6,6 +6,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -200,6 +201,18 @@ def test_language_model_knows_pairs_seen_once(spark):
     assert math.isclose(sum(r.score for r in rows), sum(scores), rel_tol=1e-3)
 
 
+def test_language_model_sends_a_pair_once_per_block():
+    tokens = np.append(np.ones(5000, dtype=np.uint32), np.uint32(0))
+    block = {"held_out": [False], "lengths": [len(tokens)], "tokens": language_model._packed(tokens),
+             "words": language_model._packed(np.array([language_model.END, 1 << 60], dtype=np.uint64))}
+    sent = list(language_model._pair_sender(0)([pa.RecordBatch.from_pylist([block])] * 3))
+    assert [len(x) // 4 for batch in sent for x in batch.column("pairs").to_pylist()] == [3] * 3
+    built = next(language_model._filter_builder(language_model.LanguageModelSettings())(sent)).to_pylist()
+    pairs = language_model._pairs(block)[2]
+    _, counts = language_model.PairFilter([0], built, 0, language_model.LanguageModelSettings().probes).counts(pairs)
+    assert counts[[0, 1, -1]].tolist() == [2, 8192, 2]
+
+
 @pytest.mark.parametrize("job", [near_duplicates.near_duplicates, licenses.scan_licenses])
 def test_empty_table(spark, texts, job):
     assert job(spark, texts.where(F.lit(False))).count() == 0
