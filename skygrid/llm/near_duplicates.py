@@ -220,7 +220,8 @@ def near_duplicates(
     )
 
     members = filled.join(classes.select(*digest, F.col("id").alias("doc_id")), [*digest, "doc_id"], "left_semi")
-    members = members.select(F.col("doc_id").alias("id"), F.explode("bands").alias("bucket"))
+    # rows that repeat a doc_id would cancel out in a bucket's content
+    members = stored(spark, members.select(F.col("doc_id").alias("id"), F.explode("bands").alias("bucket")).distinct(), "bands")
     buckets = members.groupBy("bucket").agg(
         F.count("*").alias("size"), F.min("id").alias("first"), F.bit_xor(F.xxhash64("id")).alias("content")
     )

@@ -63,6 +63,21 @@ def test_near_duplicates_equal_all_pairs(spark, edited, block):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found.collect()} == brute_components(edited, 4, 80)
 
 
+def test_near_duplicates_of_a_table_loaded_twice(spark):
+    """Texts with two copies each, made up for the test, that are close to the text but not to each other."""
+    draw = random.Random(4)
+    texts = {}
+    for _ in range(250):
+        base = [f"w{draw.randrange(4000)}" for _ in range(120)]
+        for edited in (0, 30, 80):
+            new = [f"n{draw.randrange(10**6)}" for _ in range(9)]
+            texts[len(texts)] = " ".join(base[:edited] + new + base[edited + 9 :] if edited else base)
+    docs = spark.createDataFrame([*texts.items()] * 2, "doc_id long, text string")
+    found = near_duplicates.near_duplicates(spark, docs, near_duplicates.NearDuplicateSettings(shingle_words=4)).collect()
+    assert len(found) == 2 * len(texts)
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == brute_components(texts, 4, 80)
+
+
 def test_near_duplicates_of_odd_rows(spark, texts):
     rows = near_duplicates.near_duplicates(spark, texts).collect()
     assert len(rows) == texts.count()
