@@ -38,8 +38,8 @@ class ContaminationSettings:
 
     max_edits: float = 0.2
     min_words: int = 5
-    walks: int = 4
-    samples: int = 6
+    walks: int = 6
+    samples: int = 8
     sampled_steps: int = 3
     block_items: int = 20_000
     seed: int = 11

@@ -124,6 +124,21 @@ def test_contamination_finds_edited_items(spark, texts):
     assert contamination.find_contamination(spark, texts, items.limit(0)).count() == 0
 
 
+def test_contamination_at_the_limit_of_edits():
+    draw = random.Random(1)
+    items = [[f"v{draw.randrange(3000)}" for _ in range(draw.randrange(12, 60))] for _ in range(1500)]
+    docs = []
+    for item in items:
+        copy = list(item)
+        for k in draw.sample(range(len(copy)), int(0.2 * len(copy))):
+            copy[k] = f"n{draw.randrange(10**6)}"
+        docs.append(" ".join([*draw.choices(items[0], k=5), *copy, *draw.choices(items[1], k=5)]))
+    texts = pa.array([" ".join(item) for item in items])
+    index = contamination.ItemIndex(list(range(len(items))), texts, contamination.ContaminationSettings())
+    found = {hit[:2] for hit in contamination._hits(pa.array(docs), index)}
+    assert sum((i, i) in found for i in range(len(items))) >= 0.99 * len(items)
+
+
 def test_quality_on_labels_kept_out_of_training(spark, data_dir, texts):
     folder = os.path.join(data_dir, "sf0.1")
     docs, labels = (spark.read.parquet(f"{folder}/{t}.parquet") for t in ("documents", "labels"))
