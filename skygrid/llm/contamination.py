@@ -12,6 +12,9 @@ exact edit distance.
 Windows of an item's size start at every word.  Most are passed over at once:
 an edit breaks at most two pairs of neighbouring words, and too few of their
 pairs occur in any item for a match.
+
+Scripts that put no spaces between words are read a character at a time.  Items
+of a few words are searched for exact copies only.
 """
 
 from __future__ import annotations
@@ -30,10 +33,14 @@ from skygrid.llm.storage import read_table
 from skygrid.llm.words import ALPHANUMERIC, BASE, Words, mix, shingles, words_of
 
 
+#: Characters of scripts that put no spaces between words.
+UNSPACED = r"([\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}])"
+
+
 @dataclass(frozen=True)
 class ContaminationSettings:
     """``max_edits`` is the share of an item's words that may differ.  Items of
-    fewer than ``min_words`` words are ordinary phrases and are not searched.
+    fewer than ``min_words`` words must be repeated exactly.
     ``block_items`` items at a time are sent to the workers."""
 
     max_edits: float = 0.2
@@ -45,6 +52,14 @@ class ContaminationSettings:
     seed: int = 11
 
 
+def _words(texts: pa.Array) -> Iterator[Words]:
+    """Lower-cased words; a character of an unspaced script is a word."""
+    texts = pc.utf8_lower(texts)
+    if pc.any(pc.match_substring_regex(texts, UNSPACED)).as_py():
+        texts = pc.replace_substring_regex(texts, UNSPACED, r" \1 ")
+    return words_of(texts, ALPHANUMERIC)
+
+
 def _walk(words: np.ndarray, starts: np.ndarray, steps: np.ndarray, seed: int) -> np.ndarray:
     """Words that a random walk from each start stands on at the given steps."""
     out = np.empty((len(steps), len(starts)), dtype=np.uint64)
@@ -60,20 +75,37 @@ def _walk(words: np.ndarray, starts: np.ndarray, steps: np.ndarray, seed: int) -
     return out
 
 
+def _sharing(
+    keys: np.ndarray, owners: np.ndarray, window_keys: np.ndarray, starts: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Starts of windows whose key is among the sorted ``keys``, each with the owners of that key."""
+    low, high = np.searchsorted(keys, window_keys), np.searchsorted(keys, window_keys, side="right")
+    for w in np.flatnonzero(high > low):
+        found = np.unique(owners[low[w] : high[w]])
+        yield np.full(len(found), starts[w]), found
+
+
 class ItemIndex:
     """Sampled walk keys of a block of items, by size class."""
 
     def __init__(self, ids: list, texts: pa.Array, settings: ContaminationSettings):
         self.s = settings
         self.ids, self.items = [], []
-        for words in words_of(pc.utf8_lower(texts), ALPHANUMERIC):
+        for words in _words(texts):
             for i, (a, b) in enumerate(zip(words.bounds[:-1], words.bounds[1:])):
-                if b - a >= settings.min_words:
+                if b > a:
                     self.ids.append(ids[words.first + i])
                     self.items.append(words.hashes[a:b])
         self.known = np.zeros(1 << 22, dtype=bool)
         for item in self.items:
             self.known[shingles(item, 2) >> np.uint64(42)] = True
+        self.short = []
+        for size in range(1, settings.min_words):
+            members = np.array([i for i, item in enumerate(self.items) if len(item) == size], dtype=np.int64)
+            if len(members):
+                keys = np.concatenate([shingles(self.items[i], size) for i in members])
+                order = np.argsort(keys)
+                self.short.append((size, keys[order], members[order]))
         self.classes = []
         size, longest = settings.min_words, max(map(len, self.items), default=0)
         while size <= longest:
@@ -105,8 +137,15 @@ class ItemIndex:
         order = np.argsort(every)
         return every[order], owners[order]
 
+    def allowed(self, item: np.ndarray) -> int:
+        """Edits at which a stretch still repeats an item."""
+        return int(self.s.max_edits * len(item)) if len(item) >= self.s.min_words else 0
+
     def candidates(self, words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Start words and item numbers of windows that share a key with an item."""
+        for size, keys, owners in self.short:
+            runs = shingles(words.hashes, size)
+            yield from _sharing(keys, owners, runs, np.arange(len(runs)))
         pairs = self.known[shingles(words.hashes, 2) >> np.uint64(42)]
         known = np.concatenate([[0], np.cumsum(pairs, dtype=np.int32)])
         padded = np.append(words.hashes, np.uint64(0))
@@ -118,10 +157,7 @@ class ItemIndex:
             if not len(starts):
                 continue
             for window_keys in self._keys(padded, starts, size):
-                low, high = np.searchsorted(keys, window_keys), np.searchsorted(keys, window_keys, side="right")
-                for w in np.flatnonzero(high > low):
-                    found = np.unique(owners[low[w] : high[w]])
-                    yield np.full(len(found), starts[w]), found
+                yield from _sharing(keys, owners, window_keys, starts)
 
 
 def closest_stretch(item: np.ndarray, words: np.ndarray) -> tuple[int, int, int]:
@@ -145,7 +181,7 @@ def closest_stretch(item: np.ndarray, words: np.ndarray) -> tuple[int, int, int]
 
 def _hits(texts: pa.Array, index: ItemIndex) -> Iterator[tuple[int, int, int, int]]:
     """Text, item, first word and edits of every place that nearly repeats an item."""
-    for words in words_of(pc.utf8_lower(texts), ALPHANUMERIC):
+    for words in _words(texts):
         pairs = list(index.candidates(words))
         if not pairs:
             continue
@@ -154,7 +190,7 @@ def _hits(texts: pa.Array, index: ItemIndex) -> Iterator[tuple[int, int, int, in
         done: dict[tuple[int, int], int] = {}
         for d, i, start in sorted(set(zip(document.tolist(), found.tolist(), starts.tolist()))):
             item = index.items[i]
-            allowed = int(index.s.max_edits * len(item))
+            allowed = index.allowed(item)
             if start < done.get((d, i), -1):
                 continue
             a = max(words.bounds[d], start - allowed - 1)
@@ -185,7 +221,7 @@ def find_contamination(
 
     ``docs`` needs ``doc_id`` and ``text``, ``items`` needs ``item_id`` and
     ``text``; other columns are ignored.  Words are runs of letters and digits,
-    lower-cased.  Returns a row per place: ``doc_id``, ``item_id``,
+    lower-cased, or single characters of scripts without spaces.  Returns a row per place: ``doc_id``, ``item_id``,
     ``first_word`` (from 0), ``item_words`` and ``edits``.
 
     Null and empty texts hold nothing and match nothing.  Repeated rows are

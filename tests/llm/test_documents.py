@@ -139,6 +139,15 @@ def test_contamination_at_the_limit_of_edits():
     assert sum((i, i) in found for i in range(len(items))) >= 0.99 * len(items)
 
 
+def test_contamination_by_short_and_unspaced_items():
+    items = ["哪一条河流是亚洲最长的河流", "แม่น้ำสายใดยาวที่สุด", "Name it twice", "yes no", "東京タワーの高さ", None, ""]
+    docs = ["abc哪一条河流是亚洲最长的河流？长江。", "x แม่น้ำสายใดยาวที่สุดในโลก", "then name IT twice, name it twice", "yes, or no", "no yes", "yes",
+            "no", "哪一条河流是非洲最长的河流", "東京タワーの高さは", None, "name it"]
+    index = contamination.ItemIndex(list(range(len(items))), pa.array(items), contamination.ContaminationSettings())
+    found = sorted((d, index.ids[i], first, edits) for d, i, first, edits in contamination._hits(pa.array(docs), index))
+    assert found == [(0, 0, 1, 0), (1, 1, 1, 0), (2, 2, 1, 0), (2, 2, 4, 0), (7, 0, 0, 1), (8, 4, 0, 0)]
+
+
 def test_quality_on_labels_kept_out_of_training(spark, data_dir, texts):
     folder = os.path.join(data_dir, "sf0.1")
     docs, labels = (spark.read.parquet(f"{folder}/{t}.parquet") for t in ("documents", "labels"))
