@@ -6,6 +6,10 @@ quality or toxic.  Expectation-maximisation estimates from the votes over all
 documents how often each voter is right, and so how likely each labelled
 document is bad.  These probabilities train a linear scorer over hashed words,
 which then judges every document.
+
+Toxic words of a language with few labelled documents are rare, and the linear
+scorer learns little from them.  A second scorer for toxicity alone adds up how much
+likelier a toxic document holds each telling word.  The worse verdict counts.
 """
 
 from __future__ import annotations
@@ -43,12 +47,16 @@ class QualitySettings:
     """``sample_rows`` bounds the labelled documents that train the scorer;
     votes are counted over all documents.  Words are hashed to ``1 << bits``
     slots, and a slot counts if its share of bad documents is ``deviations``
-    standard deviations off.  A document is rejected when its probability of
-    being bad exceeds ``reject_above``."""
+    standard deviations off.  For toxicity alone the bar is ``toxic_deviations``,
+    and the evidence of a text, divided by the root of its number of words, speaks
+    for a toxic one above ``toxic_evidence``.  A document is rejected when its
+    probability of being bad exceeds ``reject_above``."""
 
     sample_rows: int = 20_000
     bits: int = 20
     deviations: float = 4.5
+    toxic_deviations: float = 4.0
+    toxic_evidence: float = 0.7
     penalty: float = 3e-5
     steps: int = 1000
     reject_above: float = 0.5
@@ -117,8 +125,8 @@ def _feature_writer(bits: int):
                 keys = np.unique((owner << bits) | slots)
                 parts = np.split((keys & ((1 << bits) - 1)).astype(np.int32), np.searchsorted(keys >> bits, np.arange(1, len(votes))))
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(2).slice(first, len(votes)), pa.array([p.tobytes() for p in parts], pa.binary())],
-                    names=["bad", "slots"],
+                    [*(batch.column(c).slice(first, len(votes)) for c in (2, 3)), pa.array([p.tobytes() for p in parts], pa.binary())],
+                    names=["bad", "harmful", "slots"],
                 )
 
     return features
@@ -184,22 +192,38 @@ def fit_scorer(rows: list[np.ndarray], bad: np.ndarray, settings: QualitySetting
     return weights
 
 
-def _chances(texts: pa.Array, w: np.ndarray, bits: int) -> np.ndarray:
+def weigh_toxic_words(rows: list[np.ndarray], harmful: np.ndarray, settings: QualitySettings) -> np.ndarray:
+    """For each slot the log of how much likelier a toxic document holds it, 0 if it is not telling."""
+    if not len(rows):
+        return np.zeros(1 << settings.bits)
+    slots, owner = np.concatenate(rows), np.repeat(np.arange(len(rows)), [len(r) for r in rows])
+    seen, share = np.bincount(slots, minlength=1 << settings.bits), np.clip(harmful.mean(), 0.001, 0.999)
+    toxic = np.bincount(slots, harmful[owner], 1 << settings.bits)
+    telling = (seen > 1) & (toxic - share * seen > settings.toxic_deviations * np.sqrt(seen * share * (1 - share)))
+    when_toxic = (toxic + 0.5 * share) / (harmful.sum() + 0.5)
+    when_clean = (seen - toxic + 0.5 * (1 - share)) / ((1 - harmful).sum() + 0.5)
+    return np.where(telling, np.log(when_toxic / when_clean), 0.0)
+
+
+def _chances(texts: pa.Array, weights: tuple[np.ndarray, np.ndarray], settings: QualitySettings) -> np.ndarray:
     """Probability of each text being bad."""
+    (w, toxic), bits = weights, settings.bits
     out = [np.zeros(0)]
     for _, votes, hashes, bounds in _signals(texts):
         owner, slots = _features(votes, hashes, bounds, bits)
-        weighty = w[slots] != 0
+        weighty = (w[slots] != 0) | (toxic[slots] != 0)
         keys = np.unique((owner[weighty] << bits) | slots[weighty])
         margin = np.bincount(keys >> bits, w[keys & ((1 << bits) - 1)], len(votes)) + w[-1]
+        evidence = np.bincount(keys >> bits, toxic[keys & ((1 << bits) - 1)], len(votes)) / np.sqrt(np.diff(bounds) + 5)
+        margin = np.maximum(margin, 10 * (evidence - settings.toxic_evidence))
         out.append(1 / (1 + np.exp(-np.clip(margin, -30, 30))))
     return np.concatenate(out)
 
 
 def train_quality_scorer(
     spark: SparkSession, docs: DataFrame, labels: DataFrame, settings: QualitySettings = QualitySettings()
-) -> np.ndarray:
-    """Weights of the scorer, from the votes on all documents and a sample of the labelled ones.
+) -> tuple[np.ndarray, np.ndarray]:
+    """Weights of both scorers, from the votes on all documents and a sample of the labelled ones.
 
     ``labels`` has ``doc_id``, ``quality`` (1 good, 0 bad) and ``toxic`` (1 bad);
     either can be null.  Repeated labels of a document count once, the worst.
@@ -223,21 +247,22 @@ def train_quality_scorer(
     known = ((quality >= 0) | (toxic >= 0)).ravel()
     share = min(1.0, settings.sample_rows / max(1.0, counts[known].sum()))
     chances = [
-        F.struct(F.lit(int(v)).alias("votes"), F.lit(int(q)).alias("low"), F.lit(int(t)).alias("toxic"), F.lit(float(b)).alias("bad"))
-        for v, q, t, b in zip(patterns["votes"][known], quality[known, 0], toxic[known, 0], bad[known])
+        F.struct(F.lit(int(v)).alias("votes"), F.lit(int(q)).alias("low"), F.lit(int(t)).alias("toxic"), F.lit(float(b)).alias("bad"), F.lit(float(h)).alias("harmful"))
+        for v, q, t, b, h in zip(patterns["votes"][known], quality[known, 0], toxic[known, 0], bad[known], harmful[known])
     ]
     if not chances:
-        return fit_scorer([], np.zeros(0), settings)
+        return fit_scorer([], np.zeros(0), settings), weigh_toxic_words([], np.zeros(0), settings)
     table = spark.range(1).select(F.inline(F.array(*chances)))
     drawn = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < int(share * (1 << 30))
     sample = votes.where("quality is not null or toxic is not null").where(drawn).select(
         "doc_id", "votes", F.coalesce(1 - F.col("quality"), F.lit(-1)).alias("low"), F.coalesce("toxic", F.lit(-1)).alias("toxic")
     )
-    sample = sample.join(F.broadcast(table), ["votes", "low", "toxic"]).select("doc_id", "bad")
-    rows = texts.join(sample, "doc_id").select("doc_id", "text", "bad")
-    rows = rows.mapInArrow(_feature_writer(settings.bits), "bad double, slots binary").toArrow()
+    sample = sample.join(F.broadcast(table), ["votes", "low", "toxic"]).select("doc_id", "bad", "harmful")
+    rows = texts.join(sample, "doc_id").select("doc_id", "text", "bad", "harmful")
+    rows = rows.mapInArrow(_feature_writer(settings.bits), "bad double, harmful double, slots binary").toArrow()
     slots = [np.frombuffer(x.as_buffer(), dtype=np.int32) for x in rows.column("slots")]
-    return fit_scorer(slots, rows.column("bad").to_numpy(), settings)
+    harmful = weigh_toxic_words(slots, rows.column("harmful").to_numpy(), settings)
+    return fit_scorer(slots, rows.column("bad").to_numpy(), settings), harmful
 
 
 def judge_quality(
@@ -254,7 +279,7 @@ def judge_quality(
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            chance = _chances(batch.column(1), weights.value, settings.bits)
+            chance = _chances(batch.column(1), weights.value, settings)
             columns = [batch.column(0), pa.array(chance), pa.array(chance <= settings.reject_above)]
             yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "bad_score", "kept"])
 
@@ -270,7 +295,7 @@ def drop_bad_documents(
 
     def keep(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.filter(pa.array(_chances(batch.column("text"), weights.value, settings.bits) <= settings.reject_above))
+            yield batch.filter(pa.array(_chances(batch.column("text"), weights.value, settings) <= settings.reject_above))
 
     return docs.mapInArrow(keep, docs.schema)
 

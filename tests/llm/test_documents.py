@@ -156,6 +156,9 @@ def test_quality_on_labels_kept_out_of_training(spark, data_dir, texts):
     clean = counts[1, 0, True], counts.get((1, 0, False), 0)
     junk = counts[0, 0, False], counts.get((0, 0, True), 0)
     assert clean[0] >= 0.99 * sum(clean) and junk[0] >= 0.95 * sum(junk)
+    toxic = judged.where("toxic = 1").join(docs.select("doc_id", "lang"), "doc_id").groupBy("lang")
+    found = {r.lang: r.found for r in toxic.agg(F.avg((~F.col("kept")).cast("int")).alias("found")).collect()}
+    assert len(found) == 4 and min(found.values()) >= 0.8, found
     assert quality.judge_quality(spark, texts, labels.limit(0)).where("kept").count() == texts.count()
     assert quality.drop_bad_documents(spark, texts, labels.limit(0)).columns == texts.columns
 
