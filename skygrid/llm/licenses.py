@@ -2,8 +2,9 @@
 
 Two searches run over every whole text.  Phrases are found where their words
 stand one after another.  Licence templates are found by an exact set
-similarity join: a text block (a line) matches a template when it holds a given
-share of the template's distinct words.  Words are ordered by how many
+similarity join: a text block matches a template when it holds a given share of
+the template's distinct words.  A block is a line or, as notices wrap, a stretch of
+words across lines that is little longer than the template.  Words are ordered by how many
 documents hold them, rarest first, so that a block can only match a template if
 it holds one of the template's few rarest words (prefix filter), has enough
 words (length filter), and has enough words left after the first common one
@@ -56,11 +57,15 @@ class Template:
     label: str
     words: tuple[str, ...]
     needed: int
+    span: int
 
 
 def _templates(notices: list[tuple[str, str]], share: float) -> list[Template]:
-    sets = [(label, {w for w in re.split("[^0-9a-z]+", notice.lower()) if w}) for label, notice in notices]
-    return [Template(label, tuple(sorted(words)), math.ceil(share * len(words))) for label, words in sets]
+    lists = [(label, [w for w in re.split("[^0-9a-z]+", notice.lower()) if w]) for label, notice in notices]
+    return [
+        Template(label, tuple(sorted(set(words))), math.ceil(share * len(set(words))), math.ceil(len(words) / share))
+        for label, words in lists
+    ]
 
 
 def _places(words: Column, lowered: Column, phrase: str) -> Column:
@@ -80,7 +85,8 @@ def _places(words: Column, lowered: Column, phrase: str) -> Column:
 
 def _read_texts(docs: DataFrame, phrases: dict[str, str], templates: list[Template]) -> DataFrame:
     """One pass over the texts: word counts, phrase places and, where a text has
-    enough words of some template, the template words of each of its lines."""
+    enough words of some template, the template words of each of its lines and
+    overlapping runs of its words, one of which holds any stretch of a template's span."""
     vocabulary = _strings(sorted({w for t in templates for w in t.words}))
     text = F.coalesce("text", F.lit(""))
     rows = docs.select(
@@ -90,7 +96,7 @@ def _read_texts(docs: DataFrame, phrases: dict[str, str], templates: list[Templa
     rows = rows.withColumn("words", _words(F.col("text")))
     words = F.col("words")
     rows = rows.select(
-        "doc_id", "text_hash", "text_length", "text",
+        "doc_id", "text_hash", "text_length", "text", "words",
         F.size(words).alias("size"),
         (F.get(words, F.lit(0)) == "").cast("int").alias("lead"),
         (F.element_at(words, -1) == "").cast("int").alias("trail"),
@@ -101,7 +107,9 @@ def _read_texts(docs: DataFrame, phrases: dict[str, str], templates: list[Templa
     for t in templates:
         enough = enough | (F.size(F.array_intersect("held", _strings(list(t.words)))) >= t.needed)
     lines = F.transform(F.split("text", "\n"), lambda line: F.array_intersect(vocabulary, _words(line)))
-    return rows.withColumn("lines", F.when(enough, lines)).drop("text")
+    span = max((t.span for t in templates), default=1)
+    runs = F.transform(F.sequence(F.lit(1), F.size("words"), F.lit(span)), lambda at: F.slice("words", at, 2 * span))
+    return rows.withColumn("lines", F.when(enough, lines)).withColumn("runs", F.when(enough, runs)).drop("text", "words")
 
 
 def _index(spark: SparkSession, templates: list[Template], rank: dict[str, int]) -> DataFrame:
@@ -110,16 +118,17 @@ def _index(spark: SparkSession, templates: list[Template], rank: dict[str, int])
     for t in templates:
         words = sorted(t.words, key=rank.get)
         for place, word in enumerate(words[: len(words) - t.needed + 1]):
-            entries.append(F.struct(F.lit(word), F.lit(t.label), F.lit(place), F.lit(t.needed), _strings(words)))
-    return spark.range(1).select(F.inline(F.array(*entries)).alias("word", "label", "place", "needed", "template"))
+            entries.append(F.struct(F.lit(word), F.lit(t.label), F.lit(place), F.lit(t.needed), F.lit(t.span), _strings(words)))
+    return spark.range(1).select(F.inline(F.array(*entries)).alias("word", "label", "place", "needed", "span", "template"))
 
 
 def template_matches(spark: SparkSession, texts: DataFrame, templates: list[Template]) -> DataFrame:
-    """Joins lines with the templates that they hold.
+    """Joins lines and stretches across lines with the templates that they hold.
 
-    ``texts`` has a text's key and in ``held`` and ``lines`` the template words
-    of the text and of its lines.  Returns a row per distinct text with a match: its
-    key, ``found`` (labels) and ``score`` (largest share of a template in a line).
+    ``texts`` has a text's key, in ``held`` and ``lines`` the template words of the
+    text and of its lines, and in ``runs`` its words in order.  Returns a row per
+    distinct text with a match: its key, ``found`` (labels) and ``score`` (largest
+    share of a template in a block).
     """
     frequency = texts.select(F.explode("held").alias("word")).groupBy("word").agg(F.count("*").alias("n"))
     counted = {r["word"]: r["n"] for r in frequency.collect()}
@@ -127,13 +136,20 @@ def template_matches(spark: SparkSession, texts: DataFrame, templates: list[Temp
     index = F.broadcast(_index(spark, templates, {w: i for i, w in enumerate(ordered)}))
 
     key = ["text_hash", "text_length"]
-    lines = texts.where("lines is not null").select(*key, F.explode("lines").alias("line"))
-    lines = lines.select(*key, F.array_intersect(_strings(ordered), "line").alias("line"))
-    words = lines.select(*key, "line", F.posexplode("line").alias("at", "word"))
+    whole = F.transform("lines", lambda line: F.struct(line.alias("line"), F.lit(None).cast("array<string>").alias("run")))
+    wrapped = F.transform("runs", lambda run: F.struct(run.alias("line"), run.alias("run")))
+    lines = texts.where("lines is not null").select(*key, F.inline(F.concat(whole, wrapped)))
+    lines = lines.select(*key, F.array_intersect(_strings(ordered), "line").alias("line"), "run")
+    words = lines.select(*key, "line", "run", F.posexplode("line").alias("at", "word"))
     left = F.least(F.size("template") - F.col("place"), F.size("line") - F.col("at"))
     pairs = words.join(index, "word").where((F.size("line") >= F.col("needed")) & (left >= F.col("needed")))
     shared = F.size(F.array_intersect("template", "line"))
     found = pairs.withColumn("shared", shared).where("shared >= needed")
+    stretches = F.transform(
+        F.sequence(F.lit(1), F.size("run")), lambda at: F.size(F.array_intersect("template", F.slice("run", at, F.col("span"))))
+    )
+    found = found.withColumn("shared", F.when(F.col("run").isNull(), F.col("shared")).otherwise(F.array_max(stretches)))
+    found = found.where("shared >= needed")
     return found.groupBy(*key).agg(
         F.collect_set("label").alias("found"), F.max(F.col("shared") / F.size("template")).alias("score")
     )
@@ -153,8 +169,8 @@ def scan_licenses(
     ``first_word`` and ``last_word`` (smallest and largest start of a phrase in
     words from 0, else null), ``base_labels`` (of phrases), ``labels`` (of
     phrases and notices; both distinct, sorted and comma-joined) and
-    ``score`` (largest share of a notice's words found in a line, 0 if none
-    reaches ``share``).  A null text is treated as empty.
+    ``score`` (largest share of a notice's words found in a line or a stretch
+    across lines, 0 if none reaches ``share``).  A null text is treated as empty.
     """
     templates = _templates(notices, share)
     texts = stored(spark, _read_texts(docs, phrases, templates), "license-words")

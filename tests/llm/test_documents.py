@@ -100,6 +100,20 @@ def test_word_search_of_licenses(spark, texts):
     assert licenses.scan_licenses(spark, texts).count() == texts.count()
 
 
+def test_licenses_of_wrapped_notices(spark):
+    bsd = """# Redistribution and use in source and binary forms, with or without
+# modification, are permitted provided that the following conditions are met:"""
+    mpl = """ * This Source Code Form is subject to the terms of the Mozilla Public
+ * License, v. 2.0. If a copy of the MPL was not distributed with this file"""
+    filler = "\n".join(f"word{i} and more" for i in range(40))
+    apart = "Released\n" + filler + "\nunder the MIT\n" + filler + "\nLicense"
+    made = [(1, bsd), (2, mpl), (3, f"{filler}\n{bsd}\n{filler}\n{mpl}"), (4, apart), (5, "Released\nunder\nthe\nMIT\nLicense")]
+    rows = licenses.scan_licenses(spark, spark.createDataFrame(made, "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.labels, r.score) for r in rows} == {
+        1: ("bsd", 1.0), 2: ("mpl", 1.0), 3: ("bsd,mpl", 1.0), 4: ("", 0.0), 5: ("mit", 1.0)
+    }
+
+
 def test_contamination_finds_edited_items(spark, texts):
     draw = random.Random(2)
     vocabulary = [f"v{i}" for i in range(3000)]
