@@ -43,6 +43,8 @@ def word_classes(separators: bytes, punctuation: bytes = b"", glue: bytes = b"")
 
 
 LOWER = _lower_table()
+#: Words are runs of ASCII letters and all characters beyond ASCII.
+LETTERS = word_classes(bytes(b for b in range(128) if not chr(b).isalpha()))
 BLANKS = b" \t\n\x0b\x0c\r"
 #: Words are what stands between ASCII white space.
 WHITE_SPACE = word_classes(BLANKS)
@@ -139,6 +141,15 @@ def _chunk(data: np.ndarray, offsets: np.ndarray, first: int, classes: np.ndarra
     return Words(first, hashes, np.searchsorted(starts, offsets), starts, ends, data, offsets)
 
 
+def spelled(words: Words) -> pa.LargeStringArray:
+    """The words themselves, lower-cased in A-Z, one string for each."""
+    lengths = words.ends - words.starts
+    offsets = np.concatenate([[0], np.cumsum(lengths)])
+    inside = np.repeat(words.starts - offsets[:-1], lengths)
+    inside += np.arange(len(inside))
+    return pa.LargeStringArray.from_buffers(len(lengths), pa.py_buffer(offsets), pa.py_buffer(LOWER[words.data[inside]]))
+
+
 def shingles(hashes: np.ndarray, length: int) -> np.ndarray:
     """Hash of every run of ``length`` consecutive words."""
     if len(hashes) < length:
