@@ -59,7 +59,7 @@ def corpus(spark):
 
 def test_odd_texts(spark, corpus, texts):
     docs, labels = corpus
-    odd = texts.select("doc_id", "text").unionAll(docs.select("doc_id", "text"))
+    odd = texts.select((F.col("doc_id") + 2000).alias("doc_id"), "text").unionAll(docs.select("doc_id", "text"))
     odd = odd.unionAll(spark.createDataFrame([(1000, "w " * 50_000 + "zonk"), (1001, "ZONK. BLARG!")], odd.schema))
     found = score_toxicity(spark, odd, labels).collect()
     assert len(found) == odd.count()
@@ -67,7 +67,7 @@ def test_odd_texts(spark, corpus, texts):
     assert all(r.held_out == (r.doc_id is not None and zlib.crc32(str(r.doc_id).encode()) % 5 == 0) for r in found)
     by_id = {r.doc_id: r for r in found}
     assert by_id[1001].predicted == 1 and by_id[1001].evidence[0].toxic == 1
-    assert all(by_id[i].predicted == 0 for i in (3, 4, 5, 6, None))
+    assert all(by_id[i].predicted == 0 for i in (2003, 2004, 2005, 2006, None))
 
 
 def test_nothing_to_learn_from(spark, corpus):
