@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from skygrid.session import scratch_dir
 from skygrid.sources.tables import read_table
 
-__all__ = ["groups_of", "read_table", "stored"]
+__all__ = ["groups_of", "packed", "read_table", "stored", "unpacked"]
 
 
 def stored(spark: SparkSession, df: DataFrame, purpose: str) -> DataFrame:
@@ -24,6 +25,19 @@ def stored(spark: SparkSession, df: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def packed(values: np.ndarray) -> bytes:
+    """Compressed bytes, one byte plane after another, as high bytes are mostly equal."""
+    planes = np.ascontiguousarray(values.view(np.uint8).reshape(-1, values.itemsize).T).tobytes()
+    return len(planes).to_bytes(8, "little") + pa.compress(planes, codec="zstd", asbytes=True)
+
+
+def unpacked(data: bytes, kind: type) -> np.ndarray:
+    """The values that :func:`packed` was given."""
+    size = int.from_bytes(data[:8], "little")
+    planes = np.frombuffer(pa.decompress(data[8:], size, codec="zstd", asbytes=True), dtype=np.uint8)
+    return np.ascontiguousarray(planes.reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
+
+
 def groups_of(batches: Iterable[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:
     """Splits batches that are sorted by ``keys`` into one table per key."""
     held: list[pa.RecordBatch] = []
