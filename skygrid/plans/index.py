@@ -2,10 +2,11 @@
 
 Layout under the index path::
 
-    data/<root>/cell_id=<id>/part-*.parquet   rows of each cell, all columns
+    data/root=<id>/cell_id=<id>/part-*.parquet   rows of each cell, all columns
     meta/v=<version>/                          one row: N, coordinate and
                                                tie-break columns, row schema,
-                                               live data roots, frozen cuts
+                                               live data roots, frozen cuts, and
+                                               the first live root of rewritten cells
     manifest/v=<version>/                      one bounding box per non-empty cell
 
 A build writes the cells, then the meta row, then the manifest; the manifest
@@ -23,7 +24,7 @@ import json
 import math
 import uuid
 from collections.abc import Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -33,7 +34,7 @@ from skygrid.functions.geometry import boxes_meet, in_rect, valid_position
 from skygrid.operators.partition import Grid, grid_partition, route_by_starts
 from skygrid.operators.rank import ROW_POS, with_row_position
 from skygrid.schemas import MANIFEST_COLUMNS, MANIFEST_SCHEMA
-from skygrid.session import existing_children, is_committed, list_children, path_exists
+from skygrid.session import is_committed, list_children, matching_paths, path_exists, stored
 
 # Rows per stored file; large cells are spread over several files.
 ROWS_PER_FILE = 2_000_000
@@ -53,6 +54,7 @@ META_SCHEMA = T.StructType([
         T.StructField("cell_start", T.DoubleType()),
     ]))),
     T.StructField("stream_batches", T.MapType(T.StringType(), T.LongType())),
+    T.StructField("first_roots", T.MapType(T.LongType(), T.IntegerType())),
 ])
 
 
@@ -71,6 +73,8 @@ class GridIndex:
     roots: list[str]
     cuts: list[tuple[int, int, float, float]]
     stream_batches: dict[str, int] = field(default_factory=dict)
+    # Place in ``roots`` from which a rewritten cell is read; older roots hold what it replaced.
+    first_roots: dict[int, int] = field(default_factory=dict)
     _manifest_rows: list | None = field(default=None, repr=False, compare=False)
 
     @property
@@ -99,25 +103,20 @@ class GridIndex:
 
         Only the chosen cells' folders are listed and read, so the cost follows
         the number of candidates, not N^2; the id list is also kept as a
-        partition filter.
+        partition filter.  However many appends there were, this is one scan.
         """
-        frames = []
-        for root in self.roots:
-            reader = self.spark.read.schema(self.stored_schema)
-            if cell_ids is None:
-                frames.append(reader.parquet(root))
-                continue
-            # List and read only the chosen cells' folders of this root.
-            paths = existing_children(self.spark, root, [f"cell_id={int(c)}" for c in cell_ids])
-            if paths:
-                df = reader.option("basePath", root).parquet(*paths)
-                frames.append(df.where(F.col("cell_id").isin([int(c) for c in cell_ids])))
-        if not frames:
+        names = ["cell_id=*"] if cell_ids is None else [f"cell_id={int(c)}" for c in cell_ids]
+        order = {root.rsplit("/", 1)[-1]: k for k, root in enumerate(self.roots)}
+        paths = []
+        for path in matching_paths(self.spark, f"{self.path.rstrip('/')}/data", list(order), names):
+            root, cell = path.rstrip("/").split("/")[-2:]
+            if order[root] >= self.first_roots.get(int(cell.split("=")[1]), 0):
+                paths.append(path)
+        if not paths:
             return self.spark.createDataFrame([], self.stored_schema)
-        out = frames[0]
-        for f in frames[1:]:
-            out = out.unionByName(f)
-        return out
+        reader = self.spark.read.schema(self.stored_schema).option("basePath", f"{self.path.rstrip('/')}/data")
+        rows = reader.parquet(*paths)
+        return rows if cell_ids is None else rows.where(F.col("cell_id").isin([int(c) for c in cell_ids]))
 
     def candidate_cells(self, min_decl, max_decl, min_ra, max_ra) -> list[int]:
         """Ids of the cells whose box meets the rectangle, edges included.
@@ -168,6 +167,11 @@ def _version_path(path: str, kind: str, version: int) -> str:
     return f"{path.rstrip('/')}/{kind}/v={version:08d}"
 
 
+def new_root(path: str) -> str:
+    """A fresh folder for cells under an index path."""
+    return f"{path.rstrip('/')}/data/root={uuid.uuid4().hex}"
+
+
 def _versions(spark: SparkSession, path: str, kind: str) -> list[int]:
     out = []
     for name in list_children(spark, f"{path.rstrip('/')}/{kind}"):
@@ -195,7 +199,7 @@ def open_index(spark: SparkSession, path: str) -> GridIndex:
         list(meta["tie_cols"]), T.StructType.fromJson(json.loads(meta["row_schema"])),
         list(meta["roots"]),
         [(c["cell_id"], c["band"], c["band_start"], c["cell_start"]) for c in meta["cuts"]],
-        dict(meta["stream_batches"] or {}),
+        dict(meta["stream_batches"] or {}), dict(meta["first_roots"] or {}),
     )
 
 
@@ -249,18 +253,18 @@ def _next_version(spark: SparkSession, path: str) -> int:
 
 
 def _build(df: DataFrame, path: str, n_parts: int, decl: str, ra: str, tie_cols: Sequence[str],
-           unique: bool, rows_per_file: int) -> GridIndex:
+           unique: bool, rows_per_file: int, ties: Sequence[str] = (),
+           stream_batches: dict[str, int] | None = None) -> GridIndex:
     spark = df.sparkSession
     row_schema = df.schema
     valid = df.where(valid_position(ra, decl))
     source = valid if unique else with_row_position(valid)
-    celled, grid = grid_partition(source, decl, ra, list(tie_cols), n_parts, unique=unique)
-    stored = celled.drop("band", ROW_POS)
-    root = f"{path.rstrip('/')}/data/{uuid.uuid4().hex}"
+    celled, grid = grid_partition(source, decl, ra, list(ties or tie_cols), n_parts, unique=unique)
+    root = new_root(path)
     max_cell = max(grid.cell_sizes().values(), default=0)
-    write_cells(stored, root, decl, tie_cols, max_cell, grid.total, rows_per_file)
+    write_cells(celled.drop("band", ROW_POS), root, decl, tie_cols, max_cell, grid.total, rows_per_file)
     index = GridIndex(spark, path, 0, n_parts, decl, ra, list(tie_cols), row_schema, [root],
-                      _cut_list(grid))
+                      _cut_list(grid), dict(stream_batches or {}))
     manifest = cell_bounds(index.stored_rows(), decl, ra)
     version = _next_version(spark, path)
     _commit(spark, path, version, _meta_row(index, version), manifest)
@@ -278,7 +282,7 @@ def _meta_row(index: GridIndex, version: int) -> dict:
         "roots": list(index.roots),
         "cuts": [{"cell_id": c, "band": b, "band_start": bs, "cell_start": cs}
                  for c, b, bs, cs in index.cuts],
-        "stream_batches": dict(index.stream_batches),
+        "stream_batches": dict(index.stream_batches), "first_roots": dict(index.first_roots),
     }
 
 
@@ -333,7 +337,7 @@ def append_to_index(index: GridIndex, new_rows: DataFrame, rows_per_file: int =
     cols = [f.name for f in index.row_schema.fields]
     fresh = new_rows.select(*cols).where(valid_position(index.ra, index.decl))
     routed = index.route(fresh)
-    root = f"{index.path.rstrip('/')}/data/{uuid.uuid4().hex}"
+    root = new_root(index.path)
     cells = routed.groupBy("cell_id").count()
     largest, total = (n or 0 for n in cells.agg(F.max("count"), F.sum("count")).first())
     write_cells(routed, root, index.decl, index.tie_cols, largest, total, rows_per_file)
@@ -342,7 +346,7 @@ def append_to_index(index: GridIndex, new_rows: DataFrame, rows_per_file: int =
     version = _next_version(spark, index.path)
     grown = GridIndex(spark, index.path, version, index.n_parts, index.decl, index.ra, index.tie_cols,
                       index.row_schema, index.roots + [root], index.cuts,
-                      index.stream_batches | ({} if stream_batch is None else {stream: stream_batch}))
+                      index.stream_batches | ({} if stream_batch is None else {stream: stream_batch}), index.first_roots)
     _commit(spark, index.path, version, _meta_row(grown, version), merged)
     return open_index(spark, index.path)
 
@@ -356,6 +360,62 @@ def merge_bounds(old: DataFrame, added: DataFrame) -> DataFrame:
     )
 
 
+def rewrite_cells(index: GridIndex, rows: DataFrame, cell_ids: Sequence[int],
+                  rows_per_file: int = ROWS_PER_FILE) -> GridIndex:
+    """Replaces the whole content of some cells by ``rows``, which carry ``cell_id``.
+
+    The rows go to a new data root, and the new version reads these cells from there on.
+    Other cells and all cut points stay as they are.  Readers see the old version until the
+    new manifest is written, and an attempt that stops before that changes nothing.
+    """
+    spark, cells = index.spark, [int(c) for c in cell_ids]
+    mine = F.col("cell_id").isin(cells)
+    largest, total = (n or 0 for n in index.manifest().where(mine).agg(F.max("n_rows"), F.sum("n_rows")).first())
+    root = new_root(index.path)
+    write_cells(rows, root, index.decl, index.tie_cols, largest, total, rows_per_file)
+    fresh = cell_bounds(spark.read.schema(index.stored_schema).parquet(root), index.decl, index.ra)
+    version = _next_version(spark, index.path)
+    changed = replace(index, version=version, roots=index.roots + [root], _manifest_rows=None,
+                      first_roots=index.first_roots | {c: len(index.roots) for c in cells})
+    _commit(spark, index.path, version, _meta_row(changed, version), index.manifest().where(~mine).unionByName(fresh))
+    return open_index(spark, index.path)
+
+
+def keep_latest_versions(index: GridIndex, key: str, version: str) -> GridIndex:
+    """Removes rows whose ``key`` has a row with a greater ``version`` in any cell.
+
+    Only cells that hold such rows are rewritten.  Returns the index unchanged when there are none.
+    """
+    slim = index.stored_rows().select(key, version, "cell_id")
+    several = slim.groupBy(key).agg(F.min(version).alias("_oldest"), F.max(version).alias("_latest"))
+    several = stored(several.where("_oldest < _latest").select(key, "_latest"), "several-versions")
+    outdated = slim.join(several, key).where(F.col(version) < F.col("_latest"))
+    cells = [r["cell_id"] for r in outdated.select("cell_id").distinct().collect()]
+    if not cells:
+        return index
+    rows = index.stored_rows(cells).join(several, key, "left")
+    kept = rows.where(F.col("_latest").isNull() | (F.col(version) >= F.col("_latest"))).drop("_latest")
+    return rewrite_cells(index, kept.select(*index.stored_schema.names), cells)
+
+
+def compact_cells(index: GridIndex, cell_ids: Sequence[int] | None = None) -> GridIndex:
+    """Rewrites cells (all by default) that appends left in many small files; answers stay the same."""
+    cells = [r["cell_id"] for r in index.manifest().select("cell_id").collect()] if cell_ids is None else list(cell_ids)
+    return rewrite_cells(index, index.stored_rows(cells), cells) if cells else index
+
+
+def rebalance(index: GridIndex, rows_per_file: int = ROWS_PER_FILE) -> GridIndex:
+    """Recuts an index from its own rows, so that its cells hold near-equal shares again.
+
+    Rows with equal coordinates are ordered by the index's tie-break columns, then by the
+    other coordinate.  The new version has cut points of its own, by which later
+    appends are routed; the old version stays readable until it is complete.
+    """
+    rows = index.stored_rows().drop("cell_id")
+    return _build(rows, index.path, index.n_parts, index.decl, index.ra, index.tie_cols, False, rows_per_file,
+                  ties=[*index.tie_cols, index.ra, index.decl], stream_batches=index.stream_batches)
+
+
 def export_rows(df: DataFrame, out: str) -> None:
     """Writes rows as headerless, unquoted comma-separated text with ``NULL``
     for missing values.  An empty result still creates the folder."""

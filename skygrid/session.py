@@ -69,12 +69,12 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in fs.listStatus(jpath))
 
 
-def existing_children(spark: SparkSession, folder: str, names: list[str]) -> list[str]:
-    """Paths of the named entries of a folder that exist, found with one glob
-    listing of just those names."""
-    if not names:
+def matching_paths(spark: SparkSession, folder: str, *levels: list[str]) -> list[str]:
+    """Paths under a folder whose parts are among the names given for each level, found
+    with one glob listing; a name may hold wildcards."""
+    if not all(levels):
         return []
-    fs, jpath = _fs_path(spark, f"{folder.rstrip('/')}/{{{','.join(names)}}}")
+    fs, jpath = _fs_path(spark, "/".join([folder.rstrip("/"), *[f"{{{','.join(names)}}}" for names in levels]]))
     found = fs.globStatus(jpath)
     return sorted(str(status.getPath().toString()) for status in (found or []))
 
