@@ -163,8 +163,9 @@ def boxes_meeting_boxes(left: DataFrame, right: DataFrame, left_cols: Sequence[s
 
 
 def pairs_within(left: DataFrame, right: DataFrame, left_pos: tuple[str, str], right_pos: tuple[str, str],
-                 half_width: float) -> DataFrame:
-    """Pairs with |decl_l - decl_r| <= w and |ra_l - ra_r| <= w (flat, no wrap).
+                 half_width: float, equal: Sequence[str] = ()) -> DataFrame:
+    """Pairs with |decl_l - decl_r| <= w and |ra_l - ra_r| <= w (flat, no wrap)
+    that also agree in the ``equal`` columns.
 
     Cells of size 2w on both axes; each left point is listed in the cells its
     box meets (at most 2 x 2), each right point in its own cell.  The cell
@@ -181,6 +182,6 @@ def pairs_within(left: DataFrame, right: DataFrame, left_pos: tuple[str, str], r
     lx = left.withColumn("_cd", F.explode(F.sequence(cell(F.col(ld) - pad), cell(F.col(ld) + pad)))) \
         .withColumn("_cr", F.explode(F.sequence(cell(F.col(lr) - pad), cell(F.col(lr) + pad))))
     rx = right.withColumn("_cd", cell(F.col(rd))).withColumn("_cr", cell(F.col(rr)))
-    joined = lx.join(rx, ["_cd", "_cr"])
+    joined = lx.join(rx, ["_cd", "_cr", *equal])
     close = (F.abs(F.col(ld) - F.col(rd)) <= half_width) & (F.abs(F.col(lr) - F.col(rr)) <= half_width)
     return joined.where(close).drop("_cd", "_cr")

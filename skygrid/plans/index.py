@@ -115,7 +115,7 @@ class GridIndex:
         if not paths:
             return self.spark.createDataFrame([], self.stored_schema)
         reader = self.spark.read.schema(self.stored_schema).option("basePath", f"{self.path.rstrip('/')}/data")
-        rows = reader.parquet(*paths)
+        rows = reader.parquet(*paths).select(*self.stored_schema.names)
         return rows if cell_ids is None else rows.where(F.col("cell_id").isin([int(c) for c in cell_ids]))
 
     def candidate_cells(self, min_decl, max_decl, min_ra, max_ra) -> list[int]:
