@@ -10,7 +10,7 @@ which the rank layer finds without sorting the table (see ``rank``).
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Window
@@ -69,11 +69,14 @@ def split_at_rank(df: DataFrame, order_cols: Sequence[str], x: int, out: str = "
     return assign_by_cuts(pos, layout, {(): [first_high]}, out).drop(ROW_POS)
 
 
-def median_split(df: DataFrame, order_cols: Sequence[str], out: str = "part_id", **kw) -> DataFrame:
+def median_split(df: DataFrame, order_cols: Sequence[str], out: str = "part_id",
+                 report: Callable[[list[int]], None] | None = None, **kw) -> DataFrame:
     """Two key-ordered halves; the lower holds ``floor(n / 2)`` rows,
-    so a single row is in the upper."""
+    so a single row is in the upper.  ``report`` is told both sizes."""
     pos = with_row_position(df)
     layout = plan_ranking(pos, order_cols, **kw)
+    if report:
+        report(part_sizes(layout.total, 2))
     if layout.total < 2:
         return pos.withColumn(out, F.lit(1).cast("long")).drop(ROW_POS)
     middle = layout.total // 2 + 1

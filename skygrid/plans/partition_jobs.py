@@ -9,6 +9,8 @@ the same results as plain window queries over the tables, for testing.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +28,8 @@ from skygrid.operators.tree import NODE, leaf_boxes, median_tree
 from skygrid.plans.index import cell_bounds
 from skygrid.sources.tables import read_detections, read_table, valid_detections
 
+LOG = logging.getLogger(__name__)
+
 DECL_ORDER = ["decl", "sourceId", "procHistoryId"]
 RA_ORDER = ["ra", "sourceId", "procHistoryId"]
 TIE = ["sourceId", "procHistoryId"]
@@ -43,9 +47,14 @@ def _parts(df: DataFrame) -> DataFrame:
     return df.select("sourceId", "procHistoryId", "decl", F.col("part_id").cast("long"))
 
 
+def report_sizes(sizes: list[int]) -> None:
+    """Logs the number of parts and their row counts, which the split knows before it reads the rows."""
+    LOG.info("%d parts of %s rows", len(sizes), sizes)
+
+
 def split_catalog_in_two(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Two declination-ordered halves; the lower holds floor(n/2) rows."""
-    return _parts(median_split(valid_detections(spark, sf_dir), DECL_ORDER))
+    """Two declination-ordered halves; the lower holds floor(n/2) rows.  Logs both sizes."""
+    return _parts(median_split(valid_detections(spark, sf_dir), DECL_ORDER, report=report_sizes))
 
 
 SPLIT_CATALOG_IN_TWO_SQL = f"""SELECT sourceId, procHistoryId, decl,
@@ -53,8 +62,9 @@ SPLIT_CATALOG_IN_TWO_SQL = f"""SELECT sourceId, procHistoryId, decl,
 
 
 def split_catalog_in_n(spark: SparkSession, sf_dir: str, n_parts: int = 10) -> DataFrame:
-    """N declination-ordered parts whose sizes differ by at most one."""
-    parted, _ = equi_depth_partition(valid_detections(spark, sf_dir), DECL_ORDER, n_parts)
+    """N declination-ordered parts whose sizes differ by at most one.  Logs the size of each."""
+    parted, split = equi_depth_partition(valid_detections(spark, sf_dir), DECL_ORDER, n_parts)
+    report_sizes(split.sizes())
     return _parts(parted)
 
 

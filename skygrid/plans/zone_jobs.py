@@ -14,18 +14,17 @@ from pyspark.sql import functions as F
 
 from skygrid.functions.geometry import box_within, boxes_meet, in_rect
 from skygrid.operators.dedupe import dedupe_rows
-from skygrid.operators.rank import ROW_POS
 from skygrid.operators.zones import (
     BOX,
     boxes_meeting_boxes,
     pairs_within,
-    points_in_boxes,
     points_in_rects_by_cell,
     rect_cell_candidates,
 )
-from skygrid.plans.index import cell_bounds
-from skygrid.plans.partition_jobs import GRID_SQL, VALID_SQL, detection_grid
-from skygrid.schemas import DETECTION_TIE, MANIFEST_SCHEMA
+from skygrid.plans.index import GridIndex
+from skygrid.plans.index_jobs import build_detection_index, build_object_grid_index
+from skygrid.plans.partition_jobs import GRID_SQL, VALID_SQL
+from skygrid.schemas import DETECTION_TIE
 from skygrid.sources.tables import read_detections, read_objects, read_table, valid_detections
 
 STANDARD_RECT = (-3.5, 0.0, 10.0, 50.0)
@@ -36,23 +35,16 @@ def requests(spark: SparkSession, sf_dir: str) -> DataFrame:
     return read_table(spark, sf_dir, "zone_request")
 
 
-def detection_cells(spark: SparkSession, sf_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Valid detections with their grid ``cell_id``, and the grid's manifest.
-
-    The manifest (at most N^2 rows) is computed once and kept on the driver.
-    """
-    celled, _ = detection_grid(spark, sf_dir)
-    celled = celled.drop(ROW_POS, "band")
-    rows = cell_bounds(celled, "decl", "ra").collect()
-    return celled, spark.createDataFrame(rows, MANIFEST_SCHEMA)
+def index_matches(index: GridIndex, rects: DataFrame) -> DataFrame:
+    """(request, row) pairs with the row inside the rectangle, from the candidate cells alone."""
+    candidates = rect_cell_candidates(rects.select("request_id", *BOX), index.manifest())
+    cells = [r["cell_id"] for r in candidates.select("cell_id").distinct().collect()]
+    return points_in_rects_by_cell(index.stored_rows(cells), candidates, index.decl, index.ra, index.manifest())
 
 
 def request_matches(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """(request, detection row) pairs with the row inside the rectangle."""
-    celled, manifest = detection_cells(spark, sf_dir)
-    rects = requests(spark, sf_dir).select("request_id", *BOX)
-    candidates = rect_cell_candidates(rects, manifest)
-    return points_in_rects_by_cell(celled, candidates, "decl", "ra", manifest)
+    """Every stored request with the detections inside it, from the stored detection index."""
+    return index_matches(build_detection_index(spark, sf_dir), requests(spark, sf_dir))
 
 
 def batch_zone_query(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -92,7 +84,7 @@ def approx_distinct_objects_in_zone(spark: SparkSession, sf_dir: str) -> DataFra
 
 
 def _manifest_vs_requests(spark: SparkSession, sf_dir: str) -> tuple[DataFrame, DataFrame]:
-    _, manifest = detection_cells(spark, sf_dir)
+    manifest = build_detection_index(spark, sf_dir).manifest()
     rects = requests(spark, sf_dir).select("request_id", *BOX)
     cells = manifest.select(*[F.col(c).alias(f"c_{c}") for c in manifest.columns])
     cell_box = tuple(F.col(f"c_{c}") for c in BOX)
@@ -184,10 +176,9 @@ EXPOSURES_IN_ZONE_SQL = f"""SELECT r.request_id, e.scienceCcdExposureId FROM zon
 
 
 def batch_object_zone_query(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every stored request answered against the object catalogue."""
-    objs = read_objects(spark, sf_dir).select("objectId", "ra_PS", "decl_PS")
-    rects = requests(spark, sf_dir).select("request_id", *BOX)
-    return points_in_boxes(objs, rects, "decl_PS", "ra_PS").select("request_id", "objectId", "ra_PS", "decl_PS")
+    """Every stored request answered against the stored object index."""
+    found = index_matches(build_object_grid_index(spark, sf_dir), requests(spark, sf_dir))
+    return found.select("request_id", "objectId", "ra_PS", "decl_PS")
 
 
 BATCH_OBJECT_ZONE_QUERY_SQL = """SELECT r.request_id, o.objectId, o.ra_PS, o.decl_PS FROM zone_request r

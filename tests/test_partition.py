@@ -206,3 +206,12 @@ def test_ranks_stay_whole_when_file_splits_change_between_passes(spark, tmp_path
     finally:
         spark.conf.set("spark.sql.files.openCostInBytes", before)
     assert ranks == list(range(1, 4001))
+
+
+def test_splits_report_their_sizes(spark, tiny, caplog):
+    from skygrid.plans.partition_jobs import split_catalog_in_n, split_catalog_in_two
+    with caplog.at_level("INFO", logger="skygrid"):
+        halves, tenths = split_catalog_in_two(spark, tiny), split_catalog_in_n(spark, tiny)
+    for record, parted in zip(caplog.records, (halves, tenths)):
+        counts = {r["part_id"]: r["count"] for r in parted.groupBy("part_id").count().collect()}
+        assert record.args[1] == [counts[k] for k in sorted(counts)]
