@@ -19,7 +19,7 @@ from skygrid.plans.index_jobs import (
 from skygrid.plans.partition_jobs import GRID_SQL
 from skygrid.plans.zone_jobs import CROSSMATCH_HALF_WIDTH
 from skygrid.schemas import DETECTION_TIE, MANIFEST_COLUMNS
-from skygrid.session import path_exists
+from skygrid.session import path_exists, stored
 from skygrid.sources.delivery import accepted_records, parse_lines, rejected_lines
 from skygrid.sources.tables import read_table
 
@@ -144,7 +144,7 @@ def index_text(spark: SparkSession, text: str, path: str, rejects: str, n_parts:
     lines = lines.select(F.col("_metadata.file_path").alias("file_id"), F.lit(None).cast("int").alias("line_no"), F.col("value").alias("line"))
     parsed = parse_lines(lines)
     rejected_lines(parsed).withColumnRenamed("file_id", "file").drop("line_no").write.parquet(rejects)
-    records = accepted_records(parsed).drop("file_id", "line_no")
+    records = stored(accepted_records(parsed).drop("file_id", "line_no"), "text-records")
     return build_index(records, path, n_parts, "decl", "ra", [*DETECTION_TIE, "ra", "decl"])
 
 

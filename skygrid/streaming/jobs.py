@@ -11,6 +11,7 @@ resumes after the last committed batch, so nothing is lost or repeated.
   state store, for as long as the stream runs.
 * Cell counts are a state-store aggregation whose full result is written as
   a snapshot per batch.
+* Standing requests wait in a snapshot of open requests that each batch replaces.
 * Index maintenance and request answering run per batch through
   ``foreachBatch``; their writes are idempotent per batch id.
 """
@@ -24,13 +25,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from skygrid.functions.geometry import in_rect, valid_position
-from skygrid.operators.zones import BOX, points_in_rects_by_cell, rect_cell_candidates
+from skygrid.functions.geometry import in_rect, rect_usable, valid_position
+from skygrid.operators.zones import BOX, points_in_boxes, points_in_rects_by_cell, rect_cell_candidates
 from skygrid.plans.index import GridIndex, append_to_index, open_index, route_by_cuts
 from skygrid.schemas import SOURCE_COLUMNS, SOURCE_SCHEMA
+from skygrid.session import stored
 from skygrid.sources.delivery import accepted_records, parse_lines, rejected_lines
 from skygrid.streaming.sinks import BatchLog, stream_id
-from skygrid.streaming.sources import delivery_stream, request_stream
+from skygrid.streaming.sources import REQUEST_SCHEMA, delivery_stream, request_stream
 
 SUMMARY = ["sourceId", "scienceCcdExposureId", "objectId", "procHistoryId", "ra", "decl",
            "taiMidPoint", "psfFlux", "flagForDetection"]
@@ -194,3 +196,47 @@ def answer_requests_continuously(spark: SparkSession, landing: str, out: str, ch
     _run(request_stream(spark, landing, FILES_PER_BATCH).writeStream.option("checkpointLocation", checkpoint).foreachBatch(apply))
     return log.read_all()
 
+
+FIRST_ANSWER_SCHEMA = T.StructType([
+    T.StructField("request_id", T.LongType()), T.StructField("file_id", T.LongType()),
+    T.StructField("line_no", T.IntegerType()), T.StructField("sourceId", T.LongType()),
+    T.StructField("arrived_at", T.TimestampNTZType()),
+])
+# Requests are small and must not lag behind deliveries, so each batch takes all that have landed.
+ALL_FILES = 1_000_000
+
+
+def first_answers(waiting: DataFrame, records: DataFrame) -> DataFrame:
+    """For each waiting request, the first record inside it that arrived once it was asked.
+
+    Requests and records meet in declination zones of equal record counts, so the work is
+    spread by place."""
+    inside = points_in_boxes(records, waiting, "decl", "ra").where(F.col("arrived_at") >= F.col("asked_at"))
+    answer = F.struct("file_id", "line_no", "sourceId", "arrived_at")
+    first = F.min_by(answer, F.struct("arrived_at", "file_id", "line_no")).alias("first")
+    return inside.groupBy("request_id").agg(first).select("request_id", "first.*")
+
+
+def answer_standing_requests(spark: SparkSession, deliveries: str, requests: str, out: str, checkpoint: str) -> DataFrame:
+    """Keeps every rectangle request open until a later delivery brings a record inside it.
+
+    Both folders are read by one stream, so they share its checkpoint.  A batch writes
+    its answers, then the requests that stay open; each is written once, and a repeated batch
+    begins from the open requests that it found the first time, so nothing is answered twice.
+    A request that lands after a delivery waits for the next one.
+    """
+    answers = BatchLog(spark, f"{out}/answers", FIRST_ANSWER_SCHEMA, checkpoint)
+    open_requests = BatchLog(spark, f"{out}/open", REQUEST_SCHEMA, checkpoint)
+    records = accepted_stream(spark, deliveries).select("file_id", "line_no", "sourceId", "ra", "decl", "arrived_at")
+    asked = request_stream(spark, requests, ALL_FILES)
+    both = records.select(F.struct("*").alias("record")).unionByName(asked.select(F.struct("*").alias("request")), allowMissingColumns=True)
+
+    def apply(df: DataFrame, batch_id: int) -> None:
+        arrived = stored(df, "standing-requests")
+        fresh = arrived.where("request is not null").select("request.*").where(rect_usable(*[F.col(c) for c in BOX]))
+        waiting = stored(open_requests.read_before(batch_id).unionByName(fresh), "waiting-requests")
+        answers.write(first_answers(waiting, arrived.where("record is not null").select("record.*")), batch_id)
+        open_requests.write(waiting.join(answers.read_batch(batch_id), "request_id", "left_anti"), batch_id)
+
+    _run(both.writeStream.option("checkpointLocation", checkpoint).foreachBatch(apply))
+    return answers.read_all()

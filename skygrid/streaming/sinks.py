@@ -61,11 +61,22 @@ class BatchLog:
         batches = [f"{s}/{n}" for s in streams for n in list_children(self.spark, s) if n.startswith("batch=")]
         return self._read([p for p in map(self.committed, batches) if p])
 
+    def read_batch(self, batch_id: int) -> DataFrame:
+        """The rows of one batch of this stream; none if it is not committed."""
+        path = self.committed(f"{self.own_folder()}/batch={batch_id:012d}")
+        return self._read([path] if path else [])
+
     def read_latest(self) -> DataFrame:
         """The rows of this stream's newest committed batch (a full snapshot)."""
+        return self.read_before(None)
+
+    def read_before(self, batch_id: int | None) -> DataFrame:
+        """The snapshot that a batch continues: that of the newest committed batch before it."""
         own = self.own_folder()
         for name in reversed(list_children(self.spark, own)):
-            path = self.committed(f"{own}/{name}") if name.startswith("batch=") else None
+            if not name.startswith("batch=") or (batch_id is not None and int(name[6:]) >= batch_id):
+                continue
+            path = self.committed(f"{own}/{name}")
             if path:
                 return self._read([path])
         return self._read([])

@@ -97,3 +97,17 @@ def test_index_from_text(spark, scratch):
     with pytest.raises(FileExistsError):
         sj.index_text(spark, f"{scratch}/text", f"{scratch}/from-text", f"{scratch}/other")
     assert not os.path.exists(f"{scratch}/other")
+
+
+def test_matches_across_cells_and_gaps(spark, scratch):
+    """Points on a coarse grid with copies, made up for the test; many lie just outside the other index's boxes."""
+    draw = random.Random(8)
+    left = [(i, draw.randrange(60) / 4, draw.randrange(60) / 4) for i in range(150)]
+    right = [(i, draw.randrange(60) / 4 + 0.125, draw.randrange(60) / 4) for i in range(120)]
+    a = build_index(points(spark, left + left[:9]), f"{scratch}/a", 4, "decl", "ra", ["source_id"])
+    b = build_index(points(spark, right), f"{scratch}/b", 5, "decl", "ra", ["source_id"])
+    b_rows = b.stored_rows
+    b.stored_rows = lambda ids: b_rows(ids).withColumnRenamed("source_id", "object_id")
+    found = sj.match_indexes(a, b, ["source_id"], "object_id", 0.25).select("source_id", "object_id")
+    near = {(i, j) for i, r, d in left for j, q, e in right if abs(r - q) <= 0.25 and abs(d - e) <= 0.25}
+    assert near and sorted(map(tuple, found.collect())) == sorted(near)

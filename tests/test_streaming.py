@@ -51,3 +51,30 @@ def test_zone_watch_and_routing(spark, scratch):
     cuts = [(0, 0, -10.0, 0.0), (1, 0, -10.0, 30.0), (2, 1, 2.0, 0.0), (3, 1, 2.0, 15.0)]
     routed = jobs.route_continuously(spark, landing, f"{scratch}/route", f"{scratch}/ck-route", cuts)
     assert sorted((r["sourceId"], r["cell_id"]) for r in routed.collect()) == [(1, 0), (2, 3), (3, 1)]
+
+
+def land_requests(folder, seq, requests):
+    os.makedirs(folder, exist_ok=True)
+    names = ["request_id", "asked_at", "requested_by", "min_decl", "max_decl", "min_ra", "max_ra"]
+    pdf = pd.DataFrame(requests, columns=names).astype({"asked_at": "datetime64[us]"})
+    pdf.to_parquet(os.path.join(folder, f"{seq:06d}.parquet"), index=False)
+
+
+def test_standing_requests_are_answered_once(spark, scratch):
+    """Made-up requests that wait over several stops; 4 comes too late and 5 is upside down."""
+    landing, asked, out, ck = (f"{scratch}/{n}" for n in ("landing", "asked", "out", "ck"))
+    may = "2026-05-01 00:00:00"
+    land_requests(asked, 0, [(1, "2026-01-01", "a", 0.0, 1.0, 0.0, 1.0), (2, "2026-01-01", "a", 5.0, 6.0, 5.0, 6.0),
+                             (3, may, "a", 0.0, 1.0, 0.0, 1.0), (5, "2026-01-01", "a", 1.0, 0.0, 0.0, 1.0)])
+    land(landing, 0, 100, "2026-02-01 00:00:00", [good_line(7, 9, 3.0, 3.0), good_line(8, 9, 1.0, 0.0), good_line(9, 9, 0.5, 0.5)])
+
+    def answered():
+        found = jobs.answer_standing_requests(spark, landing, asked, out, ck).collect()
+        return sorted((r.request_id, r.file_id, r.line_no, r.sourceId) for r in found)
+
+    assert answered() == [(1, 100, 2, 8)]
+    land(landing, 1, 101, may, [good_line(8, 9, 1.0, 0.0)])
+    assert answered() == [(1, 100, 2, 8), (3, 101, 1, 8)]
+    land_requests(asked, 1, [(4, "2026-07-01", "a", 5.0, 6.0, 5.0, 6.0)])
+    land(landing, 2, 102, "2026-06-01 00:00:00", [good_line(10, 9, 5.5, 5.5)])
+    assert answered() == [(1, 100, 2, 8), (2, 102, 1, 10), (3, 101, 1, 8)]
