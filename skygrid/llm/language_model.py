@@ -3,14 +3,16 @@
 Word counts and word-pair counts are taken over all training documents.  Pairs
 go into a log-frequency Bloom filter: a pair seen c times is entered once for
 each level up to log2(c) + 1, and asking for one level after another, until one
-is missing, gives its count to within a factor of two.  The filter is broadcast
-to the workers and smoothed with exact word counts.
+is missing, gives its count to within a factor of two.  The filter is broadcast to
+the workers and its answers are smoothed with exact word counts.
 
 Texts are read once.  They become blocks of documents with a list of distinct
 words and, for each token, its place in that list.  Word counts are exchanged
 by range of word hash: each block sends the words it holds and gets back their
 counts over the corpus, so the whole vocabulary is never in one place.  Pairs are
-sent once per block with their counts, however often they occur.
+sent once per block with their counts, however often they occur, and stored by range of
+pair hash.  The filter is broadcast range by range, and each part meets only the pairs of
+its own range, so the work grows with the corpus and not with the number of parts.
 """
 
 from __future__ import annotations
@@ -24,7 +26,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skygrid.llm.storage import groups_of, read_table, stored
+from skygrid.llm.storage import groups_of, packed, read_table, stored, unpacked
 from skygrid.llm.words import BASE, WHITE_SPACE, mix, words_of
 
 #: The token that ends every document; no word has this hash but by chance.
@@ -35,28 +37,17 @@ END = np.uint64(0x00000000_0E0D0E0D)
 class LanguageModelSettings:
     """``least_count`` is how often a pair must occur to be in the filter.
     ``prior`` is the weight of a word's own probability, in counts of the word
-    before it.  A filter of more than ``filter_bytes`` is broadcast and used in
-    parts.  ``block_tokens`` and ``range_tokens`` bound what a task holds."""
+    before it.  At most ``filter_bytes`` of the filter are broadcast at a time.  ``block_tokens``
+    and ``range_tokens`` bound what a task holds, and ``slice_tokens`` are scored at once."""
 
     least_count: int = 1
     prior: float = 1000.0
     bits_per_entry: int = 14
     probes: int = 6
-    filter_bytes: int = 256 << 20
-    block_tokens: int = 2_000_000
-    range_tokens: int = 4_000_000
-
-
-def _packed(values: np.ndarray) -> bytes:
-    """Compressed bytes, one byte plane after another, as high bytes are mostly equal."""
-    planes = np.ascontiguousarray(values.view(np.uint8).reshape(-1, values.itemsize).T)
-    return len(planes.tobytes()).to_bytes(8, "little") + pa.compress(planes.tobytes(), codec="zstd", asbytes=True)
-
-
-def _unpacked(data: bytes, kind: type) -> np.ndarray:
-    size = int.from_bytes(data[:8], "little")
-    planes = np.frombuffer(pa.decompress(data[8:], size, codec="zstd", asbytes=True), dtype=np.uint8)
-    return np.ascontiguousarray(planes.reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
+    filter_bytes: int = 48 << 20
+    block_tokens: int = 1_000_000
+    range_tokens: int = 2_000_000
+    slice_tokens: int = 250_000
 
 
 BLOCK = "block long, doc_ids array<long>, held_out array<boolean>, lengths array<long>, tokens binary, words binary, counts binary"
@@ -71,7 +62,7 @@ def _blocker(block_tokens: int):
         training = np.repeat(~held_out.to_numpy(zero_copy_only=False), sizes)
         counts = np.bincount(places[training], minlength=len(words))
         values = [(TaskContext.get().partitionId() << 32) + number, pa.concat_arrays(ids), held_out, pa.array(sizes),
-                  _packed(places.astype(np.uint32)), _packed(words), _packed(counts)]
+                  packed(places.astype(np.uint32)), packed(words), packed(counts)]
         types = [pa.int64(), pa.list_(pa.int64()), pa.list_(pa.bool_()), pa.list_(pa.int64()), *[pa.binary()] * 3]
         names = ["block", "doc_ids", "held_out", "lengths", "tokens", "words", "counts"]
         return pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(values, types)], names=names)
@@ -107,7 +98,7 @@ def _word_sender(bits: int):
     def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in batch.to_pylist():
-                words, counts = _unpacked(block["words"], np.uint64), _unpacked(block["counts"], np.int64)
+                words, counts = unpacked(block["words"], np.uint64), unpacked(block["counts"], np.int64)
                 bounds = _ranges(words, bits)
                 parts = [(k, a, b) for k, (a, b) in enumerate(zip(bounds[:-1], bounds[1:])) if b > a]
                 yield pa.RecordBatch.from_pydict(
@@ -115,7 +106,7 @@ def _word_sender(bits: int):
                         "part": pa.array([k for k, _, _ in parts], pa.int32()),
                         "block": pa.array([block["block"]] * len(parts), pa.int64()),
                         "words": pa.array([words[a:b].tobytes() for _, a, b in parts], pa.binary()),
-                        "counts": pa.array([_packed(counts[a:b]) for _, a, b in parts], pa.binary()),
+                        "counts": pa.array([packed(counts[a:b]) for _, a, b in parts], pa.binary()),
                     }
                 )
 
@@ -126,46 +117,55 @@ def _word_counter(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     """Counts of each block's words over the corpus, for one range of words at a time."""
     for group in groups_of(batches, ["part"]):
         words = [np.frombuffer(x.as_buffer(), dtype=np.uint64) for x in group.column("words")]
-        counts = np.concatenate([_unpacked(x.as_py(), np.int64) for x in group.column("counts")])
+        counts = np.concatenate([unpacked(x.as_py(), np.int64) for x in group.column("counts")])
         distinct, places = np.unique(np.concatenate(words), return_inverse=True)
         totals = np.bincount(places, counts, len(distinct)).astype(np.int64)
         answers = np.split(totals[places], np.cumsum([len(w) for w in words])[:-1])
         known, training = np.zeros((2, len(words)), dtype=np.int64)
         known[0], training[0] = (totals > 0).sum(), totals.sum()
         columns = [group.column("part").combine_chunks(), group.column("block").combine_chunks(),
-                   pa.array([_packed(a) for a in answers], pa.binary()), pa.array(known), pa.array(training)]
+                   pa.array([packed(a) for a in answers], pa.binary()), pa.array(known), pa.array(training)]
         yield pa.RecordBatch.from_arrays(columns, names=["part", "block", "totals", "known", "training"])
 
 
 def _pairs(block: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Places of a block's tokens in its word list, of the tokens before them, and
     a hash of each pair.  Before a document stands the end of another."""
-    words, tokens = _unpacked(block["words"], np.uint64), _unpacked(block["tokens"], np.uint32).astype(np.int64)
+    words, tokens = unpacked(block["words"], np.uint64), unpacked(block["tokens"], np.uint32).astype(np.int64)
     before = np.empty_like(tokens)
     before[0], before[1:] = np.searchsorted(words, END), tokens[:-1]
     return tokens, before, mix(words[before] * np.uint64(BASE) + words[tokens])
 
 
 def _pair_sender(bits: int):
+    """A block's distinct pairs by range, with their counts in training documents (0 for a pair
+    that only held-out ones have).  Of a hash, the 32 bits below the range are sent, as differences."""
+
     def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in batch.to_pylist():
-                pairs = _pairs(block)[2][np.repeat(~np.array(block["held_out"]), block["lengths"])]
-                pairs, counts = np.unique(pairs, return_counts=True)
+                pairs, places = np.unique(_pairs(block)[2], return_inverse=True)
+                training = np.repeat(~np.array(block["held_out"]), block["lengths"])
+                counts = np.bincount(places[training], minlength=len(pairs))
                 bounds = _ranges(pairs, bits)
                 low = ((pairs << np.uint64(bits)) >> np.uint64(32)).astype(np.uint32)
                 parts = [(k, a, b) for k, (a, b) in enumerate(zip(bounds[:-1], bounds[1:])) if b > a]
                 yield pa.RecordBatch.from_pydict(
                     {
                         "part": pa.array([k for k, _, _ in parts], pa.int32()),
-                        "pairs": pa.array([low[a:b].tobytes() for _, a, b in parts], pa.binary()),
-                        "counts": pa.array([_packed(counts[a:b]) for _, a, b in parts], pa.binary()),
+                        "block": pa.array([block["block"]] * len(parts), pa.int64()),
+                        "pairs": pa.array([packed(np.diff(low[a:b], prepend=np.uint32(0))) for _, a, b in parts], pa.binary()),
+                        "counts": pa.array([packed(counts[a:b]) for _, a, b in parts], pa.binary()),
                     }
                 )
 
     return send
 
 
+def _low_bits(pairs: bytes) -> np.ndarray:
+    return np.cumsum(unpacked(pairs, np.uint32), dtype=np.uint32)
+
+
 def _bit_places(pairs: np.ndarray, level: int, sizes: np.ndarray | int, probes: int) -> Iterator[np.ndarray]:
     """Bits that stand for a pair having reached a level."""
     first = mix(pairs.astype(np.uint64) + np.uint64(level << 32))
@@ -174,15 +174,21 @@ def _bit_places(pairs: np.ndarray, level: int, sizes: np.ndarray | int, probes:
         yield (first + np.uint64(k) * step) % sizes
 
 
+RANGES = "part int, block long, pairs binary, size long, bits binary"
+
+
 def _filter_builder(s: LanguageModelSettings):
+    """Passes on the pairs of each range, followed by the range's filter."""
+
     def build(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in groups_of(batches, ["part"]):
-            pairs = np.concatenate([np.frombuffer(x.as_buffer(), dtype=np.uint32) for x in group.column("pairs")])
-            counts = np.concatenate([_unpacked(x.as_py(), np.int64) for x in group.column("counts")])
+            pairs = np.concatenate([_low_bits(x.as_py()) for x in group.column("pairs")])
+            counts = np.concatenate([unpacked(x.as_py(), np.int64) for x in group.column("counts")])
+            pairs, counts = pairs[counts > 0], counts[counts > 0]
             order = np.argsort(pairs)
             pairs, counts = pairs[order], counts[order]
-            starts = np.flatnonzero(np.append(True, pairs[1:] != pairs[:-1]))
-            counts = np.add.reduceat(counts, starts)
+            starts = np.flatnonzero(np.append(True, pairs[1:] != pairs[:-1])[: len(pairs)])
+            counts = np.add.reduceat(counts, starts) if len(starts) else counts
             often = counts >= s.least_count
             pairs, levels = pairs[starts[often]], np.log2(counts[often]).astype(np.int64) + 1
             size = max(64, int(levels.sum()) * s.bits_per_entry)
@@ -190,71 +196,73 @@ def _filter_builder(s: LanguageModelSettings):
             for level in range(1, levels.max(initial=0) + 1):
                 for places in _bit_places(pairs[levels >= level], level, np.uint64(size), s.probes):
                     bits[places] = True
-            yield pa.RecordBatch.from_pydict(
-                {"part": group.column("part").slice(0, 1).combine_chunks(), "size": [size], "bits": [np.packbits(bits).tobytes()]}
+            part = group.column("part").slice(0, 1).combine_chunks()
+            for batch in group.select(["part", "block", "pairs"]).to_batches():
+                nothing = [pa.nulls(batch.num_rows, t) for t in (pa.int64(), pa.binary())]
+                yield pa.RecordBatch.from_arrays([*batch.columns, *nothing], names=["part", "block", "pairs", "size", "bits"])
+            yield pa.RecordBatch.from_arrays(
+                [part, pa.nulls(1, pa.int64()), pa.nulls(1, pa.binary()), pa.array([size]), pa.array([np.packbits(bits).tobytes()], pa.binary())],
+                names=["part", "block", "pairs", "size", "bits"],
             )
 
     return build
 
 
-class PairFilter:
-    """Log-frequency Bloom filter for the pair ranges ``ranges``."""
-
-    def __init__(self, ranges: list[int], parts: list[dict], range_bits: int, probes: int):
-        self.range_bits, self.probes = range_bits, probes
-        self.sizes, self.starts = np.zeros((2, 1 << range_bits), dtype=np.uint64)
-        held = {part["part"]: part for part in parts}
-        bits, start = [], 0
-        for k in ranges:
-            self.sizes[k], self.starts[k] = held[k]["size"] if k in held else 64, start
-            bits.append(held[k]["bits"] if k in held else bytes(8))
-            start += 8 * len(bits[-1])
-        self.bits = np.frombuffer(b"".join(bits), dtype=np.uint8)
-
-    def counts(self, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Which pairs this filter answers for, and a lower bound of their counts."""
-        ranges = (pairs >> np.uint64(64 - self.range_bits)).astype(np.int64) if self.range_bits else np.zeros(len(pairs), np.int64)
-        mine = self.sizes[ranges] > 0
-        low = (pairs << np.uint64(self.range_bits)) >> np.uint64(32)
-        counts, left, level = np.zeros(len(pairs)), np.flatnonzero(mine), 1
-        while len(left):
-            sizes, starts = self.sizes[ranges[left]], self.starts[ranges[left]]
-            there = np.ones(len(left), dtype=bool)
-            for places in _bit_places(low[left], level, sizes, self.probes):
-                at = starts + places
-                there &= (self.bits[(at >> np.uint64(3)).astype(np.int64)] >> (np.uint64(7) - (at & np.uint64(7))).astype(np.uint8)) & 1 > 0
-            left = left[there]
-            counts[left] = 2.0 ** (level - 1)
-            level += 1
-        return mine, counts
-
-
-SCORES = "block long, place long, doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double"
-
-
-def _scorer(pair_filter, total: int, distinct: int, s: LanguageModelSettings):
+def _levels(pairs: np.ndarray, size: int, bits: np.ndarray, probes: int) -> np.ndarray:
+    """The highest level that the filter of a range holds for each pair: 0 for one never seen."""
+    levels, left, level = np.zeros(len(pairs), dtype=np.uint8), np.arange(len(pairs)), 1
+    while len(left):
+        there = np.ones(len(left), dtype=bool)
+        for at in _bit_places(pairs[left], level, np.uint64(size), probes):
+            there &= (bits[(at >> np.uint64(3)).astype(np.int64)] >> (np.uint64(7) - (at & np.uint64(7))).astype(np.uint8)) & 1 > 0
+        left = left[there]
+        levels[left] = level
+        level += 1
+    return levels
+
+
+def _prober(filters, probes: int):
+    def probe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            levels = []
+            for part, pairs in zip(batch.column("part").to_pylist(), batch.column("pairs")):
+                size, bits = filters.value[part]
+                levels.append(packed(_levels(_low_bits(pairs.as_py()), size, np.frombuffer(bits, dtype=np.uint8), probes)))
+            yield pa.RecordBatch.from_arrays([batch.column("part"), batch.column("block"), pa.array(levels, pa.binary())], names=["part", "block", "levels"])
+
+    return probe
+
+
+SCORES = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
+
+
+def _scorer(total: int, distinct: int, s: LanguageModelSettings):
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in batch.to_pylist():
-                totals = np.concatenate([_unpacked(x["totals"], np.int64) for x in block["answers"]])
+                totals = np.concatenate([unpacked(x["totals"], np.int64) for x in block["answers"]])
+                levels = np.concatenate([unpacked(x["levels"], np.uint8) for x in block["seen"]])
                 chance = (totals + 0.1) / (total + 0.1 * (distinct + 1))
                 tokens, before, pairs = _pairs(block)
-                mine, seen = pair_filter.value.counts(pairs)
-                seen = np.minimum(seen, np.minimum(totals[tokens], totals[before]))
-                smooth = np.log10((seen + s.prior * chance[tokens]) / (totals[before] + s.prior))
+                known_pairs = np.unique(pairs)
+                smooth = np.empty(len(tokens))
+                for start in range(0, len(tokens), s.slice_tokens):
+                    at = slice(start, start + s.slice_tokens)
+                    level = levels[np.searchsorted(known_pairs, pairs[at])]
+                    seen = np.where(level > 0, 2.0 ** (level - 1.0), 0.0)
+                    seen = np.minimum(seen, np.minimum(totals[tokens[at]], totals[before[at]]))
+                    smooth[at] = np.log10((seen + s.prior * chance[tokens[at]]) / (totals[before[at]] + s.prior))
                 lengths = np.array(block["lengths"])
                 starts = np.cumsum(lengths) - lengths
-                known, base = totals[tokens] > 0, np.log10(chance)[tokens]
                 yield pa.RecordBatch.from_arrays(
                     [
-                        pa.array(np.full(len(lengths), block["block"])),
-                        pa.array(np.arange(len(lengths))),
                         pa.array(block["doc_ids"], pa.int64()),
                         pa.array(block["held_out"], pa.bool_()),
                         pa.array(lengths),
-                        pa.array(np.add.reduceat(known.astype(np.int64), starts)),
-                        pa.array(np.add.reduceat(base, starts)),
-                        pa.array(np.add.reduceat(np.where(mine, smooth, 0.0), starts)),
+                        pa.array(np.add.reduceat((totals > 0).astype(np.int64)[tokens], starts)),
+                        pa.array(np.full(len(lengths), total)),
+                        pa.array(np.add.reduceat(np.log10(chance)[tokens], starts)),
+                        pa.array(np.add.reduceat(smooth, starts)),
                     ],
                     names=[c.split()[0] for c in SCORES.split(", ")],
                 )
@@ -291,28 +299,28 @@ def score_documents(
     answers = stored(spark, words.mapInArrow(_word_counter, "part int, block long, totals binary, known long, training long"), "word-totals")
     distinct, total = (x or 0 for x in answers.agg(F.sum("known"), F.sum("training")).first())
 
-    pairs = blocks.select("held_out", "lengths", "tokens", "words").mapInArrow(_pair_sender(bits), "part int, pairs binary, counts binary")
+    pairs = blocks.select("block", "held_out", "lengths", "tokens", "words").mapInArrow(_pair_sender(bits), "part int, block long, pairs binary, counts binary")
     pairs = pairs.repartition(1 << bits, "part").sortWithinPartitions("part")
-    filters = stored(spark, pairs.mapInArrow(_filter_builder(s), "part int, size long, bits binary"), "pair-filter")
+    ranges = stored(spark, pairs.mapInArrow(_filter_builder(s), RANGES), "pair-ranges")
+    filters = ranges.where("bits is not null")
+    seen = None
+    sizes = {r["part"]: r["size"] // 8 for r in filters.select("part", "size").collect()}
+    for parts in _filter_parts(1 << bits, sizes, s.filter_bytes):
+        mine = F.col("part").isin(parts)
+        sent = spark.sparkContext.broadcast({r["part"]: (r["size"], r["bits"]) for r in filters.where(mine).toLocalIterator()})
+        asked = ranges.where(mine & F.col("pairs").isNotNull()).select("part", "block", "pairs")
+        answer = stored(spark, asked.mapInArrow(_prober(sent, s.probes), "part int, block long, levels binary"), "pair-levels")
+        sent.destroy()
+        seen = answer if seen is None else seen.unionAll(answer)
 
     answered = answers.groupBy("block").agg(F.array_sort(F.collect_list(F.struct("part", "totals"))).alias("answers"))
-    ready = blocks.select("block", "doc_ids", "held_out", "lengths", "tokens", "words").join(answered, "block")
-    sizes = {r["part"]: r["size"] // 8 for r in filters.select("part", "size").collect()}
-    scores = None
-    for ranges in _filter_parts(1 << bits, sizes, s.filter_bytes):
-        parts = [r.asDict() for r in filters.where(F.col("part").isin(ranges)).collect()]
-        pair_filter = spark.sparkContext.broadcast(PairFilter(ranges, parts, bits, s.probes))
-        scored = ready.mapInArrow(_scorer(pair_filter, total, distinct, s), SCORES)
-        scores = scored if scores is None else scores.unionAll(scored)
-    same = ["doc_id", "held_out", "n_tokens", "n_known"]
-    scores = scores.groupBy("block", "place").agg(
-        *[F.first(c).alias(c) for c in same], F.first("base_score").alias("base_score"), F.sum("score").alias("score")
-    )
-    return scores.select(*same, F.lit(total).cast("long").alias("train_tokens"), "base_score", "score")
+    seen = seen.groupBy("block").agg(F.array_sort(F.collect_list(F.struct("part", "levels"))).alias("seen"))
+    ready = blocks.select("block", "doc_ids", "held_out", "lengths", "tokens", "words").join(answered, "block").join(seen, "block")
+    return ready.mapInArrow(_scorer(total, distinct, s), SCORES)
 
 
 def _filter_parts(ranges: int, sizes: dict[int, int], most: int) -> Iterator[list[int]]:
-    """Pair ranges whose filters are broadcast together."""
+    """Ranges whose filters are broadcast together."""
     held, size = [], 0
     for k in range(ranges):
         if held and size + sizes.get(k, 0) > most:

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from skygrid.llm import contamination, language_model, licenses, near_duplicates, packing, quality, token_counts
+from skygrid.llm.storage import packed
 
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
@@ -259,14 +260,15 @@ def test_language_model_knows_pairs_seen_once(spark):
 
 def test_language_model_sends_a_pair_once_per_block():
     tokens = np.append(np.ones(5000, dtype=np.uint32), np.uint32(0))
-    block = {"held_out": [False], "lengths": [len(tokens)], "tokens": language_model._packed(tokens),
-             "words": language_model._packed(np.array([language_model.END, 1 << 60], dtype=np.uint64))}
+    block = {"block": 1, "held_out": [False], "lengths": [len(tokens)], "tokens": packed(tokens),
+             "words": packed(np.array([language_model.END, 1 << 60], dtype=np.uint64))}
     sent = list(language_model._pair_sender(0)([pa.RecordBatch.from_pylist([block])] * 3))
-    assert [len(x) // 4 for batch in sent for x in batch.column("pairs").to_pylist()] == [3] * 3
-    built = next(language_model._filter_builder(language_model.LanguageModelSettings())(sent)).to_pylist()
-    pairs = language_model._pairs(block)[2]
-    _, counts = language_model.PairFilter([0], built, 0, language_model.LanguageModelSettings().probes).counts(pairs)
-    assert counts[[0, 1, -1]].tolist() == [2, 8192, 2]
+    assert [len(language_model._low_bits(x)) for batch in sent for x in batch.column("pairs").to_pylist()] == [3] * 3
+    s = language_model.LanguageModelSettings()
+    built = [r for batch in language_model._filter_builder(s)(sent) for r in batch.to_pylist()][-1]
+    pairs = (language_model._pairs(block)[2][[0, 1, -1]] >> np.uint64(32)).astype(np.uint32)
+    levels = language_model._levels(pairs, built["size"], np.frombuffer(built["bits"], dtype=np.uint8), s.probes)
+    assert (2 ** (levels - 1)).tolist() == [2, 8192, 2]
 
 
 @pytest.mark.parametrize("job", [near_duplicates.near_duplicates, licenses.scan_licenses])
