@@ -7,6 +7,7 @@ fetches any record by its byte range, without unpacking the archive.
 
 from __future__ import annotations
 
+import hashlib
 import io
 import json
 import re
@@ -130,6 +131,9 @@ def parse_record(record: bytes) -> dict:
     block = rest[: int(fields["content-length"])]
     http, _, payload = block.partition(b"\r\n\r\n")
     revisit = fields["warc-type"] == "revisit"
+    size, digest = int(_fields(http)["content-length"]), fields["warc-payload-digest"].removeprefix("sha256:")
+    if not revisit and (len(payload), hashlib.sha256(payload).hexdigest()) != (size, digest):
+        raise ValueError(f"payload differs from its digest in record {fields['warc-record-id']}")
 
     def page(name: str) -> int | None:
         number = fields.get(name, "")[len("<urn:page:") : -1]
@@ -138,8 +142,8 @@ def parse_record(record: bytes) -> dict:
     return {
         "page_id": page("warc-record-id"),
         "url": fields.get("warc-target-uri"),
-        "payload_bytes": int(_fields(http)["content-length"]),
-        "payload_digest": fields["warc-payload-digest"].removeprefix("sha256:"),
+        "payload_bytes": size,
+        "payload_digest": digest,
         "record_type": fields["warc-type"],
         "refers_to": page("warc-refers-to"),
         "payload": None if revisit else payload,
@@ -203,7 +207,9 @@ def read_archives(archives: DataFrame) -> DataFrame:
     """Reads every record of the listed archives by its byte range.
 
     Returns ``page_id``, ``url``, ``payload_bytes``, ``payload_digest`` (both of
-    the full payload), ``record_type``, ``refers_to`` and ``payload``.
+    the full payload), ``record_type``, ``refers_to`` and ``payload``.  A payload that does not
+    have the size and digest of its header raises an error.  Archives have a bounded size, and
+    each is read by a task of its own.
     """
     types = {"page_id": pa.int64(), "url": pa.string(), "payload_bytes": pa.int64(), "payload_digest": pa.string(),
              "record_type": pa.string(), "refers_to": pa.int64(), "payload": pa.binary()}
@@ -223,7 +229,7 @@ def read_archives(archives: DataFrame) -> DataFrame:
                         yield pa.RecordBatch.from_pylist(records, schema=pa.schema(types))
 
     schema = "page_id long, url string, payload_bytes long, payload_digest string, record_type string, refers_to long, payload binary"
-    return archives.select("archive").repartition("archive").mapInArrow(read, schema)
+    return archives.select("archive").repartition(max(1, archives.count())).mapInArrow(read, schema)
 
 
 def _neighbours(ranges: list[tuple[int, int]]) -> Iterator[list[tuple[int, int]]]:

@@ -1,45 +1,8 @@
-"""Connected components of a link table, by repeated contraction on Spark."""
+"""Connected components of links that fit one task."""
 
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from skygrid.llm.storage import stored
-
-
-def connected_components(spark: SparkSession, links: DataFrame) -> DataFrame:
-    """Labels every linked id with the smallest id that it can reach.
-
-    ``links`` has two long columns ``a`` and ``b``; direction, repeats and
-    links to oneself do not matter.  Returns ``id`` and ``component``, one row
-    for each id that has a link to another.
-
-    Each step replaces every id by the smallest of itself and its neighbours,
-    which at least halves the ids of a component, until no link is left.
-    """
-    links = stored(spark, _distinct(links.select("a", "b")), "links")
-    labels = None
-    while not links.isEmpty():
-        both = links.unionAll(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        parents = stored(
-            spark, both.groupBy(F.col("a").alias("id")).agg(F.least("id", F.min("b")).alias("parent")), "parents"
-        )
-        if labels is None:
-            labels = parents.withColumnRenamed("parent", "component")
-        else:
-            step = parents.select(F.col("id").alias("component"), "parent")
-            labels = labels.join(step, "component", "left").select("id", F.coalesce("parent", "component").alias("component"))
-            labels = stored(spark, labels, "labels")
-        moved = links.join(parents.select(F.col("id").alias("a"), F.col("parent").alias("to_a")), "a")
-        moved = moved.join(parents.select(F.col("id").alias("b"), F.col("parent").alias("to_b")), "b")
-        links = stored(spark, _distinct(moved.select(F.col("to_a").alias("a"), F.col("to_b").alias("b"))), "links")
-    return labels if labels is not None else spark.createDataFrame([], "id long, component long")
-
-
-def _distinct(links: DataFrame) -> DataFrame:
-    return links.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
 def smallest_reachable(a: np.ndarray, b: np.ndarray, n: int) -> np.ndarray:

@@ -26,8 +26,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skygrid.llm.components import connected_components, smallest_reachable
+from skygrid.llm.components import smallest_reachable
 from skygrid.llm.storage import groups_of, read_table, stored
+from skygrid.operators.components import connected_components
 
 
 @dataclass(frozen=True)
@@ -236,7 +237,7 @@ def near_duplicate_vectors(spark: SparkSession, table: DataFrame, settings: Vect
     copies = usable.join(classes, ["label", "embedding"]).select("vec_id", "first", "copies")
     copies = stored(spark, copies, "copies")
     edges = links.select(F.col("vec_id").alias("a"), F.col("root").alias("b"))
-    components = connected_components(spark, edges.unionAll(copies.select(F.col("vec_id").alias("a"), F.col("first").alias("b"))))
+    components = connected_components(edges.unionAll(copies.select(F.col("vec_id").alias("a"), F.col("first").alias("b"))))
     counts = links.groupBy("vec_id").agg(F.sum("links").alias("links"))
     out = rows.select("vec_id").join(copies, "vec_id", "left")
     out = out.join(counts.withColumnRenamed("vec_id", "of"), F.coalesce("first", "vec_id") == F.col("of"), "left")

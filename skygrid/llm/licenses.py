@@ -16,6 +16,7 @@ from __future__ import annotations
 import math
 import re
 from dataclasses import dataclass
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,18 +29,20 @@ SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 #: Phrase and the label that it gives.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 
-#: Usual notices of common licences, each with its label.
+#: Usual notices of common licences, each with its label and the words that name the licence.
+#: Notices differ little but for these, so a match must hold them all.
 NOTICES = [
-    ("apache", "Licensed under the Apache License, Version 2.0"),
-    ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
-    ("cc-by", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
-    ("cc-by-nc", "Licensed under CC BY-NC 4.0"),
-    ("gpl", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License"),
-    ("gpl", "Licensed under the GNU General Public License, version 3"),
-    ("mit", "Released under the MIT License"),
-    ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
-    ("reserved", "All rights reserved"),
-    ("mpl", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
+    ("apache", "Licensed under the Apache License, Version 2.0", "apache"),
+    ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted", "redistribution binary"),
+    ("bsd", "Licensed under the BSD License", "bsd"),
+    ("cc-by", "This work is licensed under a Creative Commons Attribution 4.0 International License", "creative commons attribution"),
+    ("cc-by-nc", "Licensed under CC BY-NC 4.0", "cc nc"),
+    ("gpl", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License", "gnu general public"),
+    ("gpl", "Licensed under the GNU General Public License, version 3", "gnu general public"),
+    ("mit", "Released under the MIT License", "mit"),
+    ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software", "permission granted"),
+    ("reserved", "All rights reserved", "rights reserved"),
+    ("mpl", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0", "mozilla"),
 ]
 
 
@@ -56,15 +59,16 @@ def _strings(values: list[str]) -> Column:
 class Template:
     label: str
     words: tuple[str, ...]
+    naming: tuple[str, ...]
     needed: int
     span: int
 
 
-def _templates(notices: list[tuple[str, str]], share: float) -> list[Template]:
-    lists = [(label, [w for w in re.split("[^0-9a-z]+", notice.lower()) if w]) for label, notice in notices]
+def _templates(notices: list[tuple[str, str, str]], share: float) -> list[Template]:
+    lists = [(label, [w for w in re.split("[^0-9a-z]+", notice.lower()) if w], naming) for label, notice, naming in notices]
     return [
-        Template(label, tuple(sorted(set(words))), math.ceil(share * len(set(words))), math.ceil(len(words) / share))
-        for label, words in lists
+        Template(label, tuple(sorted(set(words))), tuple(naming.split()), math.ceil(share * len(set(words))), math.ceil(len(words) / share))
+        for label, words, naming in lists
     ]
 
 
@@ -90,7 +94,7 @@ def _read_texts(docs: DataFrame, phrases: dict[str, str], templates: list[Templa
     vocabulary = _strings(sorted({w for t in templates for w in t.words}))
     text = F.coalesce("text", F.lit(""))
     rows = docs.select(
-        F.col("doc_id").cast("long"), F.lower(text).alias("text"), F.xxhash64(text).alias("text_hash"),
+        F.col("doc_id").cast("long"), F.translate(text, ascii_uppercase, ascii_lowercase).alias("text"), F.xxhash64(text).alias("text_hash"),
         F.length(text).alias("text_length"),
     )
     rows = rows.withColumn("words", _words(F.col("text")))
@@ -118,8 +122,8 @@ def _index(spark: SparkSession, templates: list[Template], rank: dict[str, int])
     for t in templates:
         words = sorted(t.words, key=rank.get)
         for place, word in enumerate(words[: len(words) - t.needed + 1]):
-            entries.append(F.struct(F.lit(word), F.lit(t.label), F.lit(place), F.lit(t.needed), F.lit(t.span), _strings(words)))
-    return spark.range(1).select(F.inline(F.array(*entries)).alias("word", "label", "place", "needed", "span", "template"))
+            entries.append(F.struct(F.lit(word), F.lit(t.label), F.lit(place), F.lit(t.needed), F.lit(t.span), _strings(words), _strings(list(t.naming))))
+    return spark.range(1).select(F.inline(F.array(*entries)).alias("word", "label", "place", "needed", "span", "template", "naming"))
 
 
 def template_matches(spark: SparkSession, texts: DataFrame, templates: list[Template]) -> DataFrame:
@@ -143,11 +147,14 @@ def template_matches(spark: SparkSession, texts: DataFrame, templates: list[Temp
     words = lines.select(*key, "line", "run", F.posexplode("line").alias("at", "word"))
     left = F.least(F.size("template") - F.col("place"), F.size("line") - F.col("at"))
     pairs = words.join(index, "word").where((F.size("line") >= F.col("needed")) & (left >= F.col("needed")))
-    shared = F.size(F.array_intersect("template", "line"))
-    found = pairs.withColumn("shared", shared).where("shared >= needed")
-    stretches = F.transform(
-        F.sequence(F.lit(1), F.size("run")), lambda at: F.size(F.array_intersect("template", F.slice("run", at, F.col("span"))))
-    )
+
+    def shared(block: Column | str) -> Column:
+        """Template words in a block; 0 unless it names the licence."""
+        named = F.size(F.array_intersect("naming", block)) == F.size("naming")
+        return F.when(named, F.size(F.array_intersect("template", block))).otherwise(0)
+
+    found = pairs.withColumn("shared", shared("line")).where("shared >= needed")
+    stretches = F.transform(F.sequence(F.lit(1), F.size("run")), lambda at: shared(F.slice("run", at, F.col("span"))))
     found = found.withColumn("shared", F.when(F.col("run").isNull(), F.col("shared")).otherwise(F.array_max(stretches)))
     found = found.where("shared >= needed")
     return found.groupBy(*key).agg(
@@ -159,7 +166,7 @@ def scan_licenses(
     spark: SparkSession,
     docs: DataFrame,
     phrases: dict[str, str] = PHRASES,
-    notices: list[tuple[str, str]] = NOTICES,
+    notices: list[tuple[str, str, str]] = NOTICES,
     share: float = 0.8,
 ) -> DataFrame:
     """Licence phrases and notices of each document.
@@ -170,7 +177,8 @@ def scan_licenses(
     words from 0, else null), ``base_labels`` (of phrases), ``labels`` (of
     phrases and notices; both distinct, sorted and comma-joined) and
     ``score`` (largest share of a notice's words found in a line or a stretch
-    across lines, 0 if none reaches ``share``).  A null text is treated as empty.
+    across lines, 0 if none reaches ``share``).  A null text is treated as empty, whole texts
+    are read however long they are, and repeated rows each get their result.
     """
     templates = _templates(notices, share)
     texts = stored(spark, _read_texts(docs, phrases, templates), "license-words")

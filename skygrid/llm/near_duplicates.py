@@ -23,9 +23,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skygrid.llm.components import connected_components, smallest_reachable
+from skygrid.llm.components import smallest_reachable
 from skygrid.llm.storage import groups_of, read_table, stored
 from skygrid.llm.words import WHITE_SPACE, mix, shingles, words_of
+from skygrid.operators.components import connected_components
 
 
 @dataclass(frozen=True)
@@ -249,12 +250,12 @@ def near_duplicates(
 
     large = members.where(F.col("size") > s.block)
     if not large.isEmpty():
-        rest = _apart(spark, large, connected_components(spark, links), s.block)
+        rest = _apart(spark, large, connected_components(links), s.block)
         links = links.unionAll(stored(spark, _links(rest, sets, s.percent), "rest-links"))
 
     same = filled.join(classes.where("copies > 1"), digest).where("doc_id <> id")
     same = same.select(F.col("doc_id").alias("a"), F.col("id").alias("b"))
-    components = connected_components(spark, links.unionAll(same))
+    components = connected_components(links.unionAll(same))
     out = sketches.select("doc_id", "n_shingles").join(components.withColumnRenamed("id", "doc_id"), "doc_id", "left")
     component = F.coalesce("component", "doc_id")
     return out.select(
@@ -296,13 +297,28 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keeps one document of each near-duplicate group, with all of its columns.
 
-    Of rows that repeat a doc_id one stays; rows without a doc_id all stay.
+    Of equal rows one stays, and rows without a doc_id all stay.  Rows that share a doc_id but
+    not their text are documents of their own.
     """
-    groups = stored(spark, near_duplicates(spark, docs, settings), "duplicate-groups")
-    ids = groups.where("doc_id is not null").groupBy("doc_id").agg(F.first("kept").alias("kept"), F.count("*").alias("rows"))
+    columns, text = docs.columns, F.xxhash64(F.coalesce("text", F.lit("")))
+    shared = docs.where("doc_id is not null").groupBy("doc_id").agg(F.min(text).alias("a"), F.max(text).alias("b"))
+    shared = stored(spark, shared.where("a <> b").select("doc_id", F.lit(True).alias("_shared")), "shared-ids")
+    docs = docs.withColumn("_own_id", F.col("doc_id"))
+    if not shared.isEmpty():
+        own = F.when(F.col("_shared"), F.xxhash64("doc_id", text)).otherwise(F.col("doc_id"))
+        docs = docs.join(shared, "doc_id", "left").withColumn("_own_id", own).drop("_shared")
+    return _one_of_each_group(spark, docs, settings).select(columns)
+
+
+def _one_of_each_group(spark: SparkSession, docs: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
+    """The same for documents that ``_own_id`` tells apart."""
+    known = docs.select(F.col("_own_id").alias("doc_id"), "text")
+    groups = stored(spark, near_duplicates(spark, known, settings), "duplicate-groups")
+    groups = groups.withColumnRenamed("doc_id", "_own_id")
+    ids = groups.where("_own_id is not null").groupBy("_own_id").agg(F.first("kept").alias("kept"), F.count("*").alias("rows"))
     apart = stored(spark, ids.where("not kept or rows > 1"), "repeated-ids")
-    single = docs.join(apart.select("doc_id"), "doc_id", "left_anti")
-    repeated = apart.where("kept").select("doc_id")
+    single = docs.join(apart.select("_own_id"), "_own_id", "left_anti")
+    repeated = apart.where("kept").select("_own_id")
     if not repeated.isEmpty():
-        single = single.unionByName(docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
-    return single.select(docs.columns)
+        single = single.unionByName(docs.join(repeated, "_own_id", "left_semi").dropDuplicates(["_own_id"]))
+    return single

@@ -268,9 +268,49 @@ def test_language_model_sends_a_pair_once_per_block():
     built = [r for batch in language_model._filter_builder(s)(sent) for r in batch.to_pylist()][-1]
     pairs = (language_model._pairs(block)[2][[0, 1, -1]] >> np.uint64(32)).astype(np.uint32)
     levels = language_model._levels(pairs, built["size"], np.frombuffer(built["bits"], dtype=np.uint8), s.probes)
-    assert (2 ** (levels - 1)).tolist() == [2, 8192, 2]
+    assert (2 ** (levels.astype(int) - 1)).tolist() == [2, 8192, 2]
 
 
 @pytest.mark.parametrize("job", [near_duplicates.near_duplicates, licenses.scan_licenses])
 def test_empty_table(spark, texts, job):
     assert job(spark, texts.where(F.lit(False))).count() == 0
+
+
+@pytest.mark.parametrize("text,labels", [
+    ("Released under the Apache License", ""), ("This file is released under the same license as Perl", ""),
+    ("Licensed under CC BY 4.0", "cc-by"), ("Licensed under the BSD License, Version 2.0", "bsd"),
+    ("Licensed under the Apache License,\nVersion 2.0", "apache"), ("x. Released under the MIT License!", "mit"),
+])
+def test_licenses_are_those_that_are_named(spark, text, labels):
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    assert licenses.scan_licenses(spark, docs).first().labels == labels
+
+
+def test_license_matches_equal_all_blocks(spark):
+    """Random mixtures of notice words over lines, made up for the test, against every line and stretch."""
+    draw, share = random.Random(9), 0.8
+    notices = [("a", "the quick brown fox jumps over it", "fox"), ("b", "the lazy dog sleeps", "lazy dog")]
+    vocabulary = " ".join(n for _, n, _ in notices).split() + ["x", "y"]
+    texts = {k: "".join(draw.choice(vocabulary) + draw.choice([" ", " ", " ", "\n"]) for _ in range(draw.randrange(4, 40))) for k in range(300)}
+    wanted = {}
+    for k, text in texts.items():
+        found = set()
+        for label, notice, naming in notices:
+            words, every = set(notice.split()), text.split()
+            span = math.ceil(len(notice.split()) / share)
+            blocks = [line.split() for line in text.split("\n")] + [every[i : i + span] for i in range(len(every))]
+            if any(set(naming.split()) <= set(b) and len(words & set(b)) >= math.ceil(share * len(words)) for b in blocks):
+                found.add(label)
+        wanted[k] = ",".join(sorted(found))
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    found = {r.doc_id: r.labels for r in licenses.scan_licenses(spark, docs, {"never here": "z"}, notices, share).collect()}
+    assert found == wanted and len(set(wanted.values())) == 4
+
+
+def test_texts_that_share_an_id_are_kept(spark):
+    """Made-up documents: 1 has two texts, of which one nearly repeats that of 0."""
+    base = " ".join(f"w{i}" for i in range(60))
+    rows = [(0, base), (1, base + " end"), (1, "something else that is said nowhere here"), (2, base), (3, "alone here"), (3, "alone here")]
+    docs = spark.createDataFrame([(*r, 7) for r in rows], "doc_id long, text string, a int")
+    kept = near_duplicates.drop_near_duplicates(spark, docs).collect()
+    assert sorted(len(r.text) for r in kept)[:2] == [10, 40] and len(kept) == 3

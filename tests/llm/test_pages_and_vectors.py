@@ -4,6 +4,7 @@ import zipfile
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from skygrid.llm import archives, embedding_duplicates, urls
 
@@ -77,3 +78,11 @@ def test_vectors_equal_all_pairs(spark):
     assert [found[i].component_id for i in range(630)] == roots.tolist()
     assert all(found[i].n_links == 0 and found[i].kept for i in [*range(630, 636), None])
     assert embedding_duplicates.near_duplicate_vectors(spark, table.limit(0)).count() == 0
+
+
+def test_a_damaged_payload_raises():
+    page = {"page_id": 1, "url": "http://a.org/", "payload": b"hello", "digest": hashlib.sha256(b"hello").hexdigest(), "refers_to": None}
+    record = archives._record(page, "2026-01-01T00:00:00Z")
+    assert archives.parse_record(record)["payload"] == b"hello"
+    with pytest.raises(ValueError):
+        archives.parse_record(record.replace(b"hello", b"hullo"))
