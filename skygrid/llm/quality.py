@@ -3,13 +3,14 @@
 Simple rules (too many capitals, stray symbols, repeated words, insults) and
 labels given for some documents all vote on whether a document is low in
 quality or toxic.  Expectation-maximisation estimates from the votes over all
-documents how often each voter is right, and so how likely each labelled
-document is bad.  These probabilities train a linear scorer over hashed words,
-which then judges every document.
+documents how often each voter is right, and so how likely each document
+is bad, whether it has a given label or not.  These probabilities train a linear
+scorer over hashed words, which then judges every document.
 
 Toxic words of a language with few labelled documents are rare, and the linear
 scorer learns little from them.  A second scorer for toxicity alone adds up how much
-likelier a toxic document holds each telling word.  The worse verdict counts.
+likelier a toxic document holds each telling word.  It learns from documents with a
+given label only, as the rules know insults of one language.  The worse verdict counts.
 """
 
 from __future__ import annotations
@@ -38,14 +39,15 @@ RULES = QUALITY_RULES + TOXIC_RULES
 #: How often a given label calls a bad document bad, and a good one.
 LABEL_WHEN_BAD, LABEL_WHEN_GOOD = 0.98, 0.002
 #: No rule is taken to see more of the bad documents than this: each knows only
-#: some kinds and languages, so its silence says little.
-MOST_SEEN = 0.6
+#: some kinds and languages, so its silence says little.  None is taken to speak
+#: against more of the good ones than this: rules are written to be sure.
+MOST_SEEN, MOST_WRONG = 0.2, 0.005
 
 
 @dataclass(frozen=True)
 class QualitySettings:
-    """``sample_rows`` bounds the labelled documents that train the scorer;
-    votes are counted over all documents.  Words are hashed to ``1 << bits``
+    """``sample_rows`` bounds the labelled documents that train the scorer, and
+    also the others that do; votes are counted over all documents.  Words are hashed to ``1 << bits``
     slots, and a slot counts if its share of bad documents is ``deviations``
     standard deviations off.  For toxicity alone the bar is ``toxic_deviations``,
     and the evidence of a text, divided by the root of its number of words, speaks
@@ -125,8 +127,8 @@ def _feature_writer(bits: int):
                 keys = np.unique((owner << bits) | slots)
                 parts = np.split((keys & ((1 << bits) - 1)).astype(np.int32), np.searchsorted(keys >> bits, np.arange(1, len(votes))))
                 yield pa.RecordBatch.from_arrays(
-                    [*(batch.column(c).slice(first, len(votes)) for c in (2, 3)), pa.array([p.tobytes() for p in parts], pa.binary())],
-                    names=["bad", "harmful", "slots"],
+                    [*(batch.column(c).slice(first, len(votes)) for c in (2, 3, 4)), pa.array([p.tobytes() for p in parts], pa.binary())],
+                    names=["bad", "harmful", "labelled", "slots"],
                 )
 
     return features
@@ -142,7 +144,7 @@ def estimate_bad(votes: np.ndarray, counts: np.ndarray, rounds: int = 100) -> np
     """
     cast = votes >= 0
     says_bad = votes == 1
-    when_bad, when_good, share = np.full(votes.shape[1], 0.4), np.full(votes.shape[1], 0.02), 0.2
+    when_bad, when_good, share = np.full(votes.shape[1], MOST_SEEN), np.full(votes.shape[1], MOST_WRONG), 0.2
     for _ in range(rounds):
         when_bad[-1], when_good[-1] = LABEL_WHEN_BAD, LABEL_WHEN_GOOD
         likelihoods = [
@@ -151,8 +153,8 @@ def estimate_bad(votes: np.ndarray, counts: np.ndarray, rounds: int = 100) -> np
         bad = share * likelihoods[0] / (share * likelihoods[0] + (1 - share) * likelihoods[1])
         for weight, rate in ((counts * bad, when_bad), (counts * (1 - bad), when_good)):
             rate[:] = ((weight[:, None] * says_bad).sum(0) + 0.1) / ((weight[:, None] * cast).sum(0) + 1)
-        when_bad = np.minimum(when_bad, MOST_SEEN)
-        share = ((counts * bad).sum() + 1) / (counts.sum() + 2)
+        when_bad, when_good = np.minimum(when_bad, MOST_SEEN), np.minimum(when_good, MOST_WRONG)
+        share = ((counts * bad).sum() + 2) / (counts.sum() + 10)
     return bad
 
 
@@ -193,13 +195,16 @@ def fit_scorer(rows: list[np.ndarray], bad: np.ndarray, settings: QualitySetting
 
 
 def weigh_toxic_words(rows: list[np.ndarray], harmful: np.ndarray, settings: QualitySettings) -> np.ndarray:
-    """For each slot the log of how much likelier a toxic document holds it, 0 if it is not telling."""
+    """For each slot the log of how much likelier a toxic document holds it.
+
+    It is 0 for slots that are not telling or occur in fewer than three toxic documents.
+    """
     if not len(rows):
         return np.zeros(1 << settings.bits)
     slots, owner = np.concatenate(rows), np.repeat(np.arange(len(rows)), [len(r) for r in rows])
     seen, share = np.bincount(slots, minlength=1 << settings.bits), np.clip(harmful.mean(), 0.001, 0.999)
     toxic = np.bincount(slots, harmful[owner], 1 << settings.bits)
-    telling = (seen > 1) & (toxic - share * seen > settings.toxic_deviations * np.sqrt(seen * share * (1 - share)))
+    telling = (toxic > 2.5) & (toxic - share * seen > settings.toxic_deviations * np.sqrt(seen * share * (1 - share)))
     when_toxic = (toxic + 0.5 * share) / (harmful.sum() + 0.5)
     when_clean = (seen - toxic + 0.5 * (1 - share)) / ((1 - harmful).sum() + 0.5)
     return np.where(telling, np.log(when_toxic / when_clean), 0.0)
@@ -223,7 +228,7 @@ def _chances(texts: pa.Array, weights: tuple[np.ndarray, np.ndarray], settings:
 def train_quality_scorer(
     spark: SparkSession, docs: DataFrame, labels: DataFrame, settings: QualitySettings = QualitySettings()
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Weights of both scorers, from the votes on all documents and a sample of the labelled ones.
+    """Weights of both scorers, from the votes on all documents and a sample of their texts.
 
     ``labels`` has ``doc_id``, ``quality`` (1 good, 0 bad) and ``toxic`` (1 bad);
     either can be null.  Repeated labels of a document count once, the worst.
@@ -245,23 +250,25 @@ def train_quality_scorer(
     bad = 1 - (1 - low) * (1 - harmful)
 
     known = ((quality >= 0) | (toxic >= 0)).ravel()
-    share = min(1.0, settings.sample_rows / max(1.0, counts[known].sum()))
+    of_known, of_others = (int(min(1.0, settings.sample_rows / max(1.0, counts[k].sum())) * (1 << 30)) for k in (known, ~known))
     chances = [
         F.struct(F.lit(int(v)).alias("votes"), F.lit(int(q)).alias("low"), F.lit(int(t)).alias("toxic"), F.lit(float(b)).alias("bad"), F.lit(float(h)).alias("harmful"))
-        for v, q, t, b, h in zip(patterns["votes"][known], quality[known, 0], toxic[known, 0], bad[known], harmful[known])
+        for v, q, t, b, h in zip(patterns["votes"], quality[:, 0], toxic[:, 0], bad, harmful)
     ]
     if not chances:
         return fit_scorer([], np.zeros(0), settings), weigh_toxic_words([], np.zeros(0), settings)
     table = spark.range(1).select(F.inline(F.array(*chances)))
-    drawn = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < int(share * (1 << 30))
-    sample = votes.where("quality is not null or toxic is not null").where(drawn).select(
-        "doc_id", "votes", F.coalesce(1 - F.col("quality"), F.lit(-1)).alias("low"), F.coalesce("toxic", F.lit(-1)).alias("toxic")
+    labelled = F.col("quality").isNotNull() | F.col("toxic").isNotNull()
+    drawn = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < F.when(labelled, of_known).otherwise(of_others)
+    sample = votes.where(drawn).dropDuplicates(["doc_id"]).select(
+        "doc_id", "votes", F.coalesce(1 - F.col("quality"), F.lit(-1)).alias("low"), F.coalesce("toxic", F.lit(-1)).alias("toxic"), labelled.alias("labelled")
     )
-    sample = sample.join(F.broadcast(table), ["votes", "low", "toxic"]).select("doc_id", "bad", "harmful")
-    rows = texts.join(sample, "doc_id").select("doc_id", "text", "bad", "harmful")
-    rows = rows.mapInArrow(_feature_writer(settings.bits), "bad double, harmful double, slots binary").toArrow()
+    sample = sample.join(F.broadcast(table), ["votes", "low", "toxic"]).select("doc_id", "bad", "harmful", "labelled")
+    rows = texts.join(sample, "doc_id").select("doc_id", "text", "bad", "harmful", "labelled")
+    rows = rows.mapInArrow(_feature_writer(settings.bits), "bad double, harmful double, labelled boolean, slots binary").toArrow()
     slots = [np.frombuffer(x.as_buffer(), dtype=np.int32) for x in rows.column("slots")]
-    harmful = weigh_toxic_words(slots, rows.column("harmful").to_numpy(), settings)
+    given = np.flatnonzero(rows.column("labelled").to_numpy())
+    harmful = weigh_toxic_words([slots[i] for i in given], rows.column("harmful").to_numpy()[given], settings)
     return fit_scorer(slots, rows.column("bad").to_numpy(), settings), harmful
 
 
@@ -273,7 +280,8 @@ def judge_quality(
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored.  Null and
     empty texts have no features and get the score of the constant alone.
-    Without any label, all documents are kept.
+    Repeated rows are judged alike.  Without any given label the rules alone train
+    the scorer.
     """
     weights = spark.sparkContext.broadcast(train_quality_scorer(spark, docs, labels, settings))
 
@@ -290,7 +298,10 @@ def judge_quality(
 def drop_bad_documents(
     spark: SparkSession, docs: DataFrame, labels: DataFrame, settings: QualitySettings = QualitySettings()
 ) -> DataFrame:
-    """Keeps the rows that ``judge_quality`` keeps, with all of their columns."""
+    """Keeps the rows that ``judge_quality`` keeps, with all of their columns.
+
+    Null and empty texts stay, and repeated rows stay or go together.
+    """
     weights = spark.sparkContext.broadcast(train_quality_scorer(spark, docs, labels, settings))
 
     def keep(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

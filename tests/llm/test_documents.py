@@ -178,6 +178,21 @@ def test_quality_on_labels_kept_out_of_training(spark, data_dir, texts):
     assert quality.drop_bad_documents(spark, texts, labels.limit(0)).columns == texts.columns
 
 
+def test_quality_learns_from_documents_without_a_label(spark, data_dir):
+    """About 90 given labels: what the rules say of all other documents makes up for the rest."""
+    folder = os.path.join(data_dir, "sf0.1")
+    docs, labels = (spark.read.parquet(f"{folder}/{t}.parquet") for t in ("documents", "labels"))
+    few, apart = labels.where("doc_id % 100 in (2, 48)"), labels.where("doc_id % 4 = 1")
+    found = {}
+    for name, training in (("all", docs), ("labelled", docs.join(few, "doc_id", "left_semi"))):
+        weights = quality.train_quality_scorer(spark, training, few)
+        rows = docs.join(apart, "doc_id").select("lang", "text", "quality", "toxic").where("lang is not null").toPandas()
+        rows["rejected"] = quality._chances(pa.array(rows["text"], pa.string()), weights, quality.QualitySettings()) > 0.5
+        assert rows[(rows.quality == 1) & (rows.toxic == 0)].rejected.mean() <= 0.01
+        found[name] = rows[rows.quality == 0].groupby("lang").rejected.mean()
+    assert len(found["all"]) == 4 and found["all"].min() >= 0.9 and (found["all"] > found["labelled"]).all(), found
+
+
 def test_packing_keeps_every_token(spark, texts):
     from tokenizers import Tokenizer
 
