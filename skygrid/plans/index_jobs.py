@@ -64,6 +64,22 @@ ZONE_QUERY_SQL = f"""SELECT {', '.join(DETECTION_SUMMARY)} FROM {VALID_SQL}
   WHERE decl >= -3.5 AND decl <= 0.0 AND ra >= 10.0 AND ra <= 50.0"""
 
 
+WHOLE_SKY = (-90.0, 90.0, 0.0, 360.0)
+
+
+def export_whole_sky(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Exports all that the index holds within the nominal sky.
+
+    Nearly every cell is read.  The rows go from scan to export without a shuffle, so no task holds
+    more than its own piece, however much larger than memory the answer is.
+    """
+    return run_zone_query(spark, sf_dir, WHOLE_SKY)
+
+
+EXPORT_WHOLE_SKY_SQL = f"""SELECT {', '.join(DETECTION_SUMMARY)} FROM {VALID_SQL}
+  WHERE decl BETWEEN -90 AND 90 AND ra BETWEEN 0 AND 360"""
+
+
 def zone_query_job(spark: SparkSession, sf_dir: str, rect=STANDARD_RECT) -> DataFrame:
     """Rows of the detection index inside a rectangle, read from candidate cells only."""
     return build_detection_index(spark, sf_dir).zone_query(*rect).select(*DETECTION_SUMMARY)
