@@ -89,21 +89,25 @@ def parse_lines(lines: DataFrame, columns: Sequence[tuple[str, str]] = SOURCE_CO
     kinds = F.array(*[F.lit(_KIND_CODES[kind]) for _, kind in columns])
     needed = F.array(*[F.lit(name in set(required)) for name, _ in columns])
     text = clean_text(F.col("line"))
+    # Trimming comes in a step of its own, so that each field is trimmed once.
+    trimmed = F.transform(F.split(text, ",", -1), lambda x: F.btrim(x, F.lit(WHITE_SPACE)))
     staged = lines.select(
         "file_id", "line_no", "line", *keep,
         is_blank(text).alias("blank"),
-        F.transform(F.split(text, ",", -1), _trim_null).alias("fields"),
+        F.size(F.split(text, ",", -1)).alias("n_fields"),
+        F.transform(trimmed, lambda x: F.nullif(x, F.lit("NULL"))).alias("fields"),
     )
     codes = F.transform("fields", lambda x, i: (
         F.when(x.isNull(), F.when(F.try_element_at(needed, i + 1), F.lit(1)).otherwise(F.lit(0)))
         .when(_parses(x, F.try_element_at(kinds, i + 1)), F.lit(0))
         .otherwise(F.lit(2))))
-    staged = staged.select("*", F.size("fields").alias("n_fields"), codes.alias("_codes"))
+    # The worst code names the reason, so the fields are checked once per line.
+    staged = staged.select("*", F.array_max(codes).alias("_worst"))
     reason = (
         F.when(F.col("blank"), F.lit(None))
         .when(F.col("n_fields") != len(columns), F.lit("field_count"))
-        .when(F.array_contains("_codes", 2), F.lit("bad_value"))
-        .when(F.array_contains("_codes", 1), F.lit("missing_required"))
+        .otherwise(F.try_element_at(F.array(F.lit("missing_required"), F.lit("bad_value")),
+                                    F.nullif(F.col("_worst"), F.lit(0))))
     )
     return staged.select("file_id", "line_no", "line", *keep, "blank", "n_fields", reason.alias("reason"),
                          "fields")
