@@ -1,14 +1,14 @@
 """Continuous jobs over delivered detection files and rectangle requests.
 
 Every job is a Structured Streaming query with its own checkpoint folder, run
-here with an ``availableNow`` trigger: it processes what has landed, a few
-files per micro-batch, then stops.  Started again with the same checkpoint it
+here with an ``availableNow`` trigger: it processes what has landed, files up to
+a given size per micro-batch, then stops.  Started again with the same checkpoint it
 resumes after the last committed batch, so nothing is lost or repeated.
 
 * Stateless jobs (ingest, zone watch, routing) write to the built-in file
   sink, whose commit log makes the output exactly-once.
-* Deduplication keeps one flag per seen (sourceId, procHistoryId) in the
-  state store, for as long as the stream runs.
+* Deduplication keeps the first record of every seen (sourceId, procHistoryId)
+  in the state store, for as long as the stream runs.
 * Cell counts are a state-store aggregation whose full result is written as
   a snapshot per batch.
 * Standing requests wait in a snapshot of open requests that each batch replaces.
@@ -18,9 +18,6 @@ resumes after the last committed batch, so nothing is lost or repeated.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -45,14 +42,14 @@ def _run(writer) -> None:
         raise RuntimeError(f"streaming query failed: {query.exception()}")
 
 
-# Landed files per micro-batch.  Every job gives the same final result for any
+# Bytes of landed files per micro-batch.  Every job gives the same final result for any
 # value; larger batches trade latency for fewer, bigger jobs.
-FILES_PER_BATCH = 4
+BYTES_PER_BATCH = 32 << 20
 
 
-def accepted_stream(spark: SparkSession, landing: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+def accepted_stream(spark: SparkSession, landing: str, bytes_per_batch: int = BYTES_PER_BATCH) -> DataFrame:
     """Accepted records of the landed delivery files, with their file's arrival time."""
-    return accepted_records(parse_lines(delivery_stream(spark, landing, files_per_batch), keep=["arrived_at"]),
+    return accepted_records(parse_lines(delivery_stream(spark, landing, bytes_per_batch), keep=["arrived_at"]),
                             keep=["arrived_at"])
 
 
@@ -64,7 +61,7 @@ def ingest_continuously(spark: SparkSession, landing: str, out: str, checkpoint:
     """Appends accepted records (all typed columns) to ``out/accepted`` and
     rejected lines with a reason to ``out/quarantine``; returns both tables."""
     _to_files(accepted_stream(spark, landing).drop("arrived_at"), f"{out}/accepted", f"{checkpoint}/accepted")
-    rejected = rejected_lines(parse_lines(delivery_stream(spark, landing, FILES_PER_BATCH)))
+    rejected = rejected_lines(parse_lines(delivery_stream(spark, landing, BYTES_PER_BATCH)))
     _to_files(rejected, f"{out}/quarantine", f"{checkpoint}/quarantine")
     accepted_schema = T.StructType([T.StructField("file_id", T.LongType()),
                                     T.StructField("line_no", T.IntegerType())] + SOURCE_SCHEMA.fields)
@@ -118,34 +115,21 @@ FIRST_SEEN_SCHEMA = T.StructType([
 ])
 
 
-def _first_seen(key, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Emits a key's earliest record the first time the key is seen, never again.
-
-    The key's rows arrive in Arrow chunks; only the earliest row so far is
-    kept, so a key with very many copies needs no more memory than one chunk.
-    """
-    order = ["arrived_at", "file_id", "line_no"]
-    best = None
-    for chunk in frames:
-        if state.exists or chunk.empty:
-            continue
-        head = chunk.sort_values(order, kind="mergesort").head(1)
-        if best is None or tuple(head[order].iloc[0]) < tuple(best[order].iloc[0]):
-            best = head
-    if state.exists or best is None:
-        return
-    state.update((True,))
-    yield best[["sourceId", "procHistoryId", "file_id", "line_no"]]
-
-
 def dedupe_continuously(spark: SparkSession, landing: str, out: str, checkpoint: str) -> DataFrame:
     """Passes each (sourceId, procHistoryId) through once, at its first
-    occurrence in arrival order, however long ago that was."""
+    occurrence in arrival order, however long ago that was.
+
+    The state keeps a key's first record and the times of the first and the latest
+    batch that held the key; they are equal only in the batch that brings it first."""
     rows = accepted_stream(spark, landing).select("sourceId", "procHistoryId", "file_id", "line_no", "arrived_at")
-    firsts = rows.groupBy("sourceId", "procHistoryId").applyInPandasWithState(
-        _first_seen, FIRST_SEEN_SCHEMA, "seen boolean", "append", "NoTimeout")
-    _to_files(firsts, out, checkpoint)
-    return spark.read.schema(FIRST_SEEN_SCHEMA).parquet(out)
+    batch = F.current_timestamp()  # in a stream, one time for the whole batch, kept when it is repeated
+    seen = rows.withColumn("_batch", batch).groupBy("sourceId", "procHistoryId").agg(
+        F.min(F.struct("arrived_at", "file_id", "line_no")).alias("first"),
+        F.min("_batch").alias("_began"), F.max("_batch").alias("_latest"))
+    firsts = seen.where("_began = _latest").select("sourceId", "procHistoryId", "first.file_id", "first.line_no")
+    log = BatchLog(spark, out, FIRST_SEEN_SCHEMA, checkpoint)
+    _run(firsts.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(log.write))
+    return log.read_all()
 
 
 def maintain_index(spark: SparkSession, landing: str, checkpoint: str, index_path: str) -> GridIndex:
@@ -193,7 +177,7 @@ def answer_requests_continuously(spark: SparkSession, landing: str, out: str, ch
     def apply(df: DataFrame, batch_id: int) -> None:
         log.write(answer_batch(index, df, manifest), batch_id)
 
-    _run(request_stream(spark, landing, FILES_PER_BATCH).writeStream.option("checkpointLocation", checkpoint).foreachBatch(apply))
+    _run(request_stream(spark, landing, BYTES_PER_BATCH).writeStream.option("checkpointLocation", checkpoint).foreachBatch(apply))
     return log.read_all()
 
 
@@ -202,8 +186,6 @@ FIRST_ANSWER_SCHEMA = T.StructType([
     T.StructField("line_no", T.IntegerType()), T.StructField("sourceId", T.LongType()),
     T.StructField("arrived_at", T.TimestampNTZType()),
 ])
-# Requests are small and must not lag behind deliveries, so each batch takes all that have landed.
-ALL_FILES = 1_000_000
 
 
 def first_answers(waiting: DataFrame, records: DataFrame) -> DataFrame:
@@ -228,7 +210,8 @@ def answer_standing_requests(spark: SparkSession, deliveries: str, requests: str
     answers = BatchLog(spark, f"{out}/answers", FIRST_ANSWER_SCHEMA, checkpoint)
     open_requests = BatchLog(spark, f"{out}/open", REQUEST_SCHEMA, checkpoint)
     records = accepted_stream(spark, deliveries).select("file_id", "line_no", "sourceId", "ra", "decl", "arrived_at")
-    asked = request_stream(spark, requests, ALL_FILES)
+    # Requests are small and must not lag behind deliveries, so each batch takes all that have landed.
+    asked = request_stream(spark, requests)
     both = records.select(F.struct("*").alias("record")).unionByName(asked.select(F.struct("*").alias("request")), allowMissingColumns=True)
 
     def apply(df: DataFrame, batch_id: int) -> None:

@@ -2,8 +2,9 @@
 
 Each landed Parquet file is one delivered text file (its lines with
 ``file_id``, ``line_no``, ``line`` and the file's ``arrived_at``) or one batch
-of requests.  Files are taken oldest first, a few per micro-batch, so late
-files are simply later batches: nothing is dropped for being late.
+of requests.  Files are taken oldest first, up to a given size per micro-batch,
+so the number of batches follows the bytes that landed and not the number of
+files.  Late files are simply later batches: nothing is dropped for being late.
 """
 
 from __future__ import annotations
@@ -29,18 +30,21 @@ REQUEST_SCHEMA = T.StructType([
 ])
 
 
-def landed_stream(spark: SparkSession, landing: str, schema: T.StructType, files_per_batch: int = 1) -> DataFrame:
-    """A stream over the Parquet files landing in a folder, oldest first."""
-    return (spark.readStream.schema(schema)
-            .option("maxFilesPerTrigger", files_per_batch)
-            .option("latestFirst", False)
-            .option("maxFileAge", "365000d")  # a thousand years: no file is too old
-            .parquet(landing))
+def landed_stream(spark: SparkSession, landing: str, schema: T.StructType, bytes_per_batch: int | None = None) -> DataFrame:
+    """A stream over the Parquet files landing in a folder, oldest first.
 
+    A batch takes files up to ``bytes_per_batch`` together, at least one; all when None."""
+    reader = (spark.readStream.schema(schema)
+              .option("latestFirst", False)
+              .option("maxFileAge", "365000d"))  # a thousand years: no file is too old
+    if bytes_per_batch is not None:
+        reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
+    return reader.parquet(landing)
 
-def delivery_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
-    return landed_stream(spark, landing, LANDED_LINE_SCHEMA, files_per_batch)
 
+def delivery_stream(spark: SparkSession, landing: str, bytes_per_batch: int | None = None) -> DataFrame:
+    return landed_stream(spark, landing, LANDED_LINE_SCHEMA, bytes_per_batch)
 
-def request_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
-    return landed_stream(spark, landing, REQUEST_SCHEMA, files_per_batch)
+
+def request_stream(spark: SparkSession, landing: str, bytes_per_batch: int | None = None) -> DataFrame:
+    return landed_stream(spark, landing, REQUEST_SCHEMA, bytes_per_batch)
