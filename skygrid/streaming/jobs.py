@@ -23,8 +23,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from skygrid.functions.geometry import in_rect, rect_usable, valid_position
-from skygrid.operators.zones import BOX, points_in_boxes, points_in_rects_by_cell, rect_cell_candidates
+from skygrid.operators.zones import BOX, points_in_boxes
 from skygrid.plans.index import GridIndex, append_to_index, open_index, route_by_cuts
+from skygrid.plans.zone_jobs import index_totals
 from skygrid.schemas import SOURCE_COLUMNS, SOURCE_SCHEMA
 from skygrid.session import stored
 from skygrid.sources.delivery import accepted_records, parse_lines, rejected_lines
@@ -152,14 +153,9 @@ ANSWER_SCHEMA = T.StructType([
 ])
 
 
-def answer_batch(index: GridIndex, rects: DataFrame, manifest: DataFrame | None = None) -> DataFrame:
+def answer_batch(index: GridIndex, rects: DataFrame) -> DataFrame:
     """Matching rows and distinct sources of each request, from the candidate cells only."""
-    manifest = manifest if manifest is not None else index.manifest()
-    candidates = rect_cell_candidates(rects.select("request_id", *BOX), manifest)
-    cells = [r["cell_id"] for r in candidates.select("cell_id").distinct().collect()]
-    rows = index.stored_rows(cells).select("cell_id", "sourceId", index.decl, index.ra)
-    stats = points_in_rects_by_cell(rows, candidates, index.decl, index.ra, manifest).groupBy("request_id").agg(
-        F.count(F.lit(1)).alias("n_rows"), F.countDistinct("sourceId").alias("n_sources"))
+    stats = index_totals(index, rects, "sourceId").withColumnRenamed("n_ids", "n_sources")
     return rects.select("request_id", "asked_at").join(stats, "request_id", "left").fillna(
         0, ["n_rows", "n_sources"]).select(
         "request_id", "asked_at", F.col("n_rows").cast("long"), F.col("n_sources").cast("long"))
@@ -169,13 +165,10 @@ def answer_requests_continuously(spark: SparkSession, landing: str, out: str, ch
                                  index_path: str) -> DataFrame:
     """Answers rectangle requests as they arrive, each exactly once."""
     log = BatchLog(spark, out, ANSWER_SCHEMA, checkpoint)
-    index = open_index(spark, index_path)
-    # The index does not change while requests arrive: its manifest (at most
-    # N^2 rows) is read once and kept on the driver.
-    manifest = spark.createDataFrame(index.manifest().collect(), index.manifest().schema)
+    index = open_index(spark, index_path)  # it does not change while requests arrive
 
     def apply(df: DataFrame, batch_id: int) -> None:
-        log.write(answer_batch(index, df, manifest), batch_id)
+        log.write(answer_batch(index, df), batch_id)
 
     _run(request_stream(spark, landing, BYTES_PER_BATCH).writeStream.option("checkpointLocation", checkpoint).foreachBatch(apply))
     return log.read_all()
