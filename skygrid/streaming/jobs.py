@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from skygrid.functions.geometry import in_rect, rect_usable, valid_position
-from skygrid.operators.zones import BOX, points_in_boxes
+from skygrid.operators.rect_search import first_in_rects
+from skygrid.operators.zones import BOX
 from skygrid.plans.index import GridIndex, append_to_index, open_index, route_by_cuts
 from skygrid.plans.zone_jobs import index_totals
 from skygrid.schemas import SOURCE_COLUMNS, SOURCE_SCHEMA
@@ -182,14 +183,9 @@ FIRST_ANSWER_SCHEMA = T.StructType([
 
 
 def first_answers(waiting: DataFrame, records: DataFrame) -> DataFrame:
-    """For each waiting request, the first record inside it that arrived once it was asked.
-
-    Requests and records meet in declination zones of equal record counts, so the work is
-    spread by place."""
-    inside = points_in_boxes(records, waiting, "decl", "ra").where(F.col("arrived_at") >= F.col("asked_at"))
-    answer = F.struct("file_id", "line_no", "sourceId", "arrived_at")
-    first = F.min_by(answer, F.struct("arrived_at", "file_id", "line_no")).alias("first")
-    return inside.groupBy("request_id").agg(first).select("request_id", "first.*")
+    """For each waiting request, the first record inside it that arrived once it was asked."""
+    return first_in_rects(records, waiting, "asked_at", ["arrived_at", "file_id", "line_no"]).select(
+        *FIRST_ANSWER_SCHEMA.names)
 
 
 def answer_standing_requests(spark: SparkSession, deliveries: str, requests: str, out: str, checkpoint: str) -> DataFrame:
