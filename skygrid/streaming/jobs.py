@@ -100,14 +100,17 @@ def count_cells_continuously(spark: SparkSession, landing: str, out: str, checkp
     """Running counts of arriving records per grid cell and observation day.
 
     No watermark: a file observed weeks earlier still counts when it arrives.
-    The state holds one counter per (cell, day), a bounded set.
+    The state holds one counter per (cell, day), a bounded set, so one task per core
+    writes the snapshot, whatever the number of shuffle partitions: every task reports to
+    the driver after every batch.
     """
+    writers = spark.sparkContext.defaultParallelism
     counts = routed_stream(spark, landing, cuts) \
         .withColumn("mjd_day", F.floor("taiMidPoint").cast("long")) \
         .groupBy("cell_id", "mjd_day").agg(F.count(F.lit(1)).cast("long").alias("n_rows"))
     log = BatchLog(spark, out, COUNT_SCHEMA, checkpoint)
     _run(counts.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
-         .foreachBatch(lambda df, batch_id: log.write(df, batch_id)))
+         .foreachBatch(lambda df, batch_id: log.write(df.coalesce(writers), batch_id)))
     return log.read_latest()
 
 

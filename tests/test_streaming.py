@@ -53,6 +53,22 @@ def test_zone_watch_and_routing(spark, scratch):
     assert sorted((r["sourceId"], r["cell_id"]) for r in routed.collect()) == [(1, 0), (2, 3), (3, 1)]
 
 
+def test_cell_counts_are_written_by_one_task_per_core(spark, scratch):
+    """Made-up records of 60 cells; the second file adds to counts kept over a stop."""
+    landing, out, ck = f"{scratch}/landing", f"{scratch}/out", f"{scratch}/ck"
+    cuts = [(cell, 0, 0.0, float(cell)) for cell in range(60)]
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    try:
+        for seq in range(2):
+            land(landing, seq, 100 + seq, f"2026-0{seq + 1}-01 00:00:00", [good_line(i, 1, 1.0, i + 0.5) for i in range(60)])
+            counts = jobs.count_cells_continuously(spark, landing, out, ck, cuts)
+            assert sorted(tuple(r) for r in counts.collect()) == [(cell, 56000, seq + 1) for cell in range(60)]
+            assert len(counts.inputFiles()) <= spark.sparkContext.defaultParallelism
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
 def land_requests(folder, seq, requests):
     os.makedirs(folder, exist_ok=True)
     names = ["request_id", "asked_at", "requested_by", "min_decl", "max_decl", "min_ra", "max_ra"]
