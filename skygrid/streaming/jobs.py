@@ -46,7 +46,7 @@ def _run(writer) -> None:
 
 # Bytes of landed files per micro-batch.  Every job gives the same final result for any
 # value; larger batches trade latency for fewer, bigger jobs.
-BYTES_PER_BATCH = 32 << 20
+BYTES_PER_BATCH = 128 << 20
 
 
 def accepted_stream(spark: SparkSession, landing: str, bytes_per_batch: int = BYTES_PER_BATCH) -> DataFrame:
