@@ -37,11 +37,19 @@ SUMMARY = ["sourceId", "scienceCcdExposureId", "objectId", "procHistoryId", "ra"
            "taiMidPoint", "psfFlux", "flagForDetection"]
 
 
-def _run(writer) -> None:
-    query = writer.trigger(availableNow=True).start()
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise RuntimeError(f"streaming query failed: {query.exception()}")
+def _run(*writers) -> None:
+    """Runs the streams side by side until each has taken all that landed; one that fails stops the rest."""
+    queries = []
+    try:
+        for writer in writers:
+            queries.append(writer.trigger(availableNow=True).start())
+        for query in queries:
+            query.awaitTermination()
+            if query.exception() is not None:
+                raise RuntimeError(f"streaming query failed: {query.exception()}")
+    finally:
+        for query in queries:
+            query.stop()
 
 
 # Bytes of landed files per micro-batch.  Every job gives the same final result for any
@@ -55,16 +63,17 @@ def accepted_stream(spark: SparkSession, landing: str, bytes_per_batch: int = BY
                             keep=["arrived_at"])
 
 
-def _to_files(df: DataFrame, out: str, checkpoint: str) -> None:
-    _run(df.writeStream.format("parquet").option("path", out).option("checkpointLocation", checkpoint))
+def _to_files(df: DataFrame, out: str, checkpoint: str):
+    return df.writeStream.format("parquet").option("path", out).option("checkpointLocation", checkpoint)
 
 
 def ingest_continuously(spark: SparkSession, landing: str, out: str, checkpoint: str) -> tuple[DataFrame, DataFrame]:
     """Appends accepted records (all typed columns) to ``out/accepted`` and
     rejected lines with a reason to ``out/quarantine``; returns both tables."""
-    _to_files(accepted_stream(spark, landing).drop("arrived_at"), f"{out}/accepted", f"{checkpoint}/accepted")
+    accepted = accepted_stream(spark, landing).drop("arrived_at")
     rejected = rejected_lines(parse_lines(delivery_stream(spark, landing, BYTES_PER_BATCH)))
-    _to_files(rejected, f"{out}/quarantine", f"{checkpoint}/quarantine")
+    _run(_to_files(accepted, f"{out}/accepted", f"{checkpoint}/accepted"),
+         _to_files(rejected, f"{out}/quarantine", f"{checkpoint}/quarantine"))
     accepted_schema = T.StructType([T.StructField("file_id", T.LongType()),
                                     T.StructField("line_no", T.IntegerType())] + SOURCE_SCHEMA.fields)
     return (spark.read.schema(accepted_schema).parquet(f"{out}/accepted"),
@@ -75,7 +84,7 @@ def watch_zone(spark: SparkSession, landing: str, out: str, checkpoint: str, rec
     """Emits every accepted record inside a fixed rectangle as it arrives."""
     hits = accepted_stream(spark, landing).where(in_rect("decl", "ra", *rect)).select(
         "file_id", "line_no", "sourceId", "ra", "decl", "arrived_at")
-    _to_files(hits, out, checkpoint)
+    _run(_to_files(hits, out, checkpoint))
     return spark.read.schema(hits.schema).parquet(out)
 
 
@@ -88,7 +97,7 @@ def routed_stream(spark: SparkSession, landing: str, cuts, decl: str = "decl", r
 def route_continuously(spark: SparkSession, landing: str, out: str, checkpoint: str, cuts) -> DataFrame:
     """Routes every arriving accepted record to its cell of a frozen grid."""
     routed = routed_stream(spark, landing, cuts).select("file_id", "line_no", "sourceId", "cell_id")
-    _to_files(routed, out, checkpoint)
+    _run(_to_files(routed, out, checkpoint))
     return spark.read.schema(routed.schema).parquet(out)
 
 

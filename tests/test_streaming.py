@@ -2,6 +2,7 @@
 import os
 
 import pandas as pd
+from pyspark.sql.streaming import DataStreamWriter
 
 from skygrid.streaming import jobs
 
@@ -42,6 +43,21 @@ def test_dedupe_and_ingest_resume_without_loss_or_repeat(spark, scratch):
     assert sorted(tuple(r) for r in seen.collect()) == [(1, 9, 100, 1), (2, 9, 100, 5), (3, 9, 101, 2)]
 
 
+def test_ingest_runs_its_two_streams_side_by_side(spark, scratch, monkeypatch):
+    landing, start, active = f"{scratch}/landing", DataStreamWriter.start, []
+
+    def counted(self, *args, **kwargs):
+        query = start(self, *args, **kwargs)
+        active.append(len(spark.streams.active))
+        return query
+
+    monkeypatch.setattr(DataStreamWriter, "start", counted)
+    land(landing, 0, 100, "2026-01-01 00:00:00", [good_line(1, 9, 1.0, 1.0), "bad,line"])
+    accepted, rejected = jobs.ingest_continuously(spark, landing, f"{scratch}/out", f"{scratch}/ck")
+    assert (accepted.count(), rejected.count()) == (1, 1)
+    assert active == [1, 2] and not spark.streams.active
+
+
 def test_zone_watch_and_routing(spark, scratch):
     landing = f"{scratch}/landing"
     land(landing, 0, 5, "2026-03-01 00:00:00",
