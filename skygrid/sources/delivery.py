@@ -75,6 +75,23 @@ def _parses(x: Column, code: Column) -> Column:
     )
 
 
+# Numbers with so few digits fit their type without a look at their value.
+_SAFE_DIGITS = {"bigint": 18, "int": 9, "smallint": 4}
+
+
+def plain_record_pattern(columns: Sequence[tuple[str, str]], required: Sequence[str]) -> str:
+    """One pattern for a whole line whose fields are all sure to be accepted.
+
+    Nothing in it steps back, so a line is read once.  A line that it does not match may still be good."""
+    space = r"[ \t\n\r\f\x0B]*+"
+    fields = []
+    for name, kind in columns:
+        value = (f"[+-]?+[0-9]{{1,{_SAFE_DIGITS[kind]}}}+" if kind in _INTEGER_TYPES
+                 else "[+-]?+(?:[0-9]++[.]?+[0-9]*+|[.][0-9]++)(?:[eE][+-]?+[0-9]++)?+")
+        fields.append(space + (value if name in set(required) else f"(?:NULL|{value})") + space)
+    return r"\A" + ",".join(fields) + r"\z"
+
+
 def parse_lines(lines: DataFrame, columns: Sequence[tuple[str, str]] = SOURCE_COLUMNS,
                 required: Sequence[str] = SOURCE_REQUIRED, keep: Sequence[str] = ()) -> DataFrame:
     """Classifies every delivery line.
@@ -101,8 +118,10 @@ def parse_lines(lines: DataFrame, columns: Sequence[tuple[str, str]] = SOURCE_CO
         F.when(x.isNull(), F.when(F.try_element_at(needed, i + 1), F.lit(1)).otherwise(F.lit(0)))
         .when(_parses(x, F.try_element_at(kinds, i + 1)), F.lit(0))
         .otherwise(F.lit(2))))
-    # The worst code names the reason, so the fields are checked once per line.
-    staged = staged.select("*", F.array_max(codes).alias("_worst"))
+    # The worst code names the reason, so the fields are checked once per line, and only where the line as a whole
+    # does not show that all are fine.
+    plain = clean_text(F.col("line")).rlike(plain_record_pattern(columns, required))
+    staged = staged.select("*", F.when(plain, F.lit(0)).otherwise(F.array_max(codes)).alias("_worst"))
     reason = (
         F.when(F.col("blank"), F.lit(None))
         .when(F.col("n_fields") != len(columns), F.lit("field_count"))

@@ -3,7 +3,7 @@ import pytest
 
 from skygrid.schemas import SOURCE_COLUMNS
 from skygrid.sources.catalog_text import read_catalog_text
-from skygrid.sources.delivery import accepted_records, parse_lines, project_keys, reconcile, rejected_lines
+from skygrid.sources.delivery import accepted_records, parse_lines, plain_record_pattern, project_keys, reconcile, rejected_lines
 
 # A made-up record: 17-digit id, padded fields, NULLs and an exponent value.
 BASE = ["31000000000055783", " 455026000000 ", "4", "NULL", "NULL", "4294967327", "39.5", "1e-30", "3.6e-05",
@@ -85,3 +85,15 @@ def test_catalog_text_wrong_field_count_fails(spark, scratch):
     with pytest.raises(ValueError):
         read_catalog_text(spark, f"{scratch}/bad.csv",
                           spark.createDataFrame([], "id long, x double, name string").schema)
+
+
+def test_whole_line_pattern_agrees_with_field_checks(spark):
+    """Made-up lines: what the pattern takes is accepted, and good lines that it leaves to the field checks are as well."""
+    columns, required = [("a", "bigint"), ("b", "int"), ("c", "double")], ["a"]
+    cases = [("1,2,3.5", True, None), (" -1 ,NULL,\t.5e-3", True, None), ("9223372036854775807,2147483647,1.", False, None),
+             ("9223372036854775808,1,1", False, "bad_value"), ("1,2147483648,1", False, "bad_value"), ("1,1,NaN", False, "bad_value"),
+             ("NULL,1,1", False, "missing_required"), ("1,1,", False, "bad_value"), ("1,1", False, "field_count"), ("1,1,1,1", False, "field_count")]
+    lines = spark.createDataFrame([(1, i, text) for i, (text, _, _) in enumerate(cases)], "file_id long, line_no int, line string")
+    plain = lines.where(lines.line.rlike(plain_record_pattern(columns, required))).select("line_no").collect()
+    assert {r[0] for r in plain} == {i for i, case in enumerate(cases) if case[1]}
+    assert {r["line_no"]: r["reason"] for r in parse_lines(lines, columns, required).collect()} == {i: case[2] for i, case in enumerate(cases)}
